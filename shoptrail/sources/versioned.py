@@ -1,0 +1,69 @@
+"""Versioned Parquet tables for upserts and exactly-once stream sinks.
+
+A table is a folder of complete versions ``v<number>-<attempt>``.  A version
+counts once Spark's ``_SUCCESS`` marker is in it, so a write interrupted by a
+lost driver leaves an ignored folder behind and the next attempt writes a
+fresh one.  Stream jobs use the micro-batch id as the version number: a
+replayed batch finds its version already committed and does nothing, which
+makes every sink below idempotent without a transaction log.
+
+Older versions stay in place; they are the table's history and can be
+removed by whoever owns the storage.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_VERSION = re.compile(r"^v(\d{12})-[0-9a-f]{8}$")
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str, schema):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _committed(self) -> dict:
+        root = self._Path(self.path)
+        if not self._fs.exists(root):
+            return {}
+        found = {}
+        for status in self._fs.listStatus(root):
+            name = status.getPath().getName()
+            m = _VERSION.match(name)
+            if m and self._fs.exists(self._Path(f"{self.path}/{name}/_SUCCESS")):
+                found.setdefault(int(m.group(1)), name)
+        return found
+
+    def latest_version(self):
+        versions = self._committed()
+        return max(versions) if versions else None
+
+    def has_version(self, version: int) -> bool:
+        return version in self._committed()
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The latest committed version (or the latest below ``before``)."""
+        versions = self._committed()
+        keys = [v for v in versions if before is None or v < before]
+        if not keys:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{versions[max(keys)]}")
+
+    def write(self, df: DataFrame, version: int) -> None:
+        """Commit ``df`` as ``version`` unless that version is already committed."""
+        if self.has_version(version):
+            return
+        target = f"{self.path}/v{version:012d}-{uuid.uuid4().hex[:8]}"
+        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(target)
+
+    def next_version(self) -> int:
+        latest = self.latest_version()
+        return 0 if latest is None else latest + 1
