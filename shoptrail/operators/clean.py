@@ -52,6 +52,35 @@ def clean_products(details: DataFrame, keys=("run_ts",)) -> DataFrame:
     return out.distinct().select(_cleaned_columns(keys))
 
 
+def _slot_sql(word, positions):
+    parts = ", ".join(f"CASE WHEN contains(s[{p + 1}], '{word}') THEN s[{p + 1}] END"
+                      for p in positions)
+    return f"TRY_CAST(regexp_extract(coalesce({parts}), '[0-9]+') AS DOUBLE) / 100.0"
+
+
+CLEAN_PRODUCTS_SQL = f"""
+WITH r AS (
+  SELECT run_ts, product_id, style_id, color_id,
+         lower(translate(trim(product_name, chr(10) || chr(9) || ' '), ' ', '_')) AS product_name,
+         lower(translate(color_name, ' /', '__')) AS color_name,
+         lower(translate(fit, ' ', '_')) AS fit,
+         TRY_CAST(product_price AS DOUBLE) AS product_price,
+         nullif(regexp_extract(size, '([0-9]{{3}})cm', 1), '') AS size_number,
+         nullif(regexp_extract(size, '[0-9]+/[0-9]+'), '') AS size_model,
+         string_split(composition, ',') AS s, scrapy_datetime
+  FROM scrape_details WHERE product_id IS NOT NULL),
+m AS (
+  SELECT *, {_slot_sql('Cotton', [0, 1])} AS c, {_slot_sql('Polyester', [0, 1])} AS p,
+         {_slot_sql('Spandex', [1, 2, 3])} AS sp, {_slot_sql('Elasterell-P', [1])} AS e FROM r)
+SELECT DISTINCT run_ts, product_id, style_id, color_id, product_name, color_name, fit,
+       product_price, size_number, size_model,
+       coalesce(max(c) OVER w, 0.0) AS cotton, coalesce(max(p) OVER w, 0.0) AS polyester,
+       coalesce(max(sp) OVER w, 0.0) AS spandex, coalesce(max(e) OVER w, 0.0) AS elasterell,
+       scrapy_datetime
+FROM m WINDOW w AS (PARTITION BY run_ts, product_id)
+"""
+
+
 def clean_rejects(details: DataFrame, keys=("run_ts",)) -> DataFrame:
     """Raw rows set aside by cleaning: no product id, or a price that is no number."""
     reason = (F.when(F.col("product_id").isNull(), F.lit("null_product_id"))

@@ -69,6 +69,16 @@ def page_dedup(archive: DataFrame) -> DataFrame:
                       "fetches")
 
 
+PAGE_DEDUP_SQL = """
+WITH f AS (SELECT run_ts, url, count(*) AS fetches FROM page_archive GROUP BY ALL),
+u AS (SELECT run_ts, url, page_id, fetched_at, html,
+             row_number() OVER (PARTITION BY run_ts, url ORDER BY fetched_at DESC, page_id DESC) AS r
+      FROM page_archive WHERE http_status = 200 AND html IS NOT NULL)
+SELECT u.run_ts, u.url, u.page_id, u.fetched_at, u.html, f.fetches
+FROM u JOIN f USING (run_ts, url) WHERE u.r = 1
+"""
+
+
 def page_winners(archive: DataFrame) -> DataFrame:
     """Chosen fetch per (run_ts, url) without its body: ids and fetch counts only."""
     order = F.when(F.col("_usable"), F.struct("fetched_at", "page_id"))
