@@ -565,3 +565,48 @@ def approx_distinct_products(repaired: DataFrame, rsd: float = 0.005) -> DataFra
     return (repaired.groupBy(slot.alias("run_slot"))
             .agg(F.approx_count_distinct("product_id", rsd).alias("products"),
                  F.approx_count_distinct("style_id", rsd).alias("styles")))
+
+
+def material_price_premium(latest: DataFrame) -> DataFrame:
+    """Per material: current prices of products using it against those that do not.
+
+    Each product counts once, with its maximum share per material and its
+    minimum price; products without a price are left out.  premium is the
+    difference of the two mean prices.
+    """
+    shares = product_material_shares(latest)
+    prices = _product_prices(latest, [])
+    long = (shares.join(prices, "product_id")
+            .unpivot(["product_id", "price"], MATERIALS, "material", "share"))
+    used = F.col("share") > 0
+    with_price = F.when(used, F.col("price"))
+    without_price = F.when(~used, F.col("price"))
+    out = long.groupBy("material").agg(
+        F.count_if(used).alias("products_using"),
+        F.avg(with_price).alias("mean_price_using"),
+        F.percentile(with_price, 0.5).alias("median_price_using"),
+        F.count_if(~used).alias("products_other"),
+        F.avg(without_price).alias("mean_price_other"),
+        F.percentile(without_price, 0.5).alias("median_price_other"))
+    return out.withColumn("premium", F.col("mean_price_using") - F.col("mean_price_other"))
+
+
+MATERIAL_PRICE_PREMIUM_SQL = f"""
+WITH latest AS ({LATEST_SNAPSHOT_SQL}),
+shares AS (SELECT product_id, max(cotton) AS cotton, max(polyester) AS polyester,
+                  max(spandex) AS spandex, max(elasterell) AS elasterell
+           FROM latest GROUP BY product_id),
+prices AS (SELECT product_id, min(product_price) AS price FROM latest
+           WHERE product_price IS NOT NULL GROUP BY product_id),
+long AS (UNPIVOT (SELECT * FROM shares JOIN prices USING (product_id))
+         ON cotton, polyester, spandex, elasterell INTO NAME material VALUE share)
+SELECT material,
+       count(*) FILTER (WHERE share > 0) AS products_using,
+       avg(price) FILTER (WHERE share > 0) AS mean_price_using,
+       quantile_cont(price, 0.5) FILTER (WHERE share > 0) AS median_price_using,
+       count(*) FILTER (WHERE NOT share > 0) AS products_other,
+       avg(price) FILTER (WHERE NOT share > 0) AS mean_price_other,
+       quantile_cont(price, 0.5) FILTER (WHERE NOT share > 0) AS median_price_other,
+       avg(price) FILTER (WHERE share > 0) - avg(price) FILTER (WHERE NOT share > 0) AS premium
+FROM long GROUP BY material
+"""

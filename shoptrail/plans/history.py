@@ -54,6 +54,10 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.approx_price_quantiles(_latest(spark, data_dir))
 
 
+def material_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.material_price_premium(_latest(spark, data_dir))
+
+
 def size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.size_profile(_latest(spark, data_dir))
 

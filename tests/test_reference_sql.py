@@ -19,6 +19,7 @@ CASES = [
     (history.latest_snapshot, H.LATEST_SNAPSHOT_SQL),
     (history.assortment_summary, H.ASSORTMENT_SUMMARY_SQL),
     (history.material_summary, H.MATERIAL_SUMMARY_SQL),
+    (history.material_price_premium, H.MATERIAL_PRICE_PREMIUM_SQL),
     (history.price_summary, H.PRICE_SUMMARY_SQL),
     (history.size_profile, H.SIZE_PROFILE_SQL),
     (history.color_vocabulary, H.COLOR_VOCABULARY_SQL),
