@@ -106,34 +106,65 @@ def price_training_rows(latest: DataFrame) -> DataFrame:
                                              for c in ["style_id", *CATEGORICAL, *MATERIALS]])
 
 
-def price_model(latest: DataFrame, model_path: str, seed: int = 11):
-    """Fit a gradient-boosted price model; return predictions and test metrics.
-
-    Styles, not products, are split 80/20 by a seeded hash, so no style is in
-    both sets.  The metric row compares the test mean absolute error with the
-    error of predicting the training median for every product.
-    """
-    rows = price_training_rows(latest).withColumn("split", _split_by_style("style_id", seed))
-    filled = rows.fillna("(none)", subset=CATEGORICAL)
+def _price_pipeline(seed: int) -> Pipeline:
     stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
               for c in CATEGORICAL]
     stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                                 outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + MATERIALS,
                                   outputCol="features"))
-    stages.append(GBTRegressor(featuresCol="features", labelCol="price", maxIter=40, maxDepth=4,
+    # Absolute loss and shallow trees: a few odd prices do not pull the trees.
+    stages.append(GBTRegressor(featuresCol="features", labelCol="price", lossType="absolute",
+                               maxIter=30, maxDepth=3, minInstancesPerNode=3, stepSize=0.3,
                                seed=seed))
+    return Pipeline(stages=stages)
+
+
+SHRINK_STEPS = [0.0, 0.25, 0.5, 0.75, 1.0]
+
+
+def _median(df: DataFrame) -> float:
+    return df.select(F.percentile("price", 0.5)).first()[0]
+
+
+def price_model(latest: DataFrame, model_path: str, seed: int = 11):
+    """Fit a price model; return predictions and held-out metrics.
+
+    Styles, not products, are split 80/20 by a seeded hash, so no style is in
+    both sets.  The prediction is the training median plus a share ``lam`` of
+    the boosted trees' deviation from it; ``lam`` is chosen by two-fold
+    cross-validation over training styles only, so features without price
+    signal fall back to the median.  The metric row compares the test mean
+    absolute error with that of predicting the training median.
+    """
+    rows = price_training_rows(latest).withColumn("split", _split_by_style("style_id", seed))
+    filled = cut_lineage(rows.fillna("(none)", subset=CATEGORICAL))
     train = filled.where(F.col("split") == "train")
-    model = Pipeline(stages=stages).fit(train)
+    fold = F.pmod(F.xxhash64(F.lit(seed + 1), F.col("style_id")), F.lit(2))
+    errors = {lam: 0.0 for lam in SHRINK_STEPS}
+    for k in (0, 1):
+        fit_part, val_part = train.where(fold != k), train.where(fold == k)
+        if fit_part.isEmpty() or val_part.isEmpty():
+            continue
+        base = _median(fit_part)
+        pred = _price_pipeline(seed).fit(fit_part).transform(val_part)
+        dev = F.col("prediction") - F.lit(base)
+        agg = pred.agg(*[F.sum(F.abs(F.lit(base) + F.lit(lam) * dev - F.col("price"))).alias(f"e{i}")
+                         for i, lam in enumerate(SHRINK_STEPS)]).first()
+        for i, lam in enumerate(SHRINK_STEPS):
+            errors[lam] += agg[f"e{i}"] or 0.0
+    lam = min(SHRINK_STEPS, key=lambda x: (errors[x], x))
+    median = _median(train)
+    model = _price_pipeline(seed).fit(train)
     model.save(model_path)
-    scored = model.transform(filled).select("product_id", "split", "price",
-                                            F.col("prediction").alias("predicted_price"))
-    scored = cut_lineage(scored)
-    median = train.select(F.percentile("price", 0.5)).first()[0]
+    predicted = F.lit(median) + F.lit(lam) * (F.col("prediction") - F.lit(median))
+    scored = cut_lineage(model.transform(filled).select(
+        "product_id", "split", "price", predicted.alias("predicted_price")))
     test = scored.where(F.col("split") == "test")
     metrics = test.agg(F.avg(F.abs(F.col("predicted_price") - F.col("price"))).alias("mae"),
                        F.avg(F.abs(F.lit(median) - F.col("price"))).alias("baseline_mae"),
-                       F.count(F.lit(1)).alias("test_rows"))
+                       F.count(F.lit(1)).alias("test_rows"),
+                       F.lit(lam).alias("shrink"))
     return scored.select("product_id", "split", "predicted_price"), metrics
 
 
