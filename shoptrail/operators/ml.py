@@ -121,39 +121,96 @@ def _price_pipeline(seed: int) -> Pipeline:
 
 
 SHRINK_STEPS = [0.0, 0.25, 0.5, 0.75, 1.0]
+CV_FOLDS = 5
 
 
 def _median(df: DataFrame) -> float:
     return df.select(F.percentile("price", 0.5)).first()[0]
 
 
+def _out_of_fold(train: DataFrame, seed: int) -> DataFrame:
+    """Out-of-fold tree predictions for every training row, folds by style.
+
+    Each row carries the median of the folds it was not in, so a shrink share
+    can be scored against that median later.
+    """
+    fold = F.pmod(F.xxhash64(F.lit(seed + 1), F.col("style_id")), F.lit(CV_FOLDS))
+    train = train.withColumn("_fold", fold)
+    parts = []
+    for k in range(CV_FOLDS):
+        fit_part, val_part = train.where(F.col("_fold") != k), train.where(F.col("_fold") == k)
+        if fit_part.isEmpty() or val_part.isEmpty():
+            continue
+        base = _median(fit_part)
+        pred = _price_pipeline(seed).fit(fit_part).transform(val_part)
+        parts.append(pred.select("style_id", "price", "prediction", F.lit(base).alias("base")))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _t_critical(df: int, z: float = 1.6448536) -> float:
+    """Upper 5% point of Student's t with ``df`` degrees of freedom.
+
+    Cornish-Fisher expansion around the normal point ``z``; within 0.5% of the
+    exact value from three degrees of freedom up.
+    """
+    return (z + (z ** 3 + z) / (4 * df) + (5 * z ** 5 + 16 * z ** 3 + 3 * z) / (96 * df ** 2)
+            + (3 * z ** 7 + 19 * z ** 5 + 17 * z ** 3 - 15 * z) / (384 * df ** 3))
+
+
+def _choose_shrink(oof: DataFrame) -> float:
+    """Largest gain over the median that holds up across styles.
+
+    For every share, the per-style sum of (error with the share) minus (error
+    of the median alone) is averaged over styles; styles, not rows, are the
+    unit, since rows of one style move together.  A share is taken only when
+    a one-sided paired t-test at the 5% level finds that mean below zero;
+    otherwise the model keeps the median.
+    """
+    if oof is None:
+        return 0.0
+    dev = F.col("prediction") - F.col("base")
+    zero = F.abs(F.col("base") - F.col("price"))
+    per_style = oof.groupBy("style_id").agg(
+        *[F.sum(F.abs(F.col("base") + F.lit(lam) * dev - F.col("price")) - zero).alias(f"d{i}")
+          for i, lam in enumerate(SHRINK_STEPS)])
+    stats = per_style.agg(F.count(F.lit(1)).alias("n"),
+                          *[F.avg(f"d{i}").alias(f"m{i}") for i in range(len(SHRINK_STEPS))],
+                          *[F.stddev_samp(f"d{i}").alias(f"s{i}") for i in range(len(SHRINK_STEPS))]
+                          ).first()
+    n = stats["n"]
+    if n < 2:
+        return 0.0
+    best, best_gain = 0.0, 0.0
+    for i, lam in enumerate(SHRINK_STEPS):
+        mean, sd = stats[f"m{i}"], stats[f"s{i}"] or 0.0
+        if mean is None or lam == 0.0:
+            continue
+        if mean + _t_critical(n - 1) * sd / math.sqrt(n) < 0.0 and mean < best_gain:
+            best, best_gain = lam, mean
+    return best
+
+
 def price_model(latest: DataFrame, model_path: str, seed: int = 11):
     """Fit a price model; return predictions and held-out metrics.
 
     Styles, not products, are split 80/20 by a seeded hash, so no style is in
     both sets.  The prediction is the training median plus a share ``lam`` of
-    the boosted trees' deviation from it; ``lam`` is chosen by two-fold
-    cross-validation over training styles only, so features without price
-    signal fall back to the median.  The metric row compares the test mean
-    absolute error with that of predicting the training median.
+    the boosted trees' deviation from it.  ``lam`` is chosen on out-of-fold
+    predictions over training styles only (five folds by style), and a share
+    above zero must beat the median significantly across styles; features
+    without price signal thus fall back to the median.  The
+    metric row compares the test mean absolute error with that of predicting
+    the training median.
     """
     rows = price_training_rows(latest).withColumn("split", _split_by_style("style_id", seed))
     filled = cut_lineage(rows.fillna("(none)", subset=CATEGORICAL))
     train = filled.where(F.col("split") == "train")
-    fold = F.pmod(F.xxhash64(F.lit(seed + 1), F.col("style_id")), F.lit(2))
-    errors = {lam: 0.0 for lam in SHRINK_STEPS}
-    for k in (0, 1):
-        fit_part, val_part = train.where(fold != k), train.where(fold == k)
-        if fit_part.isEmpty() or val_part.isEmpty():
-            continue
-        base = _median(fit_part)
-        pred = _price_pipeline(seed).fit(fit_part).transform(val_part)
-        dev = F.col("prediction") - F.lit(base)
-        agg = pred.agg(*[F.sum(F.abs(F.lit(base) + F.lit(lam) * dev - F.col("price"))).alias(f"e{i}")
-                         for i, lam in enumerate(SHRINK_STEPS)]).first()
-        for i, lam in enumerate(SHRINK_STEPS):
-            errors[lam] += agg[f"e{i}"] or 0.0
-    lam = min(SHRINK_STEPS, key=lambda x: (errors[x], x))
+    lam = _choose_shrink(_out_of_fold(train, seed))
     median = _median(train)
     model = _price_pipeline(seed).fit(train)
     model.save(model_path)
@@ -170,8 +227,10 @@ def price_model(latest: DataFrame, model_path: str, seed: int = 11):
 
 # ---------------------------------------------------------------- markdown propensity
 
-FEATURES = ["price", "price_to_peak", "price_to_first", "slot_index", "changes_so_far",
-            "cuts_so_far", "slots_since_change", "fits"]
+# Only features whose meaning does not drift with time: the split is by time,
+# so running counts (slots seen, changes so far) would put every test row
+# outside the range the model was fitted on.
+FEATURES = ["price_to_peak", "price_to_first", "at_peak", "changed_now", "since_change_share"]
 
 
 def propensity_examples(observations: DataFrame, markdowns: DataFrame) -> DataFrame:
@@ -189,26 +248,24 @@ def propensity_examples(observations: DataFrame, markdowns: DataFrame) -> DataFr
         F.when(prev.isNotNull() & F.col("price").isNotNull() & (prev != F.col("price")), 1)
         .otherwise(0).alias("_chg"),
         F.lead("run_slot").over(w).alias("next_slot"))
-    per = per.withColumn("changes_so_far", F.sum("_chg").over(upto).cast("double"))
     per = per.withColumn("_last_chg", F.max(F.when(F.col("_chg") == 1, F.col("slot_index")))
                          .over(upto))
     cut_slots = (markdowns.select("product_id", F.col("started_at"))
-                 .withColumn("run_slot", H.T.run_slot("started_at"))
-                 .groupBy("product_id", "run_slot").agg(F.count(F.lit(1)).alias("_cuts")))
-    per = per.join(cut_slots, ["product_id", "run_slot"], "left")
-    per = per.withColumn("cuts_so_far", F.sum(F.coalesce("_cuts", F.lit(0))).over(upto)
-                         .cast("double"))
-    nxt = cut_slots.select("product_id", F.col("run_slot").alias("next_slot"),
-                           F.lit(1.0).alias("_next_cut"))
-    per = per.join(nxt, ["product_id", "next_slot"], "left")
+                 .withColumn("next_slot", H.T.run_slot("started_at"))
+                 .select("product_id", "next_slot").distinct()
+                 .withColumn("_next_cut", F.lit(1.0)))
+    per = per.join(cut_slots, ["product_id", "next_slot"], "left")
+    to_peak = F.coalesce(F.col("price") / F.col("_peak"), F.lit(1.0))
+    since = F.coalesce(F.col("slot_index") - F.col("_last_chg"), F.col("slot_index"))
     return per.select(
         "product_id", "run_slot", "next_slot",
         F.coalesce("price", F.lit(0.0)).alias("price"),
-        F.coalesce(F.col("price") / F.col("_peak"), F.lit(1.0)).alias("price_to_peak"),
+        to_peak.alias("price_to_peak"),
         F.coalesce(F.col("price") / F.col("_first"), F.lit(1.0)).alias("price_to_first"),
-        "slot_index", "changes_so_far", "cuts_so_far",
-        F.coalesce(F.col("slot_index") - F.col("_last_chg"), F.col("slot_index"))
-        .alias("slots_since_change"),
+        (to_peak >= 1.0).cast("double").alias("at_peak"),
+        (since == 0).cast("double").alias("changed_now"),
+        (since / F.col("slot_index")).alias("since_change_share"),
+        "slot_index", since.alias("slots_since_change"),
         F.coalesce("fits", F.lit(0.0)).alias("fits"),
         F.coalesce("_next_cut", F.lit(0.0)).alias("label"))
 
@@ -222,7 +279,9 @@ def markdown_propensity(observations: DataFrame, markdowns: DataFrame, model_pat
     train = labelled.where(F.col("run_slot") < F.lit(cutoff)) if cutoff is not None else labelled
     test = labelled.where(F.col("run_slot") >= F.lit(cutoff)) if cutoff is not None else labelled
     assembler = VectorAssembler(inputCols=[c for c in FEATURES], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    # Markdowns are rare and come in a few sale slots: a firm L2 penalty keeps
+    # the few positives from fixing the coefficients.
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.1)
     model = Pipeline(stages=[assembler, lr]).fit(train)
     model.save(model_path)
     auc = None
