@@ -260,25 +260,74 @@ FROM l WHERE old_price IS NOT NULL AND price <> old_price
 """
 
 
+def _recoveries(min_cut: float):
+    """Per product: each markdown start with the time of its recovery, in one pass.
+
+    Changes are walked from the latest back, keeping a stack of the later
+    changes that could still end a markdown: nearest on top, and each entry's
+    new price above every entry nearer than it (a farther change with a lower
+    or equal price can never be the first recovery).  A start's recovery is
+    the nearest stack entry whose price reaches the start's full price, found
+    by binary search.  Starts at one time are answered before changes at that
+    time are pushed, so a recovery is always strictly later.
+    """
+    import bisect
+
+    import numpy as np
+    import pandas as pd
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("observed_at", kind="stable").reset_index(drop=True)
+        at = pdf["observed_at"].to_numpy()
+        new = pdf["new_price"].to_numpy(dtype="float64", na_value=np.nan)
+        full = pdf["old_price"].to_numpy(dtype="float64", na_value=np.nan)
+        rel = pdf["rel_change"].to_numpy(dtype="float64", na_value=np.nan)
+        is_start = rel <= -min_cut
+        ended = np.full(len(pdf), np.datetime64("NaT"), dtype=at.dtype)
+        neg_prices, times = [], []
+        i = len(pdf) - 1
+        while i >= 0:
+            lo = i
+            while lo > 0 and at[lo - 1] == at[i]:
+                lo -= 1
+            for k in range(lo, i + 1):
+                if is_start[k] and not np.isnan(full[k]):
+                    m = bisect.bisect_right(neg_prices, -full[k])
+                    if m:
+                        ended[k] = times[m - 1]
+            for k in range(lo, i + 1):
+                if not np.isnan(new[k]):
+                    while neg_prices and -neg_prices[-1] <= new[k]:
+                        neg_prices.pop()
+                        times.pop()
+                    neg_prices.append(-new[k])
+                    times.append(at[k])
+            i = lo - 1
+        out = pdf.loc[is_start, ["product_id", "observed_at", "old_price", "new_price"]]
+        out.columns = ["product_id", "started_at", "full_price", "sale_price"]
+        out["ended_at"] = ended[is_start]
+        return out
+
+    return run
+
+
 def markdown_events(changes: DataFrame, min_cut: float = 0.2) -> DataFrame:
     """Price cuts of at least ``min_cut``, each with the time its price recovered.
 
     A markdown ends at the product's first later change whose new price is at
-    least the price before the cut.  The recovery lookup joins starts with the
-    product's later changes under the recovery condition; both sides hold one
-    product's changes only, which the observation count bounds.
+    least the price before the cut.  Finding that change is a "next change at
+    or above a level" search, which a join of starts with later changes would
+    answer by testing every pair in a product.  Instead the changes of each
+    product are grouped once (one shuffle on ``product_id``; a product has at
+    most one change per run slot, so the group is bounded by the crawl
+    calendar, not by the data) and scanned backwards with a stack, which is
+    exact and linear apart from a binary search per start.
     """
-    starts = (changes.where(F.col("rel_change") <= -min_cut)
-              .select("product_id", F.col("observed_at").alias("started_at"),
-                      F.col("old_price").alias("full_price"),
-                      F.col("new_price").alias("sale_price")))
-    ups = changes.select(F.col("product_id").alias("_pid"), F.col("observed_at").alias("_at"),
-                         F.col("new_price").alias("_new"))
-    cond = ((starts.product_id == ups._pid) & (ups._at > starts.started_at)
-            & (ups._new >= starts.full_price))
-    ended = (starts.join(ups, cond, "left")
-             .groupBy("product_id", "started_at", "full_price", "sale_price")
-             .agg(F.min("_at").alias("ended_at")))
+    ts = changes.schema["observed_at"].dataType.simpleString()
+    schema = (f"product_id string, started_at {ts}, full_price double, sale_price double, "
+              f"ended_at {ts}")
+    cols = changes.select("product_id", "observed_at", "old_price", "new_price", "rel_change")
+    ended = cols.groupBy("product_id").applyInPandas(_recoveries(min_cut), schema)
     return ended.select("product_id", "started_at", "full_price", "sale_price",
                         (F.lit(1.0) - F.col("sale_price") / F.col("full_price")).alias("cut"),
                         "ended_at")
