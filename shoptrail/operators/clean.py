@@ -131,3 +131,14 @@ def dedup_details(details: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies"),
         F.min("loaded_at").alias("first_loaded_at"),
     )
+
+
+DETAIL_DEDUP_SQL = """
+SELECT run_ts, product_id, composition, fit, product_safety, size, more_sustainable_materials,
+       product_name, product_price, color_name, style_id, color_id, scrapy_datetime,
+       list_sort(list_distinct(list(seed_id))) AS seeds, count(*) AS copies,
+       min(loaded_at) AS first_loaded_at
+FROM scrape_details
+GROUP BY run_ts, product_id, composition, fit, product_safety, size, more_sustainable_materials,
+         product_name, product_price, color_name, style_id, color_id, scrapy_datetime
+"""
\ No newline at end of file

@@ -101,6 +101,36 @@ def composition_slot_audit(details: DataFrame) -> DataFrame:
             .select("composition", "named", "picked", "missed", "fraction_loss", "rows"))
 
 
+def _slot_text_sql(word: str, positions) -> str:
+    parts = ", ".join(f"CASE WHEN contains(sl[{p + 1}], '{word}') THEN sl[{p + 1}] END"
+                      for p in positions)
+    return f"coalesce({parts})"
+
+
+_AUDIT_WORDS = list(SLOT_WORDS)
+COMPOSITION_SLOT_AUDIT_SQL = f"""
+WITH t AS (SELECT composition, count(*) AS rows, string_split(composition, ',') AS sl
+           FROM scrape_details WHERE composition IS NOT NULL GROUP BY composition),
+p AS (SELECT composition, rows,
+             list_filter({_AUDIT_WORDS!r}, lambda w: contains(composition, w)) AS named,
+             [{", ".join(_slot_text_sql(w, T.MATERIAL_SLOTS[m][1]) for w, m in SLOT_WORDS.items())}]
+               AS slots
+      FROM t),
+q AS (SELECT composition, rows, named,
+             list_filter(list_transform(list_zip({_AUDIT_WORDS!r}, slots),
+                                        lambda z: CASE WHEN z[2] IS NOT NULL THEN z[1] END),
+                         lambda w: w IS NOT NULL) AS picked,
+             list_bool_or(list_transform(slots, lambda v: coalesce(regexp_matches(v, '[0-9]+[.][0-9]+%'),
+                                                                    false))) AS fraction_loss
+      FROM p)
+SELECT composition, named, picked,
+       list_sort(list_filter(named, lambda w: NOT list_contains(picked, w))) AS missed,
+       fraction_loss, rows
+FROM q
+WHERE len(list_filter(named, lambda w: NOT list_contains(picked, w))) > 0 OR fraction_loss
+"""
+
+
 def heavy_styles(details: DataFrame, phi: float = 0.05) -> DataFrame:
     """Styles holding at least ``phi`` of the feed's rows, with their share.
 

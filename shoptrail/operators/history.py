@@ -583,6 +583,19 @@ def multi_fit_products(repaired: DataFrame) -> DataFrame:
                     differing.alias("differing")))
 
 
+_MULTI_FIT_ATTRS = sorted(c for c in SNAPSHOT_COLUMNS if c not in ("product_id", "scrapy_datetime"))
+MULTI_FIT_PRODUCTS_SQL = f"""
+WITH r AS ({REPAIRED_HISTORY_SQL}),
+g AS (SELECT product_id, scrapy_datetime,
+             list_sort(list_distinct(list(fit))) AS fits, count(*) AS variants,
+             [{", ".join(f"CASE WHEN count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) > 1 THEN '{c}' END" for c in _MULTI_FIT_ATTRS)}] AS d
+      FROM r GROUP BY product_id, scrapy_datetime HAVING count(*) > 1)
+SELECT product_id, scrapy_datetime, fits, variants,
+       list_filter(d, lambda c: c IS NOT NULL) AS differing
+FROM g
+"""
+
+
 def share_sum_audit(repaired: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Distinct material profiles of a product whose shares add up to more than one."""
     total = sum((F.col(m) for m in MATERIALS[1:]), F.col(MATERIALS[0]))

@@ -38,6 +38,9 @@ CASES = [
     (history.null_profile, FD.NULL_PROFILE_SQL),
     (history.late_rows_report, FD.LATE_ROWS_REPORT_SQL),
     (history.heavy_styles, FD.HEAVY_STYLES_SQL),
+    (history.detail_dedup, C.DETAIL_DEDUP_SQL),
+    (history.composition_slot_audit, FD.COMPOSITION_SLOT_AUDIT_SQL),
+    (history.multi_fit_products, H.MULTI_FIT_PRODUCTS_SQL),
     (crawl.page_dedup, P.PAGE_DEDUP_SQL),
     (crawl.fetch_status_summary, A.FETCH_STATUS_SUMMARY_SQL),
     (crawl.manifest_audit, A.MANIFEST_AUDIT_SQL),
