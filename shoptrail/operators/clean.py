@@ -118,6 +118,27 @@ def validate_details(details: DataFrame) -> DataFrame:
     return out.withColumn("valid", F.size(hard) == 0)
 
 
+_STAMP_OK_SQL = ("(regexp_full_match(scrapy_datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+                 "AND try_strptime(scrapy_datetime, '%Y-%m-%d %H:%M:%S') IS NOT NULL)")
+DETAILS_VALIDATION_SQL = f"""
+WITH r AS (
+  SELECT *, list_filter([
+    CASE WHEN product_id IS NOT NULL AND NOT regexp_full_match(product_id, '[0-9]{{10}}')
+         THEN 'bad_article' END,
+    CASE WHEN TRY_CAST(product_price AS DOUBLE) IS NULL THEN 'bad_price' END,
+    CASE WHEN NOT coalesce({_STAMP_OK_SQL}, false) THEN 'bad_stamp' END,
+    CASE WHEN coalesce({_STAMP_OK_SQL}
+                       AND loaded_at > try_strptime(scrapy_datetime, '%Y-%m-%d %H:%M:%S')
+                                       + INTERVAL {LATE_HOURS} HOUR, false) THEN 'late' END,
+    CASE WHEN color_name IS NULL THEN 'no_color' END,
+    CASE WHEN product_id IS NULL THEN 'null_product_id' END,
+    CASE WHEN product_id IS NOT NULL AND NOT coalesce(style_id || color_id = product_id, false)
+         THEN 'split_mismatch' END], lambda c: c IS NOT NULL) AS reasons
+  FROM scrape_details)
+SELECT *, len(list_filter(reasons, lambda c: c NOT IN ('late', 'no_color'))) = 0 AS valid FROM r
+"""
+
+
 def dedup_details(details: DataFrame) -> DataFrame:
     """One row per variant line of the raw feed, with the seeds that reached it.
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, St
                                TimestampNTZType)
 
 from shoptrail.functions import text as T
+from shoptrail.operators.history import REPAIRED_HISTORY_SQL
 
 # ---------------------------------------------------------------- current product table
 
@@ -69,6 +70,22 @@ DIM_SCHEMA = StructType([
 ])
 
 
+PRODUCT_DIM_SQL = f"""
+WITH r AS ({REPAIRED_HISTORY_SQL}),
+s AS (SELECT *, try_strptime(scrapy_datetime, '%Y-%m-%d %H:%M:%S') AS ts FROM r),
+ranked AS (SELECT *, row_number() OVER (
+             PARTITION BY product_id
+             ORDER BY scrapy_datetime DESC, fit NULLS FIRST, product_name NULLS FIRST,
+                      color_name NULLS FIRST, product_price NULLS FIRST, style_id NULLS FIRST,
+                      color_id NULLS FIRST) AS rk FROM s),
+agg AS (SELECT product_id, min(ts) AS first_seen, max(ts) AS last_seen,
+               count(DISTINCT scrapy_datetime) AS stamps FROM s GROUP BY product_id)
+SELECT product_id, style_id, color_id, fit, product_name, color_name, product_price,
+       first_seen, last_seen, stamps
+FROM ranked JOIN agg USING (product_id) WHERE rk = 1
+"""
+
+
 def upsert_dim(dim: DataFrame, state: DataFrame, touched: DataFrame) -> DataFrame:
     """The product table with the products in ``touched`` recomputed from ``state``."""
     keys = touched.select("product_id").distinct()

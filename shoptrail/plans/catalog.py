@@ -80,6 +80,16 @@ def legacy_rows(history: DataFrame) -> DataFrame:
     return history.select(T.stamp_to_run_id("scrapy_datetime").alias("run_id"), *SNAPSHOT_COLUMNS)
 
 
+HISTORY_LOAD_SQL = """
+SELECT CASE WHEN regexp_full_match(scrapy_datetime,
+                                   '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN CAST(regexp_replace(scrapy_datetime, '[^0-9]', '', 'g') AS BIGINT) END AS run_id,
+       product_id, style_id, color_id, product_name, color_name, fit, product_price, size_number,
+       size_model, cotton, polyester, spandex, elasterell, scrapy_datetime
+FROM product_history
+"""
+
+
 def load_history(spark: SparkSession, history: DataFrame, history_path: str) -> DataFrame:
     HT.append_history(legacy_rows(history), history_path)
     return HT.read_history(spark, history_path)

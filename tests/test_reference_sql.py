@@ -8,10 +8,11 @@ from compare import assert_same, duck
 from conftest import data_root
 from shoptrail.operators import audit as A
 from shoptrail.operators import clean as C
+from shoptrail.operators import dims as D
 from shoptrail.operators import feed as FD
 from shoptrail.operators import history as H
 from shoptrail.operators import pages as P
-from shoptrail.plans import crawl, history
+from shoptrail.plans import analysis, catalog, crawl, history
 from shoptrail.sources import tables
 
 CASES = [
@@ -41,6 +42,9 @@ CASES = [
     (history.detail_dedup, C.DETAIL_DEDUP_SQL),
     (history.composition_slot_audit, FD.COMPOSITION_SLOT_AUDIT_SQL),
     (history.multi_fit_products, H.MULTI_FIT_PRODUCTS_SQL),
+    (catalog.history_load, catalog.HISTORY_LOAD_SQL),
+    (catalog.details_validation, C.DETAILS_VALIDATION_SQL),
+    (analysis.product_dim_merge, D.PRODUCT_DIM_SQL),
     (crawl.page_dedup, P.PAGE_DEDUP_SQL),
     (crawl.fetch_status_summary, A.FETCH_STATUS_SUMMARY_SQL),
     (crawl.manifest_audit, A.MANIFEST_AUDIT_SQL),
