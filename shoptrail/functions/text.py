@@ -146,7 +146,8 @@ def run_id(run_ts) -> Column:
     return F.date_format(_c(run_ts), "yyyyMMddHHmmss").cast("long")
 
 
-STAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Java regex: \z is the very end; $ would also accept a final newline.
+STAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def stamp_to_run_id(stamp) -> Column:
@@ -171,4 +172,4 @@ def run_slot(ts) -> Column:
 
 def is_article_number(article) -> Column:
     """Exactly ten ASCII digits."""
-    return F.coalesce(_c(article).rlike("^[0-9]{10}$"), F.lit(False))
+    return F.coalesce(_c(article).rlike(r"^[0-9]{10}\z"), F.lit(False))

@@ -25,7 +25,7 @@ def repair_history(history: DataFrame) -> DataFrame:
     feeds leave product names.  Exact repeats, nulls equal, collapse to one.
     """
     pid = F.col("product_id")
-    lost_zero = pid.rlike("^[0-9]+$") & (F.length(pid) < 10)
+    lost_zero = pid.rlike(r"^[0-9]+\z") & (F.length(pid) < 10)
     fixed = F.lpad(pid, 10, "0")
     out = history.select(
         F.when(lost_zero, fixed).otherwise(pid).alias("product_id"),
@@ -537,7 +537,7 @@ def id_consistency_audit(history: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"))
     known = (history.select(F.col("product_id").alias("_known")).distinct())
     pid = F.col("product_id")
-    nine = pid.rlike("^[0-9]{9}$")
+    nine = pid.rlike(r"^[0-9]{9}\z")
     with_zero = (triples.join(known, nine & (F.concat(F.lit("0"), pid) == F.col("_known")), "left")
                  .withColumn("_lost", F.col("_known").isNotNull()).drop("_known"))
     problems = F.array_compact(F.array(

@@ -82,3 +82,15 @@ def test_run_slot_and_stamps(spark):
                      T.stamp_to_run_id("s").alias("rid")).collect()
     assert [r.rid for r in rows] == [20250303092053, 20250303200000, None]
     assert [str(r.slot) for r in rows] == ["2025-03-03 00:00:00", "2025-03-03 12:00:00", "None"]
+
+
+@pytest.mark.parametrize("value,article,run_id", [
+    ("0123456789", True, None),
+    ("0123456789\n", False, None),
+    ("2025-03-17 12:00:00", False, 20250317120000),
+    ("2025-03-17 12:00:00\n", False, None),
+])
+def test_whole_value_patterns_reject_a_trailing_newline(spark, value, article, run_id):
+    assert one(spark, T.is_article_number, value) is article
+    assert one(spark, T.stamp_to_run_id, value) == run_id
+    assert (one(spark, T.stamp_to_ts, value) is None) == (run_id is None)
