@@ -143,6 +143,29 @@ def scd_versions(state: DataFrame) -> DataFrame:
                       F.col("valid_to").isNull().alias("is_current"), *SCD_ATTRS)
 
 
+_SCD_ORDER_SQL = ", ".join(f"{c} NULLS FIRST" for c in SCD_ATTRS)
+_SCD_STRUCT_SQL = "struct_pack(" + ", ".join(f"{c} := {c}" for c in SCD_ATTRS) + ")"
+PRODUCT_SCD2_SQL = f"""
+WITH r AS ({REPAIRED_HISTORY_SQL}),
+st AS (SELECT * FROM (
+         SELECT product_id, fit, scrapy_datetime, {", ".join(SCD_ATTRS)},
+                row_number() OVER (PARTITION BY product_id, fit, scrapy_datetime
+                                   ORDER BY {_SCD_ORDER_SQL}) AS rk
+         FROM r) WHERE rk = 1),
+m AS (SELECT *, {_SCD_STRUCT_SQL} AS t,
+             lag({_SCD_STRUCT_SQL}) OVER (PARTITION BY product_id, fit ORDER BY scrapy_datetime) AS prev,
+             row_number() OVER (PARTITION BY product_id, fit ORDER BY scrapy_datetime) AS n
+      FROM st),
+v AS (SELECT *, try_strptime(scrapy_datetime, '%Y-%m-%d %H:%M:%S') AS valid_from
+      FROM m WHERE n = 1 OR t IS DISTINCT FROM prev),
+w AS (SELECT *, lead(valid_from) OVER (PARTITION BY product_id, fit ORDER BY scrapy_datetime)
+                AS valid_to FROM v)
+SELECT product_id, fit, valid_from, valid_to, valid_to IS NULL AS is_current,
+       {", ".join(SCD_ATTRS)}
+FROM w
+"""
+
+
 def merge_scd(dim: DataFrame, state: DataFrame, touched: DataFrame) -> DataFrame:
     """Dimension with the touched (product, fit) keys re-versioned from the merged state.
 

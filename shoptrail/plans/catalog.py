@@ -111,6 +111,18 @@ def replace_feed_runs(spark: SparkSession, details: DataFrame, history_path: str
     return HT.read_history(spark, history_path)
 
 
+RUN_PARTITION_REPLACE_SQL = f"""
+WITH legacy AS ({HISTORY_LOAD_SQL}),
+fresh AS (SELECT CAST(strftime(run_ts, '%Y%m%d%H%M%S') AS BIGINT) AS run_id, {", ".join(SNAPSHOT_COLUMNS)}
+          FROM ({C.CLEAN_PRODUCTS_SQL})),
+touched AS (SELECT DISTINCT CAST(strftime(run_ts, '%Y%m%d%H%M%S') AS BIGINT) AS run_id
+            FROM scrape_details WHERE run_ts IS NOT NULL)
+SELECT * FROM legacy WHERE run_id IS NULL OR run_id NOT IN (SELECT run_id FROM touched)
+UNION ALL
+SELECT * FROM fresh
+"""
+
+
 def run_partition_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "run_partition_replace")
     path = f"{work}/history"

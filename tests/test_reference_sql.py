@@ -45,6 +45,8 @@ CASES = [
     (catalog.history_load, catalog.HISTORY_LOAD_SQL),
     (catalog.details_validation, C.DETAILS_VALIDATION_SQL),
     (analysis.product_dim_merge, D.PRODUCT_DIM_SQL),
+    (analysis.product_scd2, D.PRODUCT_SCD2_SQL),
+    (catalog.run_partition_replace, catalog.RUN_PARTITION_REPLACE_SQL),
     (crawl.page_dedup, P.PAGE_DEDUP_SQL),
     (crawl.fetch_status_summary, A.FETCH_STATUS_SUMMARY_SQL),
     (crawl.manifest_audit, A.MANIFEST_AUDIT_SQL),
