@@ -4,10 +4,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from compare import bag
 from shoptrail.operators import collect as CL
 from shoptrail.operators import pages as P
 from shoptrail.plans.catalog import crawl_snapshot
 from shoptrail.schemas import CRAWL_RUNS, PAGE_ARCHIVE
+from shoptrail.sources import tables
 from test_html import LISTING, PRODUCT
 
 RUN = dt.datetime(2024, 1, 1, 8, 0)
@@ -90,3 +92,19 @@ def test_html_select_over_real_pages(spark, sf0001):
     assert parsed.where(F.col("parse_error").isNotNull()).count() == 0
     heads = P.product_header(parsed)
     assert heads.where(F.col("name").isNull()).count() < heads.count()
+
+
+def test_runs_processed_together_equal_runs_processed_apart(spark, sf0001):
+    all_runs = tables.crawl_runs(spark, sf0001)
+    archive_rows = tables.page_archive(spark, sf0001)
+    stamps = sorted({r.run_ts for r in all_runs.select("run_ts").distinct().collect()})
+    assert len(stamps) >= 2
+    pair = stamps[:2]
+    together, rejects, _, _ = crawl_snapshot(all_runs.where(F.col("run_ts").isin(pair)),
+                                             archive_rows)
+    apart = []
+    for ts in pair:
+        snap, _, _, _ = crawl_snapshot(all_runs.where(F.col("run_ts") == ts), archive_rows)
+        apart.extend(snap.collect())
+    got = together.collect()
+    assert got and bag(got) == bag(apart)
