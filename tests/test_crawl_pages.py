@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from compare import bag
+from shoptrail.operators import audit as A
 from shoptrail.operators import collect as CL
 from shoptrail.operators import pages as P
 from shoptrail.plans.catalog import crawl_snapshot
@@ -108,3 +109,25 @@ def test_runs_processed_together_equal_runs_processed_apart(spark, sf0001):
         apart.extend(snap.collect())
     got = together.collect()
     assert got and bag(got) == bag(apart)
+
+
+def test_crawler_price_disagreement_on_built_fetches(spark):
+    def page(price):
+        return f'<div class="primary-row product-item-price"><span>{price}</span></div>'
+
+    one = BASE + "productpage.0000042001.html"
+    two = BASE + "productpage.0000042002.html"
+    # Made-up fetches: two crawlers disagree on one page, agree on another; a
+    # failed fetch and a page without a price box do not add prices.
+    rows = [
+        (1, RUN, one, RUN, 200, page("$ 29.99"), "c0"),
+        (2, RUN, one, RUN, 200, page("$ 24.99"), "c1"),
+        (3, RUN, one, RUN, 503, None, "c2"),
+        (4, RUN, one, RUN, 200, "<h1>no price</h1>", "c2"),
+        (5, RUN, two, RUN, 200, page("$ 19.99"), "c0"),
+        (6, RUN, two, RUN, 200, page("$ 19.99"), "c1"),
+        (7, RUN, CATEGORY, RUN, 200, page("$ 9.99"), "c0"),
+    ]
+    got = A.crawler_price_disagreement(spark.createDataFrame(rows, PAGE_ARCHIVE)).collect()
+    assert [(r.url, r.prices, r.crawlers, r.fetches) for r in got] == [
+        (one, [24.99, 29.99], ["c0", "c1", "c2"], 3)]
