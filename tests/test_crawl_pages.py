@@ -1,13 +1,17 @@
-"""A whole crawl run over a small hand-built archive."""
+"""Crawl runs over hand-built and given archives: dedup, listing, snapshot rows and page audits."""
 
 import datetime as dt
+import os
+import re
 
 from pyspark.sql import functions as F
 
 from compare import bag
+from conftest import data_root
 from shoptrail.operators import audit as A
 from shoptrail.operators import collect as CL
 from shoptrail.operators import pages as P
+from shoptrail.plans import crawl
 from shoptrail.plans.catalog import crawl_snapshot
 from shoptrail.schemas import CRAWL_RUNS, PAGE_ARCHIVE
 from shoptrail.sources import tables
@@ -131,3 +135,27 @@ def test_crawler_price_disagreement_on_built_fetches(spark):
     got = A.crawler_price_disagreement(spark.createDataFrame(rows, PAGE_ARCHIVE)).collect()
     assert [(r.url, r.prices, r.crawlers, r.fetches) for r in got] == [
         (one, [24.99, 29.99], ["c0", "c1", "c2"], 3)]
+
+
+def test_composition_parts_equal_a_plain_reading(spark):
+    data_dir = os.path.join(data_root(), "odd")
+    items = P.description_items(crawl.parsed_archive(
+        spark, data_dir, P.is_product_page())).where(F.col("label") == "Composition").collect()
+    pages = {}
+    for r in items:
+        for line in r.vals:
+            pages.setdefault(line, set()).add((r.run_ts, r.url))
+    want = []
+    for line, seen in pages.items():
+        section, rest = None, line
+        if ": " in line:
+            head, rest = line.split(": ", 1)
+            section = head.strip(" ")
+        for pos, raw in enumerate(rest.split(",")):
+            part = raw.strip(" ")
+            m = re.fullmatch(r"(.+) ([0-9]+(?:\.[0-9]+)?)%", part)
+            material, percent = (m.group(1), float(m.group(2))) if m else (part, None)
+            want.append((line, pos, section, material, percent, len(seen)))
+    got = A.composition_parts(P.description_items(crawl.parsed_archive(
+        spark, data_dir, P.is_product_page()))).collect()
+    assert want and bag(got) == bag(want)

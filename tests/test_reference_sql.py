@@ -12,7 +12,7 @@ from shoptrail.operators import dims as D
 from shoptrail.operators import feed as FD
 from shoptrail.operators import history as H
 from shoptrail.operators import pages as P
-from shoptrail.plans import analysis, catalog, crawl, history
+from shoptrail.plans import analysis, catalog, crawl, history, streams
 from shoptrail.sources import tables
 
 CASES = [
@@ -47,6 +47,7 @@ CASES = [
     (analysis.product_dim_merge, D.PRODUCT_DIM_SQL),
     (analysis.product_scd2, D.PRODUCT_SCD2_SQL),
     (catalog.run_partition_replace, catalog.RUN_PARTITION_REPLACE_SQL),
+    (streams.stream_fetch_health, streams.FETCH_HEALTH_SQL),
     (crawl.page_dedup, P.PAGE_DEDUP_SQL),
     (crawl.fetch_status_summary, A.FETCH_STATUS_SUMMARY_SQL),
     (crawl.manifest_audit, A.MANIFEST_AUDIT_SQL),
