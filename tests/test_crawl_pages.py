@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import bag
@@ -159,3 +160,26 @@ def test_composition_parts_equal_a_plain_reading(spark):
     got = A.composition_parts(P.description_items(crawl.parsed_archive(
         spark, data_dir, P.is_product_page()))).collect()
     assert want and bag(got) == bag(want)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_listing_rank_changes_equal_a_plain_reading(spark, scale):
+    data_dir = os.path.join(data_root(), scale)
+    parsed = crawl.parsed_archive(spark, data_dir, cut=True)
+    listing = CL.collect_listing(tables.crawl_runs(spark, data_dir), parsed).collect()
+    runs_of = {}
+    best = {}
+    for r in listing:
+        runs_of.setdefault(r.category_url, set()).add(r.run_ts)
+        if r.product_id is not None:
+            key = (r.category_url, r.product_id, r.run_ts)
+            best[key] = min(best.get(key, r.pos), r.pos)
+    want = []
+    for (cat, pid, ts), pos in best.items():
+        earlier = [t for t in runs_of[cat] if t < ts]
+        prev = best.get((cat, pid, max(earlier))) if earlier else None
+        prev_position = None if prev is None else prev + 1
+        moved = None if prev_position is None else prev_position - (pos + 1)
+        want.append((cat, pid, ts, pos + 1, prev_position, moved))
+    got = A.listing_rank_changes(CL.collect_listing(tables.crawl_runs(spark, data_dir), parsed))
+    assert want and bag(got.collect()) == bag(want)
