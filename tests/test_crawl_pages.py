@@ -183,3 +183,36 @@ def test_listing_rank_changes_equal_a_plain_reading(spark, scale):
         want.append((cat, pid, ts, pos + 1, prev_position, moved))
     got = A.listing_rank_changes(CL.collect_listing(tables.crawl_runs(spark, data_dir), parsed))
     assert want and bag(got.collect()) == bag(want)
+
+
+def test_listing_completeness_and_label_census_equal_plain_readings(spark):
+    data_dir = os.path.join(data_root(), "odd")
+    runs = tables.crawl_runs(spark, data_dir)
+    parsed = crawl.parsed_archive(spark, data_dir, cut=True)
+    totals = {(r.run_ts, r.url): (r.total, r.page_size_url)
+              for r in P.listing_total(parsed).collect()}
+    fetched = {(r.run_ts, r.url) for r in P.page_winners(tables.page_archive(spark, data_dir))
+               .select("run_ts", "url").collect()}
+    ids = {}
+    for r in CL.collect_listing(runs, parsed).collect():
+        if r.product_id is not None:
+            ids.setdefault((r.run_ts, r.category_url), []).append(r.product_id)
+    want = []
+    for r in CL.categories(runs).collect():
+        key = (r.run_ts, r.category_url)
+        total, url = totals.get(key, (None, None))
+        listed = ids.get(key, [])
+        want.append((r.run_ts, r.category_url, total, len(listed), len(set(listed)),
+                     None if total is None else total - len(listed),
+                     url is not None and (r.run_ts, url) in fetched))
+    got = CL.listing_completeness(runs, parsed).collect()
+    assert want and bag(got) == bag(want)
+
+    items = P.description_items(parsed).collect()
+    census = {}
+    for r in items:
+        if r.label is not None:
+            census.setdefault(r.label, set()).add((r.run_ts, r.url))
+    want = [(label, len(seen), min(t for t, _ in seen), max(t for t, _ in seen),
+             label in CL.KNOWN_LABELS) for label, seen in census.items()]
+    assert bag(A.label_census(P.description_items(parsed)).collect()) == bag(want)
