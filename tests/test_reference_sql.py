@@ -3,8 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from compare import assert_same, duck
+from compare import assert_same, bag, duck
 from conftest import data_root
 from shoptrail.operators import audit as A
 from shoptrail.operators import clean as C
@@ -96,3 +97,23 @@ def test_approx_distinct_within_error(spark):
         p, s = exact[r.run_slot]
         assert abs(r.products - p) <= max(1, 0.02 * p)
         assert abs(r.styles - s) <= max(1, 0.02 * s)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_unified_history_is_the_three_sources(spark, scale):
+    data_dir = os.path.join(data_root(), scale)
+    out = catalog.unified_history(spark, data_dir).cache()
+    con = duck(data_dir)
+    cols = [c for c in out.columns if c != "source"]
+    legacy = out.where(F.col("source") == "legacy").select(*cols)
+    assert_same(legacy, con, catalog.HISTORY_LOAD_SQL)
+    fresh = ("SELECT CAST(strftime(run_ts, '%Y%m%d%H%M%S') AS BIGINT) AS run_id, "
+             + ", ".join(cols[1:]) + f" FROM ({C.CLEAN_PRODUCTS_SQL})")
+    assert_same(out.where(F.col("source") == "details").select(*cols), con, fresh)
+    runs = tables.crawl_runs(spark, data_dir)
+    done = runs.join(catalog.finished_runs(runs), "run_ts", "left_semi")
+    archive, _, _, _ = catalog.crawl_snapshot(done, tables.page_archive(spark, data_dir))
+    got = out.where(F.col("source") == "archive").select(*cols).collect()
+    assert bag(got) == bag(archive.select(*cols).collect())
+    assert set(r.source for r in out.select("source").distinct().collect()) <= {
+        "legacy", "details", "archive"}
