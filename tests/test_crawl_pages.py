@@ -216,3 +216,21 @@ def test_listing_completeness_and_label_census_equal_plain_readings(spark):
     want = [(label, len(seen), min(t for t, _ in seen), max(t for t, _ in seen),
              label in CL.KNOWN_LABELS) for label, seen in census.items()]
     assert bag(A.label_census(P.description_items(parsed)).collect()) == bag(want)
+
+
+def test_price_token_audit_equals_a_plain_reading(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    headers = P.product_header(crawl.parsed_archive(spark, data_dir, P.is_product_page()))
+    amount = re.compile(r"[0-9]+(?:,[0-9]{3})*(?:\.[0-9]+)?")
+    want = []
+    for r in headers.collect():
+        text = r.price_text
+        found = amount.findall(text) if text is not None else []
+        full = float(found[0].replace(",", "")) if found else None
+        token = float(r.price) if r.price is not None else None
+        differ = (token is None) != (full is None) or (
+            token is not None and full is not None and token != full)
+        if differ or len(found) > 1:
+            want.append((r.run_ts, r.url, text, token, full, len(found)))
+    got = A.price_token_audit(headers).collect()
+    assert want and bag(got) == bag(want)
