@@ -1,13 +1,15 @@
 """Connected components of an edge list, as iterated DataFrame joins.
 
-Min-label propagation with pointer jumping: every round each node takes the
-smallest label among itself and its neighbours, then the label of its label.
-Each round is one join and one map-side combined ``min`` aggregation; a hub
-with many edges is split by adaptive skew handling rather than gathered.
-The label table is checkpointed every round so lineage stays short and a
-lost executor recomputes one round at most.  Rounds grow with the logarithm
-of component diameter (pointer jumping halves chains), and the driver only
-counts changed labels.
+Alternating stars: each round first links every node's larger neighbours to
+its smallest neighbour, then every node's smaller neighbours to the smallest of
+them.  Both steps keep components intact and never add edges, and they pull a
+component towards one star around its smallest node, so even long chains need
+only a few rounds (about the logarithm of their length).  The loop ends when a
+round changes nothing; no round limit can cut it short.
+
+The edge list is checkpointed every round, so a lost executor recomputes one
+round at most, and the driver only sees a count and a checksum.  A hub's edges
+are dealt out over several salted join keys, so they do not meet in one task.
 """
 
 from __future__ import annotations
@@ -17,34 +19,50 @@ from pyspark.sql import functions as F
 
 from shoptrail.session import cut_lineage
 
+SALTS = 4
+
+
+def _with_smallest(pairs: DataFrame) -> DataFrame:
+    """(node, other) pairs with the smallest ``other`` of each node as ``least``."""
+    least = (pairs.groupBy("node").agg(F.min("other").alias("least"))
+             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
+    salted = pairs.withColumn("salt", F.pmod(F.xxhash64("other"), F.lit(SALTS)).cast("int"))
+    return salted.join(least, ["node", "salt"]).select("node", "other", "least")
+
+
+def _link_larger(edges: DataFrame) -> DataFrame:
+    """Every neighbour above a node is linked to the node's smallest neighbour (or itself)."""
+    both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
+    return (_with_smallest(both).where(F.col("other") > F.col("node"))
+            .select(F.col("other").alias("node"), F.least("node", "least").alias("other")).distinct())
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
-                         max_rounds: int = 64) -> DataFrame:
+
+def _link_smaller(edges: DataFrame) -> DataFrame:
+    """A node and its smaller neighbours are all linked to the smallest of them."""
+    near = _with_smallest(edges)
+    return (near.select(F.explode(F.array("node", "other")).alias("node"), F.col("least").alias("other"))
+            .where(F.col("node") != F.col("other")).distinct())
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """(node, component) where component is the smallest node of its component.
 
-    ``edges`` has columns ``src`` and ``dst`` (undirected); ``nodes`` optionally
-    adds isolated nodes (column ``node``).
+    ``edges`` has columns ``src`` and ``dst`` (undirected; rows with a null end
+    are ignored); ``nodes`` optionally adds isolated nodes (column ``node``).
     """
-    e = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    both = (e.select("src", "dst")
-            .unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct())
-    both = cut_lineage(both)
-    all_nodes = both.select(F.col("src").alias("node"))
-    if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select("node").where(F.col("node").isNotNull()))
-    labels = cut_lineage(all_nodes.distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src") \
-            .select(F.col("dst").alias("node"), "label")
-        hooked = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("_grand"))
-        jumped = (hooked.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("_grand", "label")).alias("label")))
-        jumped = cut_lineage(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+    ends = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst")
+    links = cut_lineage(ends.where(F.col("src") != F.col("dst"))
+                        .select(F.greatest("src", "dst").alias("node"),
+                                F.least("src", "dst").alias("other")).distinct())
+    mark = None
+    while True:
+        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "other"))).first()
+        if now[0] == 0 or now == mark:
             break
-    return labels.withColumnRenamed("label", "component")
+        mark = now
+        links = cut_lineage(_link_smaller(_link_larger(links)))
+    alone = ends.select(F.explode(F.array("src", "dst")).alias("node"))
+    if nodes is not None:
+        alone = alone.unionByName(nodes.select("node").where(F.col("node").isNotNull()))
+    return (links.unionByName(alone.select("node", F.col("node").alias("other")))
+            .groupBy("node").agg(F.min("other").alias("component")))
