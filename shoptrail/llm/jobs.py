@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import mixing, ngram_model, secrets, simhash
+from shoptrail.llm import decontaminate, language, mixing, ngram_model, quality, secrets, simhash, token_files
+from shoptrail.session import new_work_dir
 from shoptrail.sources.tables import read_table
 
 
@@ -30,6 +33,40 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.select("doc_id", hexed.alias("fingerprint"), "component_id")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of four folds in five."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(fold(5) == 0, F.lit(False))
+    found = language.detect_languages(docs, language.train_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or edited."""
+    return decontaminate.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, data_dir: str, accepted_from: float = 0.3) -> DataFrame:
+    """Quality score of every document, learned from the labels of four folds in five."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold(5) == 0, F.lit(False))
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "quality")
+    machine = quality.train_quality(docs.join(labels, "doc_id"))
+    scores = quality.score_quality(docs, machine)
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= accepted_from).cast("int").alias("predicted"))
+
+
+def token_index(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Tokenize every document into files, and read back where each document's ids lie and their checksum.
+
+    ``tokenizer`` is a tokenizer file; by default the word tokenizer in the folder TOKENIZER_DIR.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    files = token_files.write_token_files(read_table(spark, data_dir, "documents"), new_work_dir(spark, "tokens"), tokenizer)
+    return token_files.read_token_files(files)
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials, access keys and long hex strings in every document."""
     return secrets.find_secrets(read_table(spark, data_dir, "documents"))
