@@ -50,10 +50,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     ``edges`` has columns ``src`` and ``dst`` (undirected; rows with a null end
     are ignored); ``nodes`` optionally adds isolated nodes (column ``node``).
     """
-    ends = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst")
-    links = cut_lineage(ends.where(F.col("src") != F.col("dst"))
-                        .select(F.greatest("src", "dst").alias("node"),
-                                F.least("src", "dst").alias("other")).distinct())
+    ends = cut_lineage(edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+                       .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other")).distinct())
+    links = ends.where(F.col("node") != F.col("other"))
     mark = None
     while True:
         now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "other"))).first()
@@ -61,7 +60,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
             break
         mark = now
         links = cut_lineage(_link_smaller(_link_larger(links)))
-    alone = ends.select(F.explode(F.array("src", "dst")).alias("node"))
+    alone = ends.select(F.explode(F.array("node", "other")).alias("node"))
     if nodes is not None:
         alone = alone.unionByName(nodes.select("node").where(F.col("node").isNotNull()))
     return (links.unionByName(alone.select("node", F.col("node").alias("other")))
