@@ -110,7 +110,7 @@ def forward_backward(evidence: np.ndarray, switch: np.ndarray, before: np.ndarra
     order = np.argsort(-size, kind="stable")
     start, size = before[:-1][order], size[order]
     running = len(size) - np.searchsorted(size[::-1], np.arange(size.max(initial=0)), "right")
-    local = np.exp(evidence - evidence.max(1, keepdims=True)) if len(evidence) else evidence
+    local = np.exp(evidence - evidence.max(1, keepdims=True)) if evidence.size else evidence
     move = np.exp(switch)
     ahead, back = np.empty_like(local), np.ones_like(local)
     for t, n in enumerate(running):
@@ -134,6 +134,8 @@ def fit(texts: list[str], languages: list[str]) -> Field:
     """Fit a field to texts of known languages by climbing the labels' conditional likelihood."""
     names = sorted(set(languages))
     k = len(names)
+    if not k:
+        return Field([], np.zeros((HASHED + 1, 0)), np.zeros(0, np.uint64), *(np.zeros((0, 0)) for _ in range(3)))
     distinct, (begin, rows), at, before = _distinct_words(pa.array(texts, pa.string()))
     label = np.repeat([names.index(x) for x in languages], np.diff(before)).astype(np.int64)
     counts = np.bincount(at * k + label, minlength=len(distinct) * k).reshape(-1, k)
