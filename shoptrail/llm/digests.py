@@ -21,7 +21,7 @@ from shoptrail.llm.words import _powers, mix
 WINDOW, NEIGHBOURS, WINS = 64, 64, 16
 #: Bits, hashes and features of a filter, and the share of the possible overlap that chance may explain.
 BITS, HASHES, FULL, CHANCE = 2048, 5, 160, 0.3
-PIECE, SCAN_BYTES, LEVELS = 512, 4_000_000, 16
+PIECE, SCAN_BYTES, LEVELS = 512, 2_000_000, 16
 
 _part = np.arange(WINDOW + 1) / WINDOW
 #: Entropy share of a byte by how often a window has it, in whole 2^-20 bits so that sums stay exact.

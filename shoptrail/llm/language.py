@@ -31,7 +31,7 @@ SAMPLE = 80
 CHAIN, ROUNDS, RATE, KNOWN_FROM = 256, 20, 0.5, 3
 UNKNOWN = "und"
 #: Text read side by side; long enough that few steps serve many documents.
-SCAN_BYTES = 6_000_000
+SCAN_BYTES = 2_000_000
 
 
 def _distinct_words(texts: pa.Array):

@@ -34,7 +34,7 @@ from shoptrail.session import new_work_dir
 #: Marks that no word's hash equals but by chance.
 BEGIN, END = np.uint64(1), np.uint64(2)
 #: Tokens a task gathers before it sends their counts, and pairs a part of the model should hold.
-GATHERED, PART_TOKENS = 6_000_000, 1 << 22
+GATHERED, PART_TOKENS = 3_000_000, 1 << 21
 #: Statistics per word from the pair counts: followers seen once, twice, three times, four times,
 #: more often; and the number of different words seen before it.
 STATS = 6

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from shoptrail.llm.batches import map_batches, text_bytes, text_slices, worker_cache
 
 #: Bytes read side by side, and the length of a piece.
-SCAN_BYTES, PIECE = 16_000_000, 1024
+SCAN_BYTES, PIECE = 8_000_000, 1024
 
 
 @dataclass(frozen=True)

@@ -27,7 +27,7 @@ from shoptrail.llm.files import resolve, written
 from shoptrail.llm.huffman import Code, code_lengths
 from shoptrail.session import new_work_dir
 
-LONGEST_CODE, FRAME_IDS, KNOWN_WORDS = 20, 1_500_000, 700_000
+LONGEST_CODE, FRAME_IDS, KNOWN_WORDS = 20, 1_000_000, 400_000
 
 
 class WordTokenizer:
