@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ from shoptrail.llm.files import resolve, written
 from shoptrail.llm.huffman import Code, code_lengths
 from shoptrail.session import new_work_dir
 
-LONGEST_CODE, FRAME_IDS, KNOWN_WORDS = 20, 1_000_000, 400_000
+LONGEST_CODE, FRAME_IDS, KNOWN_WORDS = 20, 1_000_000, 900_000
+_PUNCTUATION = punctuation.encode()
 
 
 class WordTokenizer:
@@ -47,28 +49,57 @@ class WordTokenizer:
         whole, *parts, lower = (self._encode(t) for t in probe)
         self.by_word = whole == sum(parts, [])
         self.lower = whole == lower
-        self.mark = next((t.content for t in self.encoder.get_added_tokens_decoder().values() if t.special), None)
+        suffix = getattr(self.encoder.model, "end_of_word_suffix", None)
+        self.ends = self.bare = None
+        if suffix and self._encode("ab.,'") == self._encode("ab") + self._encode(".,'"):
+            self.ends = np.zeros(self.encoder.get_vocab_size(), bool)
+            self.ends[[i for token, i in self.encoder.get_vocab().items() if token.endswith(suffix)]] = True
+            self.bare = Tokenizer.from_file(path)
+            self.bare.normalizer = None  # lower-case ASCII letters need none
         self.known: dict[bytes, bytes] = {}
 
     def _encode(self, text: str) -> list[int]:
         return self.encoder.encode(text, add_special_tokens=False).ids
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode new words in one call, held apart by a special token."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        mark = self.mark.encode() if self.mark else None
-        plain = [w for w in words if mark and mark not in w]
-        if plain:
-            mark_id = self.encoder.token_to_id(self.mark)
-            joined = (mark + b" ").join(w + b" " for w in plain).decode()
-            ids = np.array(self.encoder.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
-            cuts = np.flatnonzero(ids == mark_id)
-            starts, ends = [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]
-            raw = ids.tobytes()
-            self.known.update((w, raw[4 * a:4 * b]) for w, a, b in zip(plain, starts, ends))
-        for w in {*words} - {*plain}:
-            self.known[w] = np.array(self._encode(w.decode()), np.uint32).tobytes()
+        """Remember the ids of new words.
+
+        Most words are letters with some punctuation behind them, which the tokenizer splits
+        off; such words share the ids of their letters.  All others are encoded as they are.
+        """
+        known, ascii_letters, letters, parts = self.known, set(), set(), []
+        rest = set() if self.ends is not None else {*words}
+        for w in words if self.ends is not None else ():
+            stem = w.rstrip(_PUNCTUATION)
+            if stem.isalpha() and self.lower:  # of bytes: ASCII letters only
+                stem = stem.lower()
+                ascii_letters.add(stem)
+            elif stem.decode().isalpha():
+                letters.add(stem)
+            else:
+                rest.add(w)
+                continue
+            if stem != w:
+                parts.append((w, stem, w[len(stem):]))
+        rest.update(tail for _, _, tail in parts)
+        self._learn_letters(self.bare, list(ascii_letters.difference(known)))
+        self._learn_letters(self.encoder, list(letters.difference(known)))
+        for w in rest.difference(known):
+            known[w] = np.array(self._encode(w.decode()), np.uint32).tobytes()
+        for w, stem, tail in parts:
+            known[w] = known[stem] + known[tail]
+
+    def _learn_letters(self, encoder, words: list[bytes]) -> None:
+        """Encode words of letters in one call; each ends with the only token that may end a word."""
+        if not words:
+            return
+        ids = np.array(encoder.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(self.ends[ids]) + 1
+        if len(ends) != len(words):  # a letter became something else, such as a letter and a mark
+            self.known.update((w, np.array(self._encode(w.decode()), np.uint32).tobytes()) for w in words)
+            return
+        raw, ends = ids.tobytes(), (4 * ends).tolist()
+        self.known.update(zip(words, map(raw.__getitem__, map(slice, [0, *ends], ends))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -76,12 +107,11 @@ class WordTokenizer:
             return [np.array(e.ids, np.uint32).tobytes()
                     for e in self.encoder.encode_batch_fast(texts, add_special_tokens=False)]
         split = [(t.lower() if self.lower and t.isascii() else t).encode().split() for t in texts]
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
         new = set().union(*split).difference(self.known)
         if new:
             self._learn(list(new))
-            lost = set().union(*split).difference(self.known) if len(self.known) <= len(new) else ()
-            if lost:  # the memory was cleared: learn this slice's other words again
-                self._learn(list(lost))
         known = self.known
         return [b"".join([known[w] for w in words]) for words in split]
 
