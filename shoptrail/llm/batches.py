@@ -32,9 +32,27 @@ def map_batches(df: DataFrame, function, schema) -> DataFrame:
 
 
 def map_groups(df: DataFrame, key: str, function, schema) -> DataFrame:
-    """``applyInArrow`` per value of ``key``, with ``function`` shipped by value."""
-    ship_by_value()
-    return df.groupBy(key).applyInArrow(function, schema)
+    """``function`` of the Arrow table of each value of the integer column ``key``, its result tables in a row.
+
+    Groups follow each other in sorted partitions and one at a time is held, so a task
+    may have several.
+    """
+    def run(batches):
+        held, now = [], None
+        for batch in batches:
+            keys = batch.column(key).to_numpy()
+            cuts = (np.flatnonzero(np.diff(keys)) + 1).tolist()
+            for a, b in zip([0, *cuts], [*cuts, len(keys)]):
+                if held and a < b and keys[a] != now:
+                    yield from function(pa.Table.from_batches(held)).to_batches()
+                    held = []
+                if a < b:
+                    now = keys[a]
+                    held.append(batch.slice(a, b - a))
+        if held:
+            yield from function(pa.Table.from_batches(held)).to_batches()
+
+    return map_batches(df.repartition(key).sortWithinPartitions(key), run, schema)
 
 
 def worker_cache(key, build):
