@@ -21,7 +21,7 @@ from shoptrail.llm.words import _powers, mix
 WINDOW, NEIGHBOURS, WINS = 64, 64, 16
 #: Bits, hashes and features of a filter, and the share of the possible overlap that chance may explain.
 BITS, HASHES, FULL, CHANCE = 2048, 5, 160, 0.3
-PIECE, SCAN_BYTES, LEVELS = 512, 2_000_000, 16
+PIECE, TOGETHER, SCAN_BYTES, LEVELS = 1024, 1024, 2_000_000, 16
 
 _part = np.arange(WINDOW + 1) / WINDOW
 #: Entropy share of a byte by how often a window has it, in whole 2^-20 bits so that sums stay exact.
@@ -38,25 +38,30 @@ def window_entropies(data: np.ndarray) -> np.ndarray:
     n = len(data) - WINDOW + 1
     if n <= 0:
         return np.zeros(0, np.uint8)
-    starts = np.arange(0, n, PIECE)
     padded = np.concatenate([data, np.zeros(PIECE + WINDOW, np.uint8)])
-    rows = np.lib.stride_tricks.sliding_window_view(padded, PIECE + WINDOW - 1)[starts].T.astype(np.int64)
-    rows += np.arange(len(starts)) * 256
-    counts = np.zeros(len(starts) * 256, np.uint8)
-    entropy = np.zeros(len(starts), np.int32)
-    out = np.empty((PIECE, len(starts)), np.uint8)
+    pieces = np.lib.stride_tricks.sliding_window_view(padded, PIECE + WINDOW - 1)[:n:PIECE]
+    return np.concatenate([_slide(pieces[i:i + TOGETHER]) for i in range(0, len(pieces), TOGETHER)])[:n]
+
+
+def _slide(pieces: np.ndarray) -> np.ndarray:
+    """``PIECE`` window entropies of each row of bytes, one row after the other."""
+    rows = pieces.T.astype(np.intp)
+    rows += np.arange(len(pieces)) * 256
+    counts = np.zeros(len(pieces) * 256, np.uint8)
+    entropy = np.zeros(len(pieces), np.int32)
+    out = np.empty((PIECE, len(pieces)), np.int32)
     for t, new in enumerate(rows):
         if t >= WINDOW:
             old = rows[t - WINDOW]
-            left = counts[old] - np.uint8(1)
+            left = counts.take(old) - np.uint8(1)
             counts[old] = left
-            entropy -= _GAIN[left]
-        had = counts[new]
+            entropy -= _GAIN.take(left)
+        had = counts.take(new)
         counts[new] = had + np.uint8(1)
-        entropy += _GAIN[had]
+        entropy += _GAIN.take(had)
         if t >= WINDOW - 1:
-            out[t - WINDOW + 1] = entropy * LEVELS >> 20
-    return out.T.ravel()[:n]
+            out[t - WINDOW + 1] = entropy
+    return (out * LEVELS >> 20).astype(np.uint8).T.ravel()
 
 
 def entropy_ranks(docs: DataFrame, text: str = "text") -> np.ndarray:

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from made_documents import made_texts
 from shoptrail.llm import ngram_model
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from made_documents import made_texts
 from shoptrail.llm import quality
 
 

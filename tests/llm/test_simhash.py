@@ -5,6 +5,7 @@ import re
 import numpy as np
 import xxhash
 
+from made_documents import made_texts
 from shoptrail.llm import simhash
 
 

@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
+from made_documents import made_texts
 from shoptrail.llm import token_files
 from shoptrail.llm.huffman import Code, code_lengths
 from shoptrail.session import new_work_dir
