@@ -140,6 +140,10 @@ class PageScanner(HTMLParser):
     def handle_pi(self, data):
         self._flush()
 
+    def parse_marked_section(self, i, report=1):
+        """Unknown declarations such as ``<![x]>`` are comments, as browsers read them."""
+        return self.parse_bogus_comment(i, report)
+
     def unknown_decl(self, data):
         self._flush()
         if data.startswith("CDATA["):
@@ -263,7 +267,7 @@ def scan_batches(batches, selectors, html_col: str, passthrough):
                 err = None
             except Exception as exc:  # a page the tokenizer cannot read
                 found = [[] for _ in names]
-                err = f"{type(exc).__name__}: {exc}"[:500]
+                err = f"{type(exc).__name__}: {exc}"
             for c, f in zip(cols, found):
                 c.append(f)
             errors.append(err)

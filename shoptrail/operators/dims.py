@@ -172,7 +172,8 @@ def merge_scd(dim: DataFrame, state: DataFrame, touched: DataFrame) -> DataFrame
     Versions of untouched keys stay as they are; for touched keys the open
     version is closed where the attributes changed and new versions follow.
     """
-    keys = touched.select("product_id", "fit").distinct()
-    fresh = scd_versions(state.join(keys, ["product_id", "fit"], "left_semi"))
-    kept = dim.join(keys, ["product_id", "fit"], "left_anti")
+    keys = touched.select(F.col("product_id").alias("_id"), F.col("fit").alias("_fit")).distinct()
+    same = F.col("product_id").eqNullSafe(F.col("_id")) & F.col("fit").eqNullSafe(F.col("_fit"))
+    fresh = scd_versions(state.join(keys, same, "left_semi"))
+    kept = dim.join(keys, same, "left_anti")
     return kept.unionByName(fresh)

@@ -39,7 +39,7 @@ def _nearest(centres) -> F.Column:
     return best
 
 
-def material_clusters(latest: DataFrame, k: int = 6, seed: int = 7, max_iter: int = 100) -> DataFrame:
+def material_clusters(latest: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """Cluster products by their four material shares (k-means, Lloyd-refined).
 
     Spark ML's k-means|| gives the start; Lloyd steps then run until the
@@ -51,8 +51,12 @@ def material_clusters(latest: DataFrame, k: int = 6, seed: int = 7, max_iter: in
     distinct = points.select(*MATERIALS).distinct().count()
     k = max(1, min(k, distinct))
     vec = VectorAssembler(inputCols=MATERIALS, outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, featuresCol="features").fit(vec)
-    centres = [list(map(float, c)) for c in model.clusterCenters()]
+    if k == 1:
+        means = points.agg(*[F.avg(m) for m in MATERIALS]).first()
+        centres = [[float(x or 0) for x in means]]
+    else:
+        model = KMeans(k=k, seed=seed, featuresCol="features").fit(vec)
+        centres = [list(map(float, c)) for c in model.clusterCenters()]
     if len(centres) < k:
         extra = points.select(*MATERIALS).distinct().limit(k).collect()
         for r in extra:
@@ -61,7 +65,7 @@ def material_clusters(latest: DataFrame, k: int = 6, seed: int = 7, max_iter: in
             cand = [float(r[m]) for m in MATERIALS]
             if cand not in centres:
                 centres.append(cand)
-    for _ in range(max_iter):
+    while k > 1:
         assigned = points.withColumn("cluster", _nearest(centres))
         stats = {r["cluster"]: r for r in assigned.groupBy("cluster").agg(
             *[F.avg(m).alias(m) for m in MATERIALS]).collect()}
@@ -76,9 +80,10 @@ def material_clusters(latest: DataFrame, k: int = 6, seed: int = 7, max_iter: in
                    .limit(len(empty)).collect())
             for i, r in zip(empty, far):
                 new[i] = [float(r[m]) for m in MATERIALS]
-        if new == centres:
-            break
+        moved = points.where(_nearest(new) != _nearest(centres)).limit(1).count()
         centres = new
+        if not moved and not empty:  # every centre is now the mean of its products
+            break
     final = points.withColumn("cluster", _nearest(centres).cast("int"))
     table = F.array(*[F.struct(*[F.lit(float(c[j])).alias(m) for j, m in enumerate(MATERIALS)])
                       for c in centres])

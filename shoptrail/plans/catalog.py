@@ -19,22 +19,15 @@ from shoptrail.session import cut_lineage, new_work_dir
 from shoptrail.sources import history_table as HT
 from shoptrail.sources import tables
 
-# A run list beyond this many values is applied as a semi-join instead of an IN list.
-MAX_LISTED_RUNS = 10000
-
-
 def restrict_runs(df: DataFrame, run_keys: DataFrame) -> DataFrame:
     """Rows of ``df`` whose run_ts is among ``run_keys``.
 
-    The run list is bounded by the crawl calendar (two runs a day), not by the
-    data; it is checked and applied as an IN filter, which reaches the Parquet
-    scan, and only beyond ``MAX_LISTED_RUNS`` as a shuffled semi-join.
+    The first and last run time reach the Parquet scan as a filter; a semi-join
+    then picks the runs between them.
     """
     keys = run_keys.select("run_ts").distinct()
-    listed = keys.limit(MAX_LISTED_RUNS + 1).collect()
-    if len(listed) <= MAX_LISTED_RUNS:
-        return df.where(F.col("run_ts").isin([r.run_ts for r in listed]))
-    return df.join(keys, "run_ts", "left_semi")
+    first, last = keys.agg(F.min("run_ts"), F.max("run_ts")).first()
+    return df.where(F.col("run_ts").between(first, last)).join(keys, "run_ts", "left_semi")
 
 
 def snapshot_with_run_id(snapshot: DataFrame) -> DataFrame:
@@ -107,7 +100,7 @@ def details_snapshot(details: DataFrame) -> DataFrame:
 
 def replace_feed_runs(spark: SparkSession, details: DataFrame, history_path: str) -> DataFrame:
     """Re-clean every run of ``details`` and replace exactly its history partitions."""
-    HT.replace_runs(details_snapshot(details), history_path)
+    HT.replace_runs(details_snapshot(details), history_path, details.select(T.run_id("run_ts").alias("run_id")))
     return HT.read_history(spark, history_path)
 
 
@@ -161,10 +154,10 @@ def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per run: fetches, usable pages, seeds, snapshot rows, rejects, status."""
     runs = tables.crawl_runs(spark, data_dir)
     archive = tables.page_archive(spark, data_dir)
-    snapshot, rejects, parsed, listing = crawl_snapshot(runs, archive)
+    snapshot, rejects, _, listing = crawl_snapshot(runs, archive)
     keys = archive.select("run_ts").union(runs.select("run_ts")).distinct()
     fetches = archive.groupBy("run_ts").agg(F.count(F.lit(1)).alias("fetches"))
-    usable = parsed.groupBy("run_ts").agg(F.count(F.lit(1)).alias("usable_pages"))
+    usable = P.page_winners(archive).groupBy("run_ts").agg(F.count(F.lit(1)).alias("usable_pages"))
     seeds = (listing.where(F.col("product_id").isNotNull()).groupBy("run_ts")
              .agg(F.count_distinct("product_id").alias("seeds")))
     snap = (snapshot.withColumn("run_ts", F.to_timestamp_ntz(F.col("run_id").cast("string"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators import audit as A
 from shoptrail.operators import collect as CL
 from shoptrail.operators import pages as P
-from shoptrail.session import cut_lineage
+from shoptrail.session import cut_lineage, new_work_dir
 from shoptrail.sources import tables
 
 
@@ -101,19 +101,20 @@ def _listing_inputs(spark: SparkSession, data_dir: str, cut: bool = False):
 
 def collect_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = tables.crawl_runs(spark, data_dir)
-    parsed = parsed_archive(spark, data_dir, ~P.is_product_page())
+    parsed = parsed_archive(spark, data_dir, ~P.is_product_page(), cut=True)
+    CL.listing_shift_report(runs, parsed).write.parquet(new_work_dir(spark, "collect_listing") + "/uneven_pages")
     return CL.collect_listing(runs, parsed)
 
 
 def listing_shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = tables.crawl_runs(spark, data_dir)
-    parsed = parsed_archive(spark, data_dir, ~P.is_product_page())
+    parsed = parsed_archive(spark, data_dir, ~P.is_product_page(), cut=True)
     return CL.listing_shift_report(runs, parsed)
 
 
 def listing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = tables.crawl_runs(spark, data_dir)
-    parsed = parsed_archive(spark, data_dir, ~P.is_product_page())
+    parsed = parsed_archive(spark, data_dir, ~P.is_product_page(), cut=True)
     return CL.listing_completeness(runs, parsed)
 
 
@@ -128,6 +129,7 @@ def variant_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_details(spark: SparkSession, data_dir: str) -> DataFrame:
     runs, parsed = _listing_inputs(spark, data_dir, cut=True)
+    CL.reject_report(runs, parsed).write.parquet(new_work_dir(spark, "collect_details") + "/rejects")
     return CL.collect_details(CL.collect_listing(runs, parsed), parsed)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.operators import clean as C
 from shoptrail.operators import feed as FD
 from shoptrail.operators import history as H
+from shoptrail.session import new_work_dir
 from shoptrail.sources import tables
 
 
@@ -121,7 +122,10 @@ def share_sum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- attribute feed
 
 def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.clean_products(tables.scrape_details(spark, data_dir))
+    """Cleaned snapshot rows; rows without an id or with an unreadable price go to a quarantine table."""
+    details = tables.scrape_details(spark, data_dir)
+    C.clean_rejects(details).write.parquet(new_work_dir(spark, "clean_products") + "/quarantine")
+    return C.clean_products(details)
 
 
 def detail_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,15 +134,15 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- page steps
 
 def listing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.listing_fields(crawl.parsed_archive(spark, data_dir))
+    return S.listing_fields(crawl.parsed_archive(spark, data_dir, ~P.is_product_page()))
 
 
 def positional_zip(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.positional_zip(S.listing_fields(crawl.parsed_archive(spark, data_dir)))
+    return S.positional_zip(S.listing_fields(crawl.parsed_archive(spark, data_dir, ~P.is_product_page())))
 
 
 def product_url(spark: SparkSession, data_dir: str) -> DataFrame:
-    listed = S.positional_zip(S.listing_fields(crawl.parsed_archive(spark, data_dir)))
+    listed = S.positional_zip(S.listing_fields(crawl.parsed_archive(spark, data_dir, ~P.is_product_page())))
     return S.product_url(listed, P.page_winners(tables.page_archive(spark, data_dir)))
 
 

@@ -102,3 +102,11 @@ def test_duplicate_attribute_keeps_last_value():
     sel = [Selector("a", "a", None, text=False)]
     assert dict(scan_page('<a data-color="Red" data-color="Blue"></a>', sel)[0][0]["attrs"]) == {
         "data-color": "Blue"}
+
+
+def test_unknown_declarations_count_as_comments():
+    from shoptrail.functions.html import scan_page
+    from shoptrail.operators.pages import PAGE_SELECTORS
+    page = '<p><![foo]><![if x]>a</p><h1 class="primary product-item-headline">Slim<![endif]> Jeans</h1>'
+    found = dict(zip([s.name for s in PAGE_SELECTORS], scan_page(page, PAGE_SELECTORS)))
+    assert [m["text"] for m in found["headline"]] == ["Slim Jeans"]

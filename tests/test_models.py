@@ -107,3 +107,16 @@ def test_swatch_components_equal_union_find(spark, sf):
         for n in g:
             assert got[n].size == len(g)
             assert got[n].style_mismatch == (len({x[:7] for x in g}) > 1)
+
+
+def test_products_of_one_profile_form_one_cluster(spark, sf):
+    same = latest(spark, sf).withColumns({m: F.lit(0.25) for m in MATERIALS})
+    got = M.material_clusters(same).collect()
+    assert {(r["cluster"], *(r[f"c_{m}"] for m in MATERIALS)) for r in got} == {(0, *[0.25] * len(MATERIALS))}
+
+
+def test_run_report_counts_the_usable_pages_of_every_run(spark):
+    from shoptrail.plans.catalog import run_report
+    small = os.path.join(data_root(), "sf0.001")
+    want = {r["run_ts"]: r["count"] for r in P.page_winners(tables.page_archive(spark, small)).groupBy("run_ts").count().collect()}
+    assert {r["run_ts"]: r["usable_pages"] for r in run_report(spark, small).collect()} == want

@@ -47,19 +47,31 @@ def test_page_dedup_stream_equals_batch_and_survives_replay(spark, sf):
     root = fresh("pages-sink")
     cols = ["run_ts", "url", "page_id", "fetched_at", "fetches"]
 
-    def run(checkpoint):
+    def run(checkpoint, src=src):
         s = stream_of(spark, src, PAGE_ARCHIVE).select(
             "page_id", "run_ts", "url", "fetched_at", "http_status",
             F.col("html").isNotNull().alias("has_body"))
         streams.page_dedup_stream(spark, s, root, checkpoint)
-        return VersionedTable(spark, root, streams.DEDUP_STATE).read().where(
-            F.col("page_id").isNotNull()).select(*cols)
+        return streams.kept_pages(VersionedTable(spark, root, streams.DEDUP_STATE).read()).select(*cols)
 
     first = run(fresh("ck"))
     want = bag(P.page_dedup(archive).select(*cols).collect())
     assert bag(first.collect()) == want
     # A second job over the same sink with a new checkpoint replays every batch.
     assert bag(run(fresh("ck")).collect()) == want
+    # So does one that gets the same fetches in smaller batches.
+    smaller = split_into_files(archive, 5, "url", fresh("pages-src"))
+    assert bag(run(fresh("ck"), smaller).collect()) == want
+
+
+def test_run_with_an_empty_result_loses_its_rows(spark):
+    path = fresh("history") + "/table"
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "run_id long, product_id string")
+    full = rows.select("run_id", "product_id", *[F.lit(None).cast(f.dataType).alias(f.name)
+                                                 for f in HT.HISTORY_SCHEMA if f.name not in rows.columns])
+    HT.append_history(full, path)
+    HT.replace_runs(full.where("false"), path, rows.where("run_id = 1"))
+    assert [(r["run_id"], r["product_id"]) for r in HT.read_history(spark, path).collect()] == [(2, "b")]
 
 
 def test_price_alerts_stream_equals_markdown_starts(spark, sf):
