@@ -2,9 +2,8 @@
 
 Turns an archive of crawled shop pages (category listings and product pages)
 into a clean, append-only product history, and answers assortment, price and
-material questions over that history.  Every job is a plain DataFrame plan:
-the only Python that runs on executors is the HTML tokenizer in
-``shoptrail.functions.html``.
+material questions over that history.  The jobs are plain DataFrame plans;
+on executors Python only reads HTML and scans markdowns.
 """
 
 __all__ = ["__version__"]
