@@ -84,6 +84,39 @@ def listing_shift_report(runs: DataFrame, parsed: DataFrame) -> DataFrame:
     return counts.where(~same)
 
 
+def listing_price_history(runs: DataFrame, parsed: DataFrame, headers: DataFrame) -> DataFrame:
+    """Prices on each listed tile beside the price on its product page in the same run.
+
+    ``parsed`` has the listing pages with ``TILE_PRICE_SELECTORS`` too, ``headers`` the
+    product pages' prices.  A price belongs to the tile whose element holds it.
+    """
+    pages = listing_pages(runs, parsed).where(F.size("listing") > 0).select("run_ts", "category_url", "listing_url")
+    prices = parsed.select("run_ts", F.col("url").alias("listing_url"), "regular_prices", "sale_prices",
+                           F.posexplode("tiles").alias("pos", "tile"))
+
+    def own(column):
+        tile = F.col("tile")
+        return F.get(F.filter(column, lambda e: (e["idx"] > tile["idx"]) & (e["idx"] <= tile["last"])), 0)["text"]
+
+    tiles = pages.join(prices, ["run_ts", "listing_url"]).select(
+        "run_ts", "category_url", F.col("pos").cast("int"), P._attr(F.col("tile"), "data-articlecode").alias("product_id"),
+        own("regular_prices").alias("regular_text"), own("sale_prices").alias("sale_text"))
+    listed = F.coalesce(T.price_token("sale_text"), T.price_token("regular_text")).try_cast("double")
+    on_page = headers.select("run_ts", "url", F.col("price").try_cast("double").alias("page_price"))
+    return (tiles.withColumns({"listing_price": listed, "url": T.product_url("product_id")})
+            .join(on_page, ["run_ts", "url"], "left").drop("url")
+            .withColumn("difference", F.col("page_price") - F.col("listing_price")))
+
+
+def product_categories(listing: DataFrame, details: DataFrame) -> DataFrame:
+    """Listing categories and category URLs whose tiles led to each product of a run."""
+    seeds = details.select("run_ts", "seed_id", "product_id").distinct()
+    tiles = listing.select("run_ts", F.col("product_id").alias("seed_id"), "product_category", "category_url").distinct()
+    return seeds.join(tiles, ["run_ts", "seed_id"]).groupBy("run_ts", "product_id").agg(
+        F.array_sort(F.collect_set("product_category")).alias("categories"),
+        F.array_sort(F.collect_set("category_url")).alias("category_urls"))
+
+
 def listing_completeness(runs: DataFrame, parsed: DataFrame) -> DataFrame:
     """Announced item total of each category against the tiles actually listed."""
     pages = listing_pages(runs, parsed)

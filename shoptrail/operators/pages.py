@@ -41,6 +41,12 @@ PAGE_SELECTORS = [
     Selector("items", "div", "pdp-description-list-item", "token", keep=()),
 ]
 
+# Both prices that a listed tile may show.
+TILE_PRICE_SELECTORS = [
+    Selector("regular_prices", "span", "price regular", "exact", within=LISTING_SCOPE, keep=()),
+    Selector("sale_prices", "span", "price sale", "exact", within=LISTING_SCOPE, keep=()),
+]
+
 PAGE_KEYS = ["run_ts", "url"]
 
 

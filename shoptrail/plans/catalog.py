@@ -68,6 +68,17 @@ def catalog_run(spark: SparkSession, data_dir: str) -> DataFrame:
                        f"{work}/history", f"{work}/rejects")
 
 
+def snapshot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot rows of every archived run with the listing categories that led to each product."""
+    runs = tables.crawl_runs(spark, data_dir)
+    snapshot, _, parsed, listing = crawl_snapshot(runs, tables.page_archive(spark, data_dir))
+    found = CL.product_categories(listing, CL.collect_details(listing, parsed))
+    found = found.select(T.run_id("run_ts").alias("run_id"), "product_id", "categories", "category_urls")
+    none = F.array().cast("array<string>")
+    return snapshot.join(found, ["run_id", "product_id"], "left").select(
+        *snapshot.columns, *[F.coalesce(c, none).alias(c) for c in ("categories", "category_urls")])
+
+
 def legacy_rows(history: DataFrame) -> DataFrame:
     """Legacy export rows with run_id from their stamp, nothing else changed."""
     return history.select(T.stamp_to_run_id("scrapy_datetime").alias("run_id"), *SNAPSHOT_COLUMNS)

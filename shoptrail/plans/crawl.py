@@ -19,12 +19,15 @@ from shoptrail.session import cut_lineage, new_work_dir
 from shoptrail.sources import tables
 
 
-def parsed_archive(spark: SparkSession, data_dir: str, where=None, cut: bool = False) -> DataFrame:
-    """Parsed form of one usable page per (run_ts, url), optionally filtered first."""
+def parsed_archive(spark: SparkSession, data_dir: str, where=None, cut: bool = False, only=None) -> DataFrame:
+    """Parsed form of one usable page per (run_ts, url), optionally filtered first.
+
+    ``only`` names the selectors a job uses; by default all are evaluated.
+    """
     pages = P.page_dedup(tables.page_archive(spark, data_dir))
     if where is not None:
         pages = pages.where(where)
-    parsed = P.parse_pages(pages)
+    parsed = P.parse_pages(pages, [s for s in P.PAGE_SELECTORS if only is None or s.name in only])
     return cut_lineage(parsed) if cut else parsed
 
 
@@ -33,19 +36,19 @@ def page_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.listing_total(parsed_archive(spark, data_dir, P.is_category_page()))
+    return P.listing_total(parsed_archive(spark, data_dir, P.is_category_page(), only=("total",)))
 
 
 def product_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.product_header(parsed_archive(spark, data_dir, P.is_product_page()))
+    return P.product_header(parsed_archive(spark, data_dir, P.is_product_page(), only=("headline", "price_box")))
 
 
 def color_swatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.color_swatches(parsed_archive(spark, data_dir, P.is_product_page()))
+    return P.color_swatches(parsed_archive(spark, data_dir, P.is_product_page(), only=("swatches_active", "swatches")))
 
 
 def description_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.description_items(parsed_archive(spark, data_dir, P.is_product_page()))
+    return P.description_items(parsed_archive(spark, data_dir, P.is_product_page(), only=("items",)))
 
 
 def html_select(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,19 +56,23 @@ def html_select(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def variant_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CL.variant_attributes(parsed_archive(spark, data_dir, P.is_product_page()))
+    return CL.variant_attributes(parsed_archive(spark, data_dir, P.is_product_page(), only=("headline", "price_box", "items")))
 
 
 def label_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    items = P.description_items(parsed_archive(spark, data_dir, P.is_product_page()))
+    items = P.description_items(parsed_archive(spark, data_dir, P.is_product_page(), only=("items",)))
     return A.label_census(items)
 
 
 def composition_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    items = P.description_items(parsed_archive(spark, data_dir, P.is_product_page()))
+    items = P.description_items(parsed_archive(spark, data_dir, P.is_product_page(), only=("items",)))
     return A.composition_parts(items)
 
 
+def fabric_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.fabric_shares(parsed_archive(spark, data_dir, P.is_product_page(), only=("items",)))
+
+
 def price_token_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.price_token_audit(product_header(spark, data_dir))
 
@@ -112,6 +119,12 @@ def listing_shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return CL.listing_shift_report(runs, parsed)
 
 
+def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = P.page_dedup(tables.page_archive(spark, data_dir)).where(~P.is_product_page())
+    parsed = cut_lineage(P.parse_pages(pages, P.PAGE_SELECTORS + P.TILE_PRICE_SELECTORS))
+    return CL.listing_price_history(tables.crawl_runs(spark, data_dir), parsed, product_header(spark, data_dir))
+
+
 def listing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = tables.crawl_runs(spark, data_dir)
     parsed = parsed_archive(spark, data_dir, ~P.is_product_page(), cut=True)

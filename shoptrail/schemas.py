@@ -24,6 +24,15 @@ PAGE_ARCHIVE = StructType([
     StructField("crawler", StringType()),
 ])
 
+TRIAL_SALES = StructType([
+    StructField("offer_id", LongType()),
+    StructField("offered_at", TimestampNTZType()),
+    StructField("shop", StringType()),
+    StructField("product_id", StringType()),
+    StructField("offer_price", DoubleType()),
+    StructField("units_sold", IntegerType()),
+])
+
 # Raw attribute rows, one per seed, variant and attribute line, all text as scraped.
 DETAIL_COLUMNS = [
     "product_id", "composition", "fit", "product_safety", "size",
@@ -63,4 +72,5 @@ TABLE_SCHEMAS = {
     "page_archive": PAGE_ARCHIVE,
     "scrape_details": SCRAPE_DETAILS,
     "product_history": PRODUCT_HISTORY,
+    "trial_sales": TRIAL_SALES,
 }

@@ -39,3 +39,7 @@ def scrape_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "product_history")
+
+
+def trial_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "trial_sales")

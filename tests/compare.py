@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["crawl_runs", "page_archive", "scrape_details", "product_history"]
+TABLES = ["crawl_runs", "page_archive", "scrape_details", "product_history", "trial_sales"]
 
 
 def duck(data_dir: str):
