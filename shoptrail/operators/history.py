@@ -17,24 +17,28 @@ from shoptrail.schemas import MATERIALS, SNAPSHOT_COLUMNS
 
 # ---------------------------------------------------------------- repair
 
-def repair_history(history: DataFrame) -> DataFrame:
-    """Fix known defects of the legacy history and drop exact repeats.
+def repair_rows(history: DataFrame) -> DataFrame:
+    """Fix known defects of legacy history rows, one by one.
 
     Digit-only ids shorter than ten characters get their leading zeros back
     (and a recomputed style/colour split); trailing carriage returns and line
-    feeds leave product names.  Exact repeats, nulls equal, collapse to one.
+    feeds leave product names.
     """
     pid = F.col("product_id")
     lost_zero = pid.rlike(r"^[0-9]+\z") & (F.length(pid) < 10)
     fixed = F.lpad(pid, 10, "0")
-    out = history.select(
+    return history.select(
         F.when(lost_zero, fixed).otherwise(pid).alias("product_id"),
         F.when(lost_zero, T.style_id(fixed)).otherwise(F.col("style_id")).alias("style_id"),
         F.when(lost_zero, T.color_id(fixed)).otherwise(F.col("color_id")).alias("color_id"),
         F.regexp_replace("product_name", "[\r\n]+$", "").alias("product_name"),
         *SNAPSHOT_COLUMNS[4:],
     )
-    return out.distinct()
+
+
+def repair_history(history: DataFrame) -> DataFrame:
+    """Repaired rows without exact repeats (nulls equal)."""
+    return repair_rows(history).distinct()
 
 
 REPAIRED_HISTORY_SQL = """

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -105,9 +105,10 @@ def _split_by_style(style: str, seed: int, test_share: float = 0.2) -> F.Column:
 def price_training_rows(latest: DataFrame) -> DataFrame:
     """One row per priced product: features of its cheapest row, label its price."""
     priced = latest.where(F.col("product_price").isNotNull())
-    best = F.min_by(F.struct("style_id", *CATEGORICAL, *MATERIALS), "product_price")
-    g = priced.groupBy("product_id").agg(F.min("product_price").alias("price"), best.alias("_f"))
-    return g.select("product_id", "price", *[F.col(f"_f.{c}").alias(c)
+    # Ties at the lowest price go to the smallest attributes, whatever the row order.
+    best = F.min(F.struct("product_price", "style_id", *CATEGORICAL, *MATERIALS))
+    g = priced.groupBy("product_id").agg(best.alias("_f"))
+    return g.select("product_id", F.col("_f.product_price").alias("price"), *[F.col(f"_f.{c}").alias(c)
                                              for c in ["style_id", *CATEGORICAL, *MATERIALS]])
 
 
@@ -200,6 +201,14 @@ def _choose_shrink(oof: DataFrame) -> float:
     return best
 
 
+def predict_prices(rows: DataFrame, model_path: str) -> DataFrame:
+    """``rows`` (as ``price_training_rows`` gives them) with ``predicted_price`` by a saved model."""
+    median, shrink = rows.sparkSession.read.parquet(f"{model_path}/blend").select("median", "shrink").first()
+    trees = PipelineModel.load(f"{model_path}/trees")
+    predicted = F.lit(median) + F.lit(shrink) * (F.col("prediction") - F.lit(median))
+    return trees.transform(rows.fillna("(none)", subset=CATEGORICAL)).withColumn("predicted_price", predicted)
+
+
 def price_model(latest: DataFrame, model_path: str, seed: int = 11):
     """Fit a price model; return predictions and held-out metrics.
 
@@ -217,11 +226,9 @@ def price_model(latest: DataFrame, model_path: str, seed: int = 11):
     train = filled.where(F.col("split") == "train")
     lam = _choose_shrink(_out_of_fold(train, seed))
     median = _median(train)
-    model = _price_pipeline(seed).fit(train)
-    model.save(model_path)
-    predicted = F.lit(median) + F.lit(lam) * (F.col("prediction") - F.lit(median))
-    scored = cut_lineage(model.transform(filled).select(
-        "product_id", "split", "price", predicted.alias("predicted_price")))
+    _price_pipeline(seed).fit(train).save(f"{model_path}/trees")
+    latest.sparkSession.createDataFrame([(median, lam)], "median double, shrink double").write.parquet(f"{model_path}/blend")
+    scored = cut_lineage(predict_prices(filled, model_path).select("product_id", "split", "price", "predicted_price"))
     test = scored.where(F.col("split") == "test")
     metrics = test.agg(F.avg(F.abs(F.col("predicted_price") - F.col("price"))).alias("mae"),
                        F.avg(F.abs(F.lit(median) - F.col("price"))).alias("baseline_mae"),

@@ -15,25 +15,24 @@ from shoptrail.operators.graph import connected_components
 from shoptrail.plans.crawl import parsed_archive
 from shoptrail.plans.history import _latest, _observations, _repaired
 from shoptrail.session import cut_lineage, new_work_dir
-from shoptrail.sources.versioned import VersionedTable
+from shoptrail.sources.versioned import VersionedTable, next_common_version
 
 
 # ---------------------------------------------------------------- product table upserts
 
-def merge_product_batch(spark: SparkSession, root: str, batch_rows: DataFrame, version: int) -> None:
+def merge_product_batch(spark: SparkSession, root: str, batch_rows: DataFrame) -> None:
     """Upsert one batch of repaired history rows into the product table at ``root``.
 
     The state (smallest attribute tuple per product and stamp) and the
-    product table are both versioned; re-applying a committed version is a
-    no-op, and applying batches in any order ends in the same table.
+    product table are both versioned; applying batches again or in any order
+    ends in the same table.
     """
     state_t = VersionedTable(spark, f"{root}/state", D.DIM_STATE_SCHEMA)
     dim_t = VersionedTable(spark, f"{root}/products", D.DIM_SCHEMA)
-    if dim_t.has_version(version):
-        return
-    state = cut_lineage(D.merge_dim_state(state_t.read(before=version), batch_rows))
+    version = next_common_version(state_t, dim_t)
+    state = cut_lineage(D.merge_dim_state(state_t.read(), batch_rows))
     state_t.write(state, version)
-    dim = D.upsert_dim(dim_t.read(before=version), state, batch_rows)
+    dim = D.upsert_dim(dim_t.read(), state, batch_rows)
     dim_t.write(dim, version)
 
 
@@ -52,21 +51,19 @@ def product_dim_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "product_dim")
     rows = cut_lineage(_repaired(spark, data_dir))
     batches = _stamp_batches(rows, 3)
-    order = [2, 0, 1, 2]
-    for version, i in enumerate(order):
-        merge_product_batch(spark, root, batches[i], version)
+    for i in [2, 0, 1, 2]:
+        merge_product_batch(spark, root, batches[i])
     return VersionedTable(spark, f"{root}/products", D.DIM_SCHEMA).read()
 
 
-def merge_scd_batch(spark: SparkSession, root: str, batch_rows: DataFrame, version: int) -> None:
+def merge_scd_batch(spark: SparkSession, root: str, batch_rows: DataFrame) -> None:
     """Merge a batch of repaired rows into the slowly changing dimension at ``root``."""
     state_t = VersionedTable(spark, f"{root}/state", D.SCD_STATE_SCHEMA)
     dim_t = VersionedTable(spark, f"{root}/versions", D.SCD_SCHEMA)
-    if dim_t.has_version(version):
-        return
-    state = cut_lineage(D.merge_scd_state(state_t.read(before=version), batch_rows))
+    version = next_common_version(state_t, dim_t)
+    state = cut_lineage(D.merge_scd_state(state_t.read(), batch_rows))
     state_t.write(state, version)
-    dim_t.write(D.merge_scd(dim_t.read(before=version), state, batch_rows), version)
+    dim_t.write(D.merge_scd(dim_t.read(), state, batch_rows), version)
 
 
 def product_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +77,8 @@ def product_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     middle = stamps.orderBy("scrapy_datetime").offset(n // 2).first()[0] if n else ""
     first = rows.where(F.col("scrapy_datetime") < middle)
     second = rows.where(~(F.col("scrapy_datetime") < middle) | F.col("scrapy_datetime").isNull())
-    merge_scd_batch(spark, root, first, 0)
-    merge_scd_batch(spark, root, second, 1)
+    merge_scd_batch(spark, root, first)
+    merge_scd_batch(spark, root, second)
     return VersionedTable(spark, f"{root}/versions", D.SCD_SCHEMA).read()
 
 

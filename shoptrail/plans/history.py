@@ -100,7 +100,8 @@ def discontinued_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.approx_distinct_products(_repaired(spark, data_dir))
+    # Sketches count a repeated row once anyway.
+    return H.approx_distinct_products(H.repair_rows(tables.product_history(spark, data_dir)))
 
 
 def duplicate_append_report(spark: SparkSession, data_dir: str) -> DataFrame:

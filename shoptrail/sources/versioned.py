@@ -3,9 +3,9 @@
 A table is a folder of complete versions ``v<number>-<attempt>``.  A version
 counts once Spark's ``_SUCCESS`` marker is in it, so a write interrupted by a
 lost driver leaves an ignored folder behind and the next attempt writes a
-fresh one.  Stream jobs use the micro-batch id as the version number: a
-replayed batch finds its version already committed and does nothing, which
-makes every sink below idempotent without a transaction log.
+fresh one.  Every batch writes the next version, never one named by its number,
+since a new checkpoint may put other rows into a batch of the same number.  Jobs
+merge so that applying rows again changes nothing.
 
 Older versions stay in place; they are the table's history and can be
 removed by whoever owns the storage.
@@ -49,13 +49,12 @@ class VersionedTable:
     def has_version(self, version: int) -> bool:
         return version in self._committed()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The latest committed version (or the latest below ``before``)."""
+    def read(self) -> DataFrame:
+        """The latest committed version."""
         versions = self._committed()
-        keys = [v for v in versions if before is None or v < before]
-        if not keys:
+        if not versions:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{versions[max(keys)]}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{versions[max(versions)]}")
 
     def write(self, df: DataFrame, version: int) -> None:
         """Commit ``df`` as ``version`` unless that version is already committed."""
@@ -67,3 +66,8 @@ class VersionedTable:
     def next_version(self) -> int:
         latest = self.latest_version()
         return 0 if latest is None else latest + 1
+
+
+def next_common_version(*tables: VersionedTable) -> int:
+    """A version that none of the tables has yet, also after a run that wrote only some of them."""
+    return max(t.next_version() for t in tables)

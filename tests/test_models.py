@@ -49,12 +49,15 @@ def test_material_clusters_laws(spark, sf):
 
 
 def test_price_model_beats_median_on_held_out_styles(spark, sf):
-    preds, metrics = M.price_model(latest(spark, sf), tempfile.mkdtemp(prefix="shoptrail-model-") + "/m")
+    path = tempfile.mkdtemp(prefix="shoptrail-model-") + "/m"
+    preds, metrics = M.price_model(latest(spark, sf), path)
     m = metrics.first()
     assert m.test_rows > 0
     assert m.mae <= m.baseline_mae
     rows = preds.collect()
     assert {r.split for r in rows} == {"train", "test"}
+    again = M.predict_prices(M.price_training_rows(latest(spark, sf)), path).collect()
+    assert {r.product_id: r.predicted_price for r in again} == {r.product_id: r.predicted_price for r in rows}
 
 
 def test_markdown_propensity_scores_and_auc(spark, sf):

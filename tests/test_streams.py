@@ -89,10 +89,10 @@ def test_product_dim_batches_in_any_order_give_one_table(spark, sf):
     parts = [rows.where(F.pmod(F.xxhash64("product_name", "scrapy_datetime"), F.lit(3)) == i)
              for i in range(3)]
     a, b = fresh("dim-a"), fresh("dim-b")
-    for v, i in enumerate([0, 1, 2]):
-        merge_product_batch(spark, a, parts[i], v)
-    for v, i in enumerate([2, 1, 0, 1]):
-        merge_product_batch(spark, b, parts[i], v)
+    for i in [0, 1, 2]:
+        merge_product_batch(spark, a, parts[i])
+    for i in [2, 1, 0, 1]:
+        merge_product_batch(spark, b, parts[i])
     ta = VersionedTable(spark, f"{a}/products", D.DIM_SCHEMA).read()
     tb = VersionedTable(spark, f"{b}/products", D.DIM_SCHEMA).read()
     want = D.dim_from_state(D.dim_state(rows))
@@ -123,6 +123,16 @@ def test_incremental_ingest_equals_catalog_of_finished_runs(spark):
     assert bag(got.collect()) == bag(want.collect())
 
 
+def test_fetch_health_with_a_new_checkpoint_takes_in_new_fetches(spark):
+    archive = tables.page_archive(spark, os.path.join(data_root(), "sf0.001"))
+    root = fresh("health")
+    for part in (archive.where("page_id % 2 = 0"), archive):
+        src = split_into_files(part, 2, "crawler", fresh("health-src"))
+        streams.fetch_health(spark, stream_of(spark, src, PAGE_ARCHIVE), root, fresh("ck"))
+    got = VersionedTable(spark, root, streams.HEALTH_SCHEMA).read()
+    assert got.agg(F.sum("fetches")).first()[0] == archive.count()
+
+
 def test_run_completion_stream_matches_batch(spark):
     small = os.path.join(data_root(), "sf0.001")
     from shoptrail.operators import audit as A
