@@ -1,11 +1,10 @@
 """Benchmark items that leaked into training documents, also when edited.
 
-Rare word n-grams of the test items are the seeds.  One pass over the documents
-counts in how many of them each n-gram occurs; each item keeps its rarest ones.  A
-second pass finds the seeds in the documents' texts and aligns the item with the
-words around them by the Smith-Waterman algorithm, so inserted, lost and replaced
-words only lower the score.  Items are handed to the tasks in blocks of bounded
-size, however large the benchmark is.
+The word n-grams of the test items are the seeds.  Wherever a document's text has
+one, the item is aligned with the words around it by the Smith-Waterman algorithm, so
+inserted, lost and replaced words only lower the score.  Places whose words cannot
+reach the wanted score, in whatever order they stand, are passed over.  Items are
+handed to the tasks in blocks of bounded size, however large the benchmark is.
 """
 
 from __future__ import annotations
@@ -22,6 +21,8 @@ from shoptrail.llm.words import mix, word_hashes
 
 #: Words of test items that travel with the tasks at once (8 bytes each).
 BLOCK_WORDS = 1_000_000
+#: Pairs of a seed's place and an item that a task looks at together.
+PAIRS = 1_000_000
 MISMATCH, GAP = -0.5, -0.5
 
 
@@ -36,13 +37,17 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Items:
-    """A block of test items: ids, word hashes and weights in a row, and their n-grams sorted by hash.
+    """A block of test items: ids, words and weights in a row, and their n-grams sorted by hash.
+
+    ``numbers`` has each word's place in ``distinct``, the sorted word hashes.
 
     A word's weight falls from 1 with the number of items that have it, so that shared
     function words do not make two texts alike.
     """
     ids: list
     words: np.ndarray
+    distinct: np.ndarray
+    numbers: np.ndarray
     weights: np.ndarray
     starts: np.ndarray
     grams: np.ndarray
@@ -66,10 +71,7 @@ class Items:
         pairs = np.unique(np.column_stack([at, owner]), axis=0)
         items = np.bincount(pairs[:, 0], minlength=len(distinct))[at]
         weights = np.log1p(len(rows) / items) / np.log1p(len(rows))
-        return cls([r["item_id"] for r in rows], words, weights, starts, grams[order], item[order], offset[order])
-
-    def keep(self, chosen: np.ndarray) -> Items:
-        return Items(self.ids, self.words, self.weights, self.starts, self.grams[chosen], self.item[chosen], self.offset[chosen])
+        return cls([r["item_id"] for r in rows], words, distinct, at, weights, starts, grams[order], item[order], offset[order])
 
 
 def _item_blocks(items: DataFrame):
@@ -128,24 +130,58 @@ def align(items: np.ndarray, weights: np.ndarray, lengths: np.ndarray, passages:
 def _aligned(words, before, items: Items, lengths, least):
     """(text number, item number, similarity, end word) of every passage that aligns well enough."""
     places, seeds = _hits(words, items.grams, lengths)
-    last = np.searchsorted(items.grams, items.grams[seeds], "right")
-    times = last - seeds  # equal seeds of several items
+    if not len(places):
+        return
+    times = np.searchsorted(items.grams, items.grams[seeds], "right") - seeds  # equal seeds of several items
+    known = _known_words(words, items)
+    total = np.cumsum(times)
+    cuts = np.unique(np.searchsorted(total, np.arange(PAIRS, total[-1], PAIRS)))
+    for hits in np.split(np.arange(len(places)), cuts):
+        regions = _regions(places[hits], seeds[hits], times[hits], before, items)
+        regions = np.concatenate([part[_can_reach(part, known, len(words), before, items, least)]
+                                  for part in np.split(regions, range(4096, len(regions), 4096))])
+        for a in range(0, len(regions), 512):
+            size, text, item, _ = regions[a:a + 512].T
+            start, stop = _bounds(regions[a:a + 512], before)
+            own = items.starts[item], items.starts[item + 1], 0
+            score, end = align(_padded(items.words, *own), _padded(items.weights, *own), size, _padded(words, start, stop, 1))
+            good = score >= least
+            yield from zip(text[good].tolist(), item[good].tolist(), score[good].tolist(), (start + end - before[text])[good].tolist())
+
+
+def _regions(places, seeds, times, before, items: Items) -> np.ndarray:
+    """Rows of item size, text, item and step: where in a text, in steps of the item's size, an item may lie."""
     places = np.repeat(places, times)
     seeds = np.repeat(seeds, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
     text = np.searchsorted(before, places, "right") - 1
     item, size = items.item[seeds], np.diff(items.starts)[items.item[seeds]]
     begin = places - items.offset[seeds] - before[text]
     # Seeds on nearly the same diagonal belong to one passage.
-    regions = np.unique(np.column_stack([size, text, item, begin // np.maximum(size, 1)]), axis=0)
-    for a in range(0, len(regions), 512):
-        size, text, item, step = regions[a:a + 512].T
-        start = np.maximum(before[text] + (step - 1) * size, before[text])
-        stop = np.minimum(before[text] + (step + 3) * size, before[text + 1])
-        passages = _padded(words, start, stop, 1)
-        own = items.starts[item], items.starts[item + 1], 0
-        score, end = align(_padded(items.words, *own), _padded(items.weights, *own), size, passages)
-        good = score >= least
-        yield from zip(text[good].tolist(), item[good].tolist(), score[good].tolist(), (start + end - before[text])[good].tolist())
+    return np.unique(np.column_stack([size, text, item, begin // np.maximum(size, 1)]), axis=0)
+
+
+def _bounds(regions, before):
+    """First word of each region's passage and the one after its last."""
+    size, text, _, step = regions.T
+    return np.maximum(before[text] + (step - 1) * size, before[text]), np.minimum(before[text] + (step + 3) * size, before[text + 1])
+
+
+def _known_words(words, items: Items) -> np.ndarray:
+    """Sorted (word number, place) of the words that any item has, as one integer each."""
+    number = np.minimum(np.searchsorted(items.distinct, words), len(items.distinct) - 1)
+    place = np.flatnonzero(items.distinct[number] == words)
+    return np.sort(number[place] * len(words) + place)
+
+
+def _can_reach(regions, known, width, before, items: Items, least) -> np.ndarray:
+    """Whether the item's words that the passage has weigh enough for ``least``; no alignment scores more."""
+    item = regions[:, 2]
+    start, stop = _bounds(regions, before)
+    own = items.starts[item], items.starts[item + 1], 0
+    number, weights = _padded(items.numbers, *own) * width, _padded(items.weights, *own)
+    at = np.searchsorted(known, number + start[:, None])
+    there = np.append(known, np.iinfo(np.int64).max)[at] < number + stop[:, None]
+    return (weights * there).sum(1) >= least * weights.sum(1) - 1e-9
 
 
 def _padded(words, starts, stops, fill) -> np.ndarray:
@@ -154,13 +190,13 @@ def _padded(words, starts, stops, fill) -> np.ndarray:
     return np.where(np.arange(size.max()) < size[:, None], words[np.minimum(at, len(words) - 1)], words.dtype.type(fill))
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, n: int = 3, seeds: int = 16, least: float = 0.5) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, n: int = 3, least: float = 0.5) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that copy a test item of ``items`` (item_id, text).
 
     One row per document and item: doc_id, item_id, similarity (1: every word of the item in
     order; ``least`` or more; rarer words weigh more) and end_word, the number of words up to the passage's end in its
-    best place.  Each item is searched by its ``seeds`` rarest ``n``-grams, more where they tie;
-    items shorter than ``n`` words are one n-gram.  Case and ASCII punctuation do not count.
+    best place.  A copy must share ``n`` words in a row with its item; items shorter than
+    ``n`` words are one n-gram.  Case and ASCII punctuation do not count.
     Null and empty texts and items match nothing.
     """
     columns = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {items.schema['item_id'].dataType.simpleString()}"
@@ -168,7 +204,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, n: int = 3, seeds: int = 16, l
     for rows in _item_blocks(items):
         block = Items.of(rows, n)
         if len(block.grams):
-            leaks = _block_leaks(texts, block, n, seeds, least, columns)
+            leaks = _block_leaks(texts, block, n, least, columns)
             found = leaks if found is None else found.unionByName(leaks)
     if found is None:
         return docs.sparkSession.createDataFrame([], f"{columns}, similarity double, end_word long")
@@ -177,38 +213,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, n: int = 3, seeds: int = 16, l
         "doc_id", "item_id", F.col("best.similarity").alias("similarity"), (-F.col("best.col2")).alias("end_word"))
 
 
-def _block_leaks(texts, block: Items, n, seeds, least, columns):
-    sizes = np.diff(block.starts)
-    lengths = sorted({min(n, int(s)) for s in sizes if s})
-
-    def count(batches):
-        total = np.zeros(len(block.grams), np.int64)
-        for part in text_slices(batches):
-            words, before = word_hashes(*text_bytes(part.column("text")), punctuation=True)
-            places, found = _hits(words, block.grams, lengths)
-            seen = np.unique(np.column_stack([np.searchsorted(before, places, "right"), found]), axis=0)
-            total += np.bincount(seen[:, 1], minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["gram", "texts"])
-
-    counted = map_batches(texts, count, "gram long, texts long").groupBy("gram").agg(F.sum("texts").alias("texts")).collect()
-    frequency = np.zeros(len(block.grams), np.int64)
-    frequency[[r["gram"] for r in counted]] = [r["texts"] for r in counted]
-    frequency = frequency[np.searchsorted(block.grams, block.grams)]
-    order = np.lexsort((frequency, block.item))
-    first = np.searchsorted(block.item[order], np.arange(len(block.ids)))
-    last = np.searchsorted(block.item[order], np.arange(len(block.ids)), "right")
-    limit = frequency[order[np.minimum(first + seeds, np.maximum(last, 1)) - 1]]
-    rare = block.keep(frequency <= limit[block.item])
+def _block_leaks(texts, block: Items, n, least, columns):
+    lengths = sorted({min(n, int(s)) for s in np.diff(block.starts) if s})
 
     def search(batches):
         for part in text_slices(batches):
             words, before = word_hashes(*text_bytes(part.column("text")), punctuation=True)
-            rows = list(_aligned(words, before, rare, lengths, least)) if len(words) else []
+            rows = list(_aligned(words, before, block, lengths, least)) if len(words) else []
             if rows:
                 text, item, score, end = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(pa.array(text)), pa.array([rare.ids[i] for i in item]), pa.array(score), pa.array(end)],
+                    [part.column("doc_id").take(pa.array(text)), pa.array([block.ids[i] for i in item]), pa.array(score), pa.array(end)],
                     names=["doc_id", "item_id", "similarity", "end_word"])
 
     return map_batches(texts, search, f"{columns}, similarity double, end_word long")

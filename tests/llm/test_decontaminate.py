@@ -57,6 +57,14 @@ def test_copies_and_edited_copies_are_found_and_others_left(spark):
     assert all(r["similarity"] == pytest.approx(1) for r in found if r["doc_id"] % 8)
 
 
+def test_an_evenly_edited_copy_is_found_beside_an_exact_one(spark):
+    item = [f"w{i}" for i in range(60)]
+    edited = ["new" if i % 9 == 5 else w for i, w in enumerate(item[:54])] + item[54:]
+    docs = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(edited)), (3, " ".join(item[::-1]))], "doc_id long, text string")
+    found = dc.find_leaks(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert {r["doc_id"]: r["similarity"] for r in found} == {1: pytest.approx(1), 2: pytest.approx((54 - 6 / 2) / 60)}
+
+
 def test_blocks_of_items_find_the_same(spark, monkeypatch):
     items = spark.createDataFrame([(i, f"alpha{i} beta{i} gamma{i} delta{i}") for i in range(7)], "item_id long, text string")
     docs = items.selectExpr("item_id * 10 as doc_id", "concat('so ', text, ' it goes') as text")
