@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import map_batches, text_bytes, text_slices
 from shoptrail.llm.words import mix, word_hashes
+from shoptrail.session import cut_lineage
 
 #: Words of test items that travel with the tasks at once (8 bytes each).
 BLOCK_WORDS = 1_000_000
@@ -41,8 +42,8 @@ class Items:
 
     ``numbers`` has each word's place in ``distinct``, the sorted word hashes.
 
-    A word's weight falls from 1 with the number of items that have it, so that shared
-    function words do not make two texts alike.
+    A word's weight falls from 1 with the number of items of the whole benchmark that have
+    it, so that shared function words do not make two texts alike.
     """
     ids: list
     words: np.ndarray
@@ -55,7 +56,8 @@ class Items:
     offset: np.ndarray
 
     @classmethod
-    def of(cls, rows: list, n: int) -> Items:
+    def of(cls, rows: list, n: int, total: int, items_with) -> Items:
+        """Items of ``rows``; of all ``total`` items, ``items_with(words)`` have each of the words."""
         words, starts = word_hashes(*text_bytes(pa.array([r["text"] for r in rows], pa.string())), punctuation=True)
         grams, item, offset = [], [], []
         for i in range(len(rows)):
@@ -66,18 +68,39 @@ class Items:
             offset.append(np.arange(len(found)))
         grams, item, offset = map(np.concatenate, (grams, item, offset))
         order = np.argsort(grams, kind="stable")
-        owner = np.repeat(np.arange(len(rows)), np.diff(starts))
         distinct, at = np.unique(words, return_inverse=True)
-        pairs = np.unique(np.column_stack([at, owner]), axis=0)
-        items = np.bincount(pairs[:, 0], minlength=len(distinct))[at]
-        weights = np.log1p(len(rows) / items) / np.log1p(len(rows))
+        weights = (np.log1p(total / items_with(distinct)) / np.log1p(total))[at]
         return cls([r["item_id"] for r in rows], words, distinct, at, weights, starts, grams[order], item[order], offset[order])
 
 
+def _word_counter(items: DataFrame):
+    """A function that tells in how many of all items each of some sorted words occurs."""
+    def count(batches):
+        for part in text_slices(batches):
+            words, before = word_hashes(*text_bytes(part.column("text")), punctuation=True)
+            owner = np.repeat(np.arange(part.num_rows), np.diff(before))
+            order = np.lexsort((words, owner))
+            words, owner = words[order], owner[order]
+            first = np.append(True, (words[1:] != words[:-1]) | (owner[1:] != owner[:-1]))[:len(words)]
+            found, times = np.unique(words[first], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], names=["word", "items"])
+
+    counts = cut_lineage(map_batches(items.select("text"), count, "word long, items long").groupBy("word").agg(F.sum("items").alias("items")))
+
+    def items_with(words):
+        wanted = items.sparkSession.createDataFrame(pa.table({"word": words.view(np.int64)}))
+        found = counts.join(wanted, "word").toArrow()
+        times = np.zeros(len(words), np.int64)
+        times[np.searchsorted(words, found["word"].to_numpy().view(np.uint64))] = found["items"].to_numpy()
+        return times
+
+    return items_with
+
+
 def _item_blocks(items: DataFrame):
     """The items in blocks of about ``BLOCK_WORDS`` words, one block at a time on the driver."""
     rows, size = [], 0
-    for row in items.where(F.col("text").isNotNull()).select("item_id", "text").toLocalIterator():
+    for row in items.toLocalIterator():
         rows.append(row)
         size += len(row["text"].split())
         if size >= BLOCK_WORDS:
@@ -201,8 +224,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, n: int = 3, least: float = 0.5
     """
     columns = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {items.schema['item_id'].dataType.simpleString()}"
     texts, found = docs.select("doc_id", "text"), None
+    items = items.where(F.col("text").isNotNull()).select("item_id", "text")
+    total, items_with = items.count(), _word_counter(items)
     for rows in _item_blocks(items):
-        block = Items.of(rows, n)
+        block = Items.of(rows, n, total, items_with)
         if len(block.grams):
             leaks = _block_leaks(texts, block, n, least, columns)
             found = leaks if found is None else found.unionByName(leaks)

@@ -73,6 +73,15 @@ def test_blocks_of_items_find_the_same(spark, monkeypatch):
     assert [(r["doc_id"], r["item_id"]) for r in found] == [(10 * i, i) for i in range(7)]
 
 
+def test_similarity_does_not_depend_on_the_blocks(spark, monkeypatch):
+    texts = [f"the cat{i} of the house{i} is in the tree{i} and the bird{i} is not" for i in range(9)]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = items.selectExpr("item_id as doc_id", "replace(text, 'house', 'garden') as text")
+    whole = sorted(dc.find_leaks(docs, items).collect())
+    monkeypatch.setattr(dc, "BLOCK_WORDS", 60)
+    assert sorted(dc.find_leaks(docs, items).collect()) == whole and len(whole) == 9
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, item_id long, text string")
     one = spark.createDataFrame([(1, 1, "a b c d")], none.schema)
