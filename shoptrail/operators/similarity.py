@@ -5,20 +5,26 @@ text, swatch colours and description lines), so per-fetch noise such as
 tracking ids in scripts and the recommendation strip never counts.
 
 Near duplicates use MinHash over word 3-shingles with banded locality
-sensitive hashing.  Pages sharing a band bucket are linked to the bucket's
-smallest page only (a star, never all pairs), and the groups are the
-connected components of those links; each page's similarity to its group
-representative is estimated from agreeing MinHash values.
+sensitive hashing.  Pages with equal signatures count as one.  Two pages of a
+bucket are linked when enough of their MinHash values agree, and the groups are
+the connected components of those links.  A bucket hands on only as many links
+as join its similar pages, never all pairs.
 """
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions import text as T
 from shoptrail.operators import pages as P
 from shoptrail.operators.graph import connected_components
+from shoptrail.session import cut_lineage
 
 NUM_HASHES = 64
 BANDS = 16
@@ -84,33 +90,78 @@ def minhash_signatures(content: DataFrame, key: str = "key") -> DataFrame:
     return sh.withColumn("signature", sig).drop("_sh")
 
 
+def joining_links(signatures: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Links between rows that agree in ``least`` values or more, as few as join all such rows."""
+    group, links = np.arange(len(signatures)), []
+    for i in range(len(signatures) - 1):
+        other = np.flatnonzero(group[i + 1:] != group[i]) + i + 1
+        near = other[(signatures[other] == signatures[i]).sum(1) >= least]
+        joined, first = np.unique(group[near], return_index=True)
+        links += [(i, j) for j in near[first].tolist()]
+        group[np.isin(group, joined)] = group[i]
+    return links
+
+
+def similar_links(sig: DataFrame, min_similarity: float) -> DataFrame:
+    """(src, dst) links that join all pages (key, signature) of a band bucket that are similar enough."""
+    rows_per_band = NUM_HASHES // BANDS
+    bands = sig.select("key", "signature", F.explode(F.array(*[
+        F.xxhash64(F.lit(b), F.slice("signature", b * rows_per_band + 1, rows_per_band))
+        for b in range(BANDS)])).alias("bucket"))
+
+    def links(held):
+        table = pa.Table.from_batches(held)
+        signatures = table["signature"].combine_chunks().flatten().to_numpy().reshape(-1, NUM_HASHES)
+        found = joining_links(signatures, min_similarity * NUM_HASHES)
+        if found:
+            src, dst = map(pa.array, zip(*found))
+            keys = table["key"].combine_chunks()
+            yield pa.RecordBatch.from_arrays([keys.take(src), keys.take(dst)], names=["src", "dst"])
+
+    def run(batches):
+        held, now = [], None  # the batches of one bucket; buckets follow each other
+        for batch in batches:
+            buckets = batch.column("bucket").to_numpy()
+            cuts = (np.flatnonzero(np.diff(buckets)) + 1).tolist()
+            for a, b in zip([0, *cuts], [*cuts, len(buckets)]):
+                if a == b:
+                    continue
+                if held and buckets[a] != now:
+                    if len(held) > 1 or held[0].num_rows > 1:
+                        yield from links(held)
+                    held = []
+                now = buckets[a]
+                held.append(batch.slice(a, b - a))
+        if held:
+            yield from links(held)
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    kind = sig.schema["key"].dataType.simpleString()
+    return (bands.repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(run, f"src {kind}, dst {kind}").distinct())
+
+
 def near_duplicate_pages(parsed: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Groups of product pages with nearly the same visible content.
 
-    One row per page in a group of at least two pages that spans more than
-    one article number or run: its group, the group's size, articles and runs,
-    and the estimated similarity to the group's representative page.
+    Every page of a group is ``min_similarity`` similar to another one of it.  One row per
+    page in a group of at least two pages that spans more than one article number or run:
+    its group, the group's size, articles and runs, and the estimated similarity to the
+    group's smallest page, which is lower where others lie between the two.
     """
     content = visible_content(parsed).withColumn(
         "key", F.concat_ws("#", F.date_format("run_ts", "yyyyMMddHHmmss"), F.col("url")))
-    sig = minhash_signatures(content)
-    rows_per_band = NUM_HASHES // BANDS
-    bands = sig.select("key", F.posexplode(F.array(*[
-        F.xxhash64(F.slice("signature", b * rows_per_band + 1, rows_per_band))
-        for b in range(BANDS)])).alias("band", "bucket"))
-    reps = bands.groupBy("band", "bucket").agg(F.min("key").alias("rep"))
-    links = (bands.join(reps, ["band", "bucket"])
-             .where(F.col("key") != F.col("rep"))
-             .select(F.col("key").alias("src"), F.col("rep").alias("dst")).distinct())
-    comp = connected_components(links)
-    groups = (sig.join(comp.withColumnRenamed("node", "key"), "key")
-              .withColumnRenamed("component", "group_key"))
-    rep_sig = sig.select(F.col("key").alias("group_key"), F.col("signature").alias("_rsig"))
+    sig = cut_lineage(minhash_signatures(content).select("key", "run_ts", "url", "page_id", "article", "signature"))
+    equal = cut_lineage(sig.groupBy("signature").agg(F.min("key").alias("first")))
+    comp = connected_components(similar_links(equal.select(F.col("first").alias("key"), "signature"), min_similarity),
+                                equal.select(F.col("first").alias("node")))
+    groups = (sig.join(equal, "signature")
+              .join(comp.select(F.col("node").alias("first"), F.col("component").alias("group_key")), "first"))
+    rep_sig = equal.select(F.col("first").alias("group_key"), F.col("signature").alias("_rsig"))
     agree = F.aggregate(F.arrays_zip("signature", "_rsig"), F.lit(0),
                         lambda acc, z: acc + F.when(z["signature"] == z["_rsig"], 1).otherwise(0))
     scored = groups.join(rep_sig, "group_key").withColumn(
         "similarity", agree / F.lit(float(NUM_HASHES)))
-    scored = scored.where(F.col("similarity") >= min_similarity)
     stats = scored.groupBy("group_key").agg(
         F.count(F.lit(1)).alias("group_pages"),
         F.count_distinct("article").alias("group_articles"),
