@@ -17,11 +17,11 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log10 probability of every document under a model of the other folds' word pairs."""
+def language_model_scores(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame:
+    """Log10 probability of every document under a model of runs of up to ``order`` words in the other folds."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(fold(7) == 2, F.lit(False))
-    model = ngram_model.train_pair_model(docs.where(~held_out))
+    model = ngram_model.train_model(docs.where(~held_out), order)
     scores = ngram_model.score_texts(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 

@@ -1,8 +1,9 @@
-"""An interpolated modified Kneser-Ney model of word pairs, counted on the cluster.
+"""An interpolated n-gram model with modified Kneser-Ney discounts, counted on the cluster.
 
-Counting takes two passes over the training texts.  The first counts words; a
-word's place among all sorted word hashes becomes its number.  The second counts
-pairs of numbers.  Both tables are stored as sorted 64-bit arrays in the shared
+Counting takes one pass over the training texts for each length of n-gram.  The first
+counts words; a word's place among all sorted word hashes becomes its number.  The second
+counts pairs of numbers.  Each further pass counts the places of n-grams in the last
+table with the word that follows.  All tables are stored as sorted 64-bit arrays in the shared
 work folder, split by the keys' top bits.  Workers memory-map them, so scoring
 needs no shuffle and keeps no model on the heap.
 
@@ -14,7 +15,12 @@ first word serves as context only.  With counts c and discounts D,
 
 where k(w) is the number of different words seen before w, K the number of
 different pairs, and the weights are what the discounts free.  V + 1 leaves room
-for unknown words, so the probabilities of all words add up to 1.
+for unknown words, so the probabilities of all words add up to 1.  A longer context
+h = u v is interpolated with the one without its first word in the same way,
+
+    P(w | u v) = (c(u v w) - D(c(u v w))) / c(u v) + weight(u v) * P(w | v)
+
+and where h was never seen, P(w | v) stands alone.
 """
 
 from __future__ import annotations
@@ -66,10 +72,13 @@ class SortedParts:
                       for p in range(1 << bits)]
         self.starts = np.cumsum([0, *(len(p["keys"]) for p in self.parts)])
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The place of each key among all keys, -1 where it is missing; ``keys`` must be sorted."""
+    def find(self, keys: np.ndarray, parts: np.ndarray | None = None) -> np.ndarray:
+        """The place of each key among all keys, -1 where it is missing; ``keys`` must be sorted.
+
+        Keys lie in the part that their top bits name, or in the one given in ``parts``.
+        """
         found = np.full(len(keys), -1, np.int64)
-        for p, a, b in self._runs(keys):
+        for p, a, b in self._runs(_part(keys, self.bits) if parts is None else parts):
             there = self.parts[p]["keys"]
             if len(there):
                 at = np.searchsorted(there, keys[a:b])
@@ -77,10 +86,20 @@ class SortedParts:
                 found[a:b] = np.where(there[at] == keys[a:b], at + self.starts[p], -1)
         return found
 
-    def _runs(self, keys):
-        parts = _part(keys, self.bits)
+    @staticmethod
+    def _runs(parts):
         cuts = np.flatnonzero(np.diff(parts)) + 1
-        return [(parts[a], a, b) for a, b in zip([0, *cuts], [*cuts, len(keys)]) if b > a]
+        return [(parts[a], a, b) for a, b in zip([0, *cuts], [*cuts, len(parts)]) if b > a]
+
+    def followed(self, places: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Part and key, in the next longer table, of the entries at ``places`` followed by word numbers."""
+        parts = np.searchsorted(self.starts, places, "right") - 1
+        return parts, ((places - self.starts[parts]).astype(np.uint64) << np.uint64(32)) | words.astype(np.uint64)
+
+    def values(self, column: str, places: np.ndarray) -> np.ndarray:
+        """A column's values at places in any order."""
+        distinct, inverse = np.unique(places, return_inverse=True)
+        return self.take(column, distinct)[inverse]
 
     def take(self, column: str, places: np.ndarray) -> np.ndarray:
         """A column's values at places in ascending order."""
@@ -89,6 +108,26 @@ class SortedParts:
                                for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))])
 
 
+def _next_places(above: SortedParts, below: SortedParts, places: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Where ``below`` has the n-grams at ``places`` of ``above`` followed by ``words``, -1 where it has not."""
+    parts, keys = above.followed(places, words)
+    order = np.lexsort((keys, parts))
+    found = np.empty(len(keys), np.int64)
+    found[order] = below.find(keys[order], parts[order])
+    return found
+
+
+def _gram_tables(folder: str, bits: int, order: int, followers: bool) -> list[SortedParts]:
+    """The tables of pairs and longer n-grams up to ``order`` words."""
+    def build():
+        tables = [SortedParts(f"{folder}/{n}-grams", bits, {"keys": np.uint64, "counts": np.uint32}) for n in range(2, order + 1)]
+        for n, table in enumerate(tables[:-1] if followers else [], 2):
+            for p, part in enumerate(table.parts):
+                part["followers"] = map_array(f"{folder}/{n}-grams/{p:05d}.followers", np.uint32).reshape(-1, 3)
+        return tables
+    return worker_cache(("n-grams", folder, order, followers), build)
+
+
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct keys, and for every key its place among them."""
     order = np.argsort(keys)
@@ -100,7 +139,7 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 @dataclass(frozen=True)
-class PairModel:
+class NgramModel:
     """Where a model lies and its few global numbers; small enough to travel with every task."""
     folder: str
     word_bits: int
@@ -111,19 +150,21 @@ class PairModel:
     word_discounts: tuple
     pairs: int
     freed: float
+    order: int = 2
+    longer_discounts: tuple = ()
 
     def _arrays(self):
         def build():
             words = SortedParts(f"{self.folder}/words", self.word_bits, {"keys": np.uint64, "counts": np.int64})
             for p, part in enumerate(words.parts):
                 part["stats"] = map_array(f"{self.folder}/stats/{p:05d}.stats", np.uint32).reshape(-1, STATS)
-            pairs = SortedParts(f"{self.folder}/pairs", self.pair_bits, {"keys": np.uint64, "counts": np.uint32})
-            return words, pairs
-        return worker_cache(("pair model", self.folder), build)
+            return words
+        return worker_cache(("model words", self.folder), build), _gram_tables(self.folder, self.pair_bits, self.order, True)
 
     def score(self, texts: pa.Array):
         """Per text: tokens, known tokens, the add-one unigram score and the model's score (log10)."""
-        words, pairs = self._arrays()
+        words, tables = self._arrays()
+        pairs = tables[0]
         tokens, starts = token_hashes(texts)
         distinct, at = _distinct(tokens)
         place = words.find(distinct)
@@ -153,6 +194,10 @@ class PairModel:
             counts[found >= 0] = pairs.take("counts", found[found >= 0])
         seen[both] = counts[inverse]
         chance = (seen - pair_d[np.minimum(seen, 3)]) / context[v] + weight[v] * alone[w]
+        ends = np.full(len(tokens), -1, np.int64)  # place of the n-gram that ends at each token
+        ends[left[both] + 1] = found[inverse]
+        for above, below, discounts in zip(tables, tables[1:], self.longer_discounts):
+            ends = _interpolate(above, below, np.array((0.0, *discounts)), ends, left, place[w], chance)
         base = np.log10((count[w] + 1) / (self.tokens + self.words + 1))
         first = starts - np.arange(len(starts))
         total = [np.add.reduceat(x, first[:-1]) if len(first) > 1 else x[:0]
@@ -160,6 +205,25 @@ class PairModel:
         return np.diff(first), total[0].astype(np.int64), total[1], total[2]
 
 
+def _interpolate(above, below, discounts, ends, left, words, chance) -> np.ndarray:
+    """Refine ``chance`` of the words after tokens ``left`` by the longer contexts that end there.
+
+    Returns where ``below`` has the n-gram that ends at each token.
+    """
+    context = ends[left]
+    old = np.flatnonzero(context >= 0)
+    both = np.flatnonzero((context >= 0) & (words >= 0))
+    found = _next_places(above, below, context[both], words[both])
+    seen = np.zeros(len(left), np.int64)
+    seen[both[found >= 0]] = below.values("counts", found[found >= 0])
+    total = above.values("counts", context[old])
+    weight = above.values("followers", context[old]) @ discounts[1:] / total
+    chance[old] = (seen[old] - discounts[np.minimum(seen[old], 3)]) / total + weight * chance[old]
+    longer = np.full(len(ends), -1, np.int64)
+    longer[left[both] + 1] = found
+    return longer
+
+
 def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """One hash per pair of word numbers; different pairs never share one, since ``mix`` is a bijection."""
     return mix((left.astype(np.uint64) << np.uint64(32)) | right.astype(np.uint64))
@@ -190,10 +254,68 @@ def _discounts(once, twice, thrice, four) -> tuple:
     return tuple(float(d) if 0 < d < k else float(min(y, 0.9)) for k, d in enumerate(raw, 1))
 
 
-def train_pair_model(texts: DataFrame) -> PairModel:
-    """Count a model over column ``text`` of all rows; nulls count as empty texts."""
+def _count_longer(texts: DataFrame, folder: str, word_bits: int, bits: int, n: int) -> tuple:
+    """Store the counts of all runs of ``n`` words, three or more, and return their discounts."""
+    def grams_of(column):
+        words = worker_cache(("words", folder), lambda: SortedParts(f"{folder}/words", word_bits, {"keys": np.uint64}))
+        tables = _gram_tables(folder, bits, n - 1, False)
+        hashes, starts = token_hashes(column)
+        distinct, at = _distinct(hashes)
+        numbers = words.find(distinct)[at]
+        into = np.arange(len(hashes)) - np.repeat(starts[:-1], np.diff(starts))
+        ends = np.flatnonzero(into >= 1)
+        keys, inverse = _distinct(pair_keys(numbers[ends - 1], numbers[ends]))
+        places = np.full(len(hashes), -1, np.int64)
+        places[ends] = tables[0].find(keys)[inverse]
+        for size, (above, below) in enumerate(zip(tables, tables[1:]), 3):
+            ends = np.flatnonzero(into >= size - 1)
+            places[ends] = _next_places(above, below, places[ends - 1], numbers[ends])
+        ends = np.flatnonzero(into >= n - 1)
+        return tables[-1].followed(places[ends - 1], numbers[ends])
+
+    def rows(kept):
+        parts, keys = map(np.concatenate, zip(*kept))
+        order = np.lexsort((keys, parts))
+        parts, keys = parts[order], keys[order]
+        first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (parts[1:] != parts[:-1]))[:len(keys)])
+        return tallies.to_rows(keys[first], np.diff(np.append(first, len(keys)))[:, None], parts[first])
+
+    def send(batches):
+        kept, size = [], 0
+        for part in text_slices(batches):
+            kept.append(grams_of(part.column("text")))
+            size += len(kept[-1][0])
+            if size >= GATHERED:
+                yield rows(kept)
+                kept, size = [], 0
+        if size:
+            yield rows(kept)
+
+    def store(table):
+        part = table["part"][0].as_py()
+        keys, sums = tallies.from_rows(table, 1)
+        counts = sums[:, 0]
+        save_array(f"{folder}/{n}-grams/{part:05d}.keys", keys)
+        save_array(f"{folder}/{n}-grams/{part:05d}.counts", counts.astype(np.uint32))
+        contexts = len(_gram_tables(folder, bits, n - 1, False)[-1].parts[part]["keys"])
+        context = (keys >> np.uint64(32)).astype(np.int64)
+        followers = np.bincount(context * 3 + np.minimum(counts, 3) - 1, minlength=3 * contexts)
+        save_array(f"{folder}/{n - 1}-grams/{part:05d}.followers", followers.astype(np.uint32))
+        return pa.table({"seen": [np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()]})
+
+    found = map_groups(map_batches(texts, send, tallies.SCHEMA), "part", store, "seen array<long>").collect()
+    return _discounts(*np.sum([r["seen"] for r in found], 0).tolist()) if found else _discounts(0, 0, 0, 0)
+
+
+def train_model(texts: DataFrame, order: int = 3) -> NgramModel:
+    """Count a model of runs of up to ``order`` words, two or more, over column ``text`` of all rows.
+
+    Nulls count as empty texts.
+    """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
     spark = texts.sparkSession
-    folder = new_work_dir(spark, "pair-model")
+    folder = new_work_dir(spark, "ngram-model")
     texts = texts.select("text")
     word_bits = max(0, (texts.rdd.getNumPartitions() - 1).bit_length())
 
@@ -242,8 +364,8 @@ def train_pair_model(texts: DataFrame) -> PairModel:
         counts = sums[:, 0]
         keys = mix(plain)
         order = np.argsort(keys)
-        save_array(f"{folder}/pairs/{part:05d}.keys", keys[order])
-        save_array(f"{folder}/pairs/{part:05d}.counts", counts[order].astype(np.uint32))
+        save_array(f"{folder}/2-grams/{part:05d}.keys", keys[order])
+        save_array(f"{folder}/2-grams/{part:05d}.counts", counts[order].astype(np.uint32))
         followers = np.zeros((len(plain), STATS), np.int64)
         followers[np.arange(len(plain)), np.minimum(counts, 5) - 1] = 1
         left, stats = tallies.summed(plain >> np.uint64(32), followers)
@@ -270,11 +392,12 @@ def train_pair_model(texts: DataFrame) -> PairModel:
     word_d = _discounts(*before[:4].tolist())
     n = int(pairs.sum())
     freed = (before[0] * word_d[0] + before[1] * word_d[1] + before[2:].sum() * word_d[2]) / n if n else 1.0
-    return PairModel(folder, word_bits, pair_bits, tokens, sum(r["words"] for r in word_parts),
-                     _discounts(*pairs[:4].tolist()), word_d, n, float(freed))
+    longer = tuple(_count_longer(texts, folder, word_bits, pair_bits, size) for size in range(3, order + 1))
+    return NgramModel(folder, word_bits, pair_bits, tokens, sum(r["words"] for r in word_parts),
+                      _discounts(*pairs[:4].tolist()), word_d, n, float(freed), order, longer)
 
 
-def score_texts(docs: DataFrame, model: PairModel) -> DataFrame:
+def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     """Log10 probabilities of every row of ``docs`` (doc_id, text).
 
     Returns doc_id, n_tokens (words and the end mark), n_known (tokens seen in training),

@@ -1,4 +1,4 @@
-"""The word-pair model against a plain dictionary version."""
+"""The n-gram model against a plain dictionary version."""
 
 import math
 import re
@@ -10,7 +10,7 @@ from made_documents import made_texts
 from shoptrail.llm import ngram_model
 
 
-def plain_model(texts):
+def plain_model(texts, order=2):
     def tokens(text):
         lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
         return ["<s>", *re.findall(r"[^\x20\x09-\x0D]+", lower), "</s>"]
@@ -38,14 +38,33 @@ def plain_model(texts):
         weight = sum(d[k] * n for k, n in follow[v].items()) / total[v]
         return (c - d[min(c, 3)]) / total[v] + weight * alone(w)
 
-    return tokens, words, chance
+    grams = Counter(tuple(tokens(t)[i:i + n]) for t in texts for n in range(2, order + 1) for i in range(len(tokens(t)) - n + 1))
+    follow_all, sums = defaultdict(Counter), Counter()
+    for g, c in grams.items():
+        follow_all[g[:-1]][min(c, 3)] += 1
+        sums[g[:-1]] += c
+    cuts = {n: (0, *ngram_model._discounts(*[sum(c == k and len(g) == n for g, c in grams.items()) for k in (1, 2, 3, 4)]))
+            for n in range(3, order + 1)}
 
+    def longer(*gram):
+        if len(gram) == 2:
+            return chance(*gram)
+        context, c = gram[:-1], grams[gram]
+        if not sums[context]:
+            return longer(*gram[1:])
+        cut = cuts[len(gram)]
+        return (c - cut[min(c, 3)] + sum(cut[k] * n for k, n in follow_all[context].items()) * longer(*gram[1:])) / sums[context]
 
-def test_scores_equal_the_plain_model(spark, made_texts):
+    return tokens, words, longer
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_equal_the_plain_model(spark, made_texts, monkeypatch, order):
+    monkeypatch.setattr(ngram_model, "PART_TOKENS", 1000)
     docs = spark.createDataFrame(list(enumerate(made_texts)), "doc_id long, text string").repartition(3)
     trained = [t for i, t in enumerate(made_texts) if i % 3]
-    model = ngram_model.train_pair_model(docs.where("doc_id % 3 != 0"))
-    tokens, words, chance = plain_model(trained)
+    model = ngram_model.train_model(docs.where("doc_id % 3 != 0"), order)
+    tokens, words, chance = plain_model(trained, order)
     n = sum(words.values())
     rows = ngram_model.score_texts(docs, model).collect()
     assert len(rows) == len(made_texts)
@@ -53,7 +72,7 @@ def test_scores_equal_the_plain_model(spark, made_texts):
         t = tokens(made_texts[r["doc_id"]])
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(t) - 1, sum(w in words for w in t[1:]), n)
         assert r["base_score"] == pytest.approx(sum(math.log10((words[w] + 1) / (n + len(words) + 1)) for w in t[1:]))
-        assert r["score"] == pytest.approx(sum(math.log10(chance(*p)) for p in zip(t, t[1:])))
+        assert r["score"] == pytest.approx(sum(math.log10(chance(*t[max(0, i - order + 1):i + 1])) for i in range(1, len(t))))
 
 
 def test_probabilities_add_up(made_texts):
@@ -64,5 +83,5 @@ def test_probabilities_add_up(made_texts):
 
 def test_without_training_texts_every_token_is_certain_to_be_unknown(spark):
     docs = spark.createDataFrame([(1, "a b"), (None, None)], "doc_id long, text string")
-    rows = ngram_model.score_texts(docs, ngram_model.train_pair_model(docs.where("false"))).collect()
+    rows = ngram_model.score_texts(docs, ngram_model.train_model(docs.where("false"))).collect()
     assert [(r["n_tokens"], r["n_known"], r["base_score"], r["score"]) for r in rows] == [(3, 0, 0, 0), (1, 0, 0, 0)]
