@@ -20,9 +20,13 @@ from shoptrail.sources.tables import read_table
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose language can be told; texts that are null or have no letter go.
 
-    The languages are learned from the documents' own ``lang`` column.
+    The languages are learned from the documents' own ``lang`` column.  Where it names
+    none, every text with a letter stays.
     """
-    found = language.detect_languages(docs, language.train_languages(docs))
+    field = language.train_languages(docs)
+    if not field.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.detect_languages(docs, field)
     rejected = found.where((F.col("lang_pred") == language.UNKNOWN) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
     return docs.where(F.col("text").isNotNull()).join(rejected, "doc_id", "left_anti").select(*docs.columns)
 

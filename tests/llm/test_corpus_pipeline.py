@@ -31,6 +31,11 @@ def test_stages(spark, tmp_path):
     assert sorted(r["doc_id"] for r in result) == kept[3]
 
 
+def test_texts_stay_where_no_language_is_named(spark):
+    docs = spark.createDataFrame([(1, "some words", None, "s", 1), (2, "12 34", None, "s", 1), (3, None, None, "s", 1)], SCHEMA)
+    assert [r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
+
+
 def test_empty_documents(spark, tmp_path):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
