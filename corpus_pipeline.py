@@ -52,11 +52,14 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """Documents as often as the mix takes them, up to three times.
 
     A document that the mix takes in part counts as a whole when at least half is taken.
+    Rows without a doc_id are told apart by their text.
     """
-    taken = mixing.mix_sources(docs).where(F.col("taken") > 0)
-    copies = taken.groupBy("doc_id").agg((F.sum("taken") / F.sum("size")).alias("times"))
+    columns = docs.columns
+    docs = docs.withColumn("row", F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text")))
+    taken = mixing.mix_sources(docs.select(F.col("row").alias("doc_id"), "text", "source")).where(F.col("taken") > 0)
+    copies = taken.groupBy(F.col("doc_id").alias("row")).agg((F.sum("taken") / F.sum("size")).alias("times"))
     times = F.floor(F.col("times") + 0.5).cast("int")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.array_repeat(F.lit(1), times))).select(*docs.columns)
+    return docs.join(copies, "row").withColumn("copy", F.explode(F.array_repeat(F.lit(1), times))).select(*columns)
 
 
 def token_output(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -36,6 +36,12 @@ def test_texts_stay_where_no_language_is_named(spark):
     assert [r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
 
 
+def test_the_mix_takes_rows_without_an_id(spark):
+    rows = [(i if i % 2 else None, f"text{i} " * 64, "aa", "s0", 1) for i in range(10)]
+    taken = corpus_pipeline.mixed_sources(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted(r["text"] for r in taken) == sorted(r[1] for r in rows)
+
+
 def test_empty_documents(spark, tmp_path):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
