@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import decontaminate, language, mixing, ngram_model, quality, secrets, simhash, token_files
+from shoptrail.llm import decontaminate, language, merkle, mixing, ngram_model, quality, secrets, simhash, token_files
 from shoptrail.session import new_work_dir
 from shoptrail.sources.tables import read_table
 
@@ -75,3 +75,19 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix by source weights takes."""
     return mixing.mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proof of every document in a Merkle manifest, and whether it holds after some documents were altered.
+
+    A seventh of the documents (by crc32 of the id) get a wrong ``n_chars``, where they have one.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    altered = F.when(fold(7) == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    leaf, changed = (merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+                     for n_chars in (F.col("n_chars"), altered))
+    changed = F.when(fold(7) == 0, changed).otherwise(leaf)
+    proofs = merkle.prove_rows(docs.select(F.col("lang").alias("tree"), F.col("doc_id").alias("id"), leaf.alias("leaf"),
+                                           changed.alias("changed")))
+    return proofs.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"),
+                         F.col("changed_root").alias("folded_root"), (F.col("changed_root") == F.col("root")).alias("verified"))
