@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import decontaminate, language, merkle, mixing, ngram_model, quality, secrets, simhash, token_files
+from shoptrail.llm import decontaminate, language, merkle, mixing, ngram_model, quality, secrets, simhash, token_files, whitening
 from shoptrail.session import new_work_dir
 from shoptrail.sources.tables import read_table
 
@@ -91,3 +91,16 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
                                            changed.alias("changed")))
     return proofs.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"),
                          F.col("changed_root").alias("folded_root"), (F.col("changed_root") == F.col("root")).alias("verified"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 32) -> DataFrame:
+    """Every embedding on the largest components of all embeddings, each with variance 1."""
+    vectors = whitening.usable_vectors(read_table(spark, data_dir, "embeddings")
+                                       .select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector")))
+    fit = whitening.fit_whitening(vectors, components)
+    error = whitening.identity_error(vectors, fit)
+    explained = F.array(*[F.lit(float(e)) for e in fit.explained])
+    rows = whitening.whiten(vectors, fit).select("id", "deviation", F.posexplode("whitened").alias("at", "white"))
+    return rows.select(F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), F.lit(fit.rows).cast("long").alias("n"),
+                       "deviation", F.col("white").alias("whitened"), F.get(explained, F.col("at")).cast("double").alias("explained"),
+                       F.lit(error).alias("identity_error"))
