@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import decontaminate, language, merkle, mixing, ngram_model, quality, secrets, simhash, token_files, whitening
+from shoptrail.llm import decontaminate, language, merkle, mixing, nearest, ngram_model, quality, secrets, simhash, token_files, whitening
+from shoptrail.llm.vectors import usable_vectors
 from shoptrail.session import new_work_dir
 from shoptrail.sources.tables import read_table
 
@@ -93,10 +94,20 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("changed_root").alias("folded_root"), (F.col("changed_root") == F.col("root")).alias("verified"))
 
 
+def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str, neighbours: int = 20) -> DataFrame:
+    """The embeddings nearest to every twentieth one, by inner product."""
+    vectors = _embeddings(spark, data_dir)
+    found = nearest.nearest_vectors(vectors, vectors.where(F.col("id") % 20 == 0), neighbours)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
 def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 32) -> DataFrame:
     """Every embedding on the largest components of all embeddings, each with variance 1."""
-    vectors = whitening.usable_vectors(read_table(spark, data_dir, "embeddings")
-                                       .select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector")))
+    vectors = usable_vectors(_embeddings(spark, data_dir), whitening.LARGEST)
     fit = whitening.fit_whitening(vectors, components)
     error = whitening.identity_error(vectors, fit)
     explained = F.array(*[F.lit(float(e)) for e in fit.explained])

@@ -25,12 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import map_batches
+from shoptrail.llm.vectors import entries
 
 SCALE, SHIFT = 64, 1_000_000
 #: Products of entries below 2^20 add up exactly in a double over this many rows.
 LIMB, ROWS = 20, 1 << 12
-#: An entry of 2^40 or more after scaling is no embedding's; its row takes no part.
-LARGEST = 1 << 40
+#: Larger entries are no embedding's, and their products would outgrow Spark's decimals.
+LARGEST = float(1 << 34)
 DIGITS = 60
 
 
@@ -46,25 +47,9 @@ class Whitening:
     explained: np.ndarray
 
 
-def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """Rows (id, vector) that can be whitened: no null, no null or non-finite entry, all of one length.
-
-    Where lengths differ, the most frequent one counts (of equally frequent ones the longest).
-    """
-    vector = F.col("vector")
-    fine = F.forall(vector, lambda c: c.isNotNull() & (F.abs(c) * SCALE < LARGEST))
-    kept = vectors.select("id", vector.cast("array<double>").alias("vector")).where(vector.isNotNull() & (F.size(vector) > 0) & fine)
-    lengths = kept.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
-    return kept.where(F.size("vector") == (lengths["length"] if lengths else 0))
-
-
-def _entries(column: pa.Array, length: int) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, length)
-
-
 def _whole(values: np.ndarray) -> np.ndarray:
     """floor(64 c) per entry; the constant added to every entry changes no scatter and is left out here."""
-    return np.floor(values * SCALE).astype(np.int64)
+    return np.floor(values.astype(float) * SCALE).astype(np.int64)
 
 
 def exact_products(x: np.ndarray) -> np.ndarray:
@@ -88,7 +73,7 @@ def _sum_cells(vectors: DataFrame, length: int, cells) -> dict[int, int]:
         total = None
         for batch in batches:
             if batch.num_rows:
-                found = cells(_entries(batch.column("vector"), length))
+                found = cells(entries(batch.column("vector"), length))
                 total = found if total is None else total + found
         if total is not None:
             yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int32()),
@@ -288,7 +273,7 @@ def null_vectors(matrix: np.ndarray, value: Decimal, count: int, digits: int = D
 
 
 def fit_whitening(vectors: DataFrame, most: int = 32) -> Whitening:
-    """The ``most`` largest components of all ``vectors`` (from ``usable_vectors``).
+    """The ``most`` largest components of all ``vectors`` (from ``usable_vectors`` with ``LARGEST``).
 
     Components without any variance are left out, so there may be fewer, or none for a
     single row or an empty table.  The value is that of the covariance (divisor n).
@@ -340,7 +325,7 @@ def identity_error(vectors: DataFrame, fit: Whitening) -> float:
     def run(batches):
         total, rows = 0, 0
         for batch in batches:
-            white = project(_entries(batch.column("vector"), fit.length))[1]
+            white = project(entries(batch.column("vector"), fit.length))[1]
             white = np.column_stack([np.ones(len(white)), white])
             total, rows = total + white.T @ white, rows + len(white)
         if rows:
@@ -361,7 +346,7 @@ def whiten(vectors: DataFrame, fit: Whitening) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            centred, white = project(_entries(batch.column("vector"), fit.length))
+            centred, white = project(entries(batch.column("vector"), fit.length))
             small = centred.dtype != object and np.abs(centred).max(initial=0) < isqrt((1 << 62) // fit.length)
             squares = ((centred if small else centred.astype(object)) ** 2).sum(axis=1).tolist()
             squares = pa.array([v if v < 1 << 63 else None for v in squares], pa.int64())

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from shoptrail.llm import whitening
+from shoptrail.llm.vectors import usable_vectors
 
 
 def table(spark, vectors):
@@ -50,8 +51,8 @@ def test_equals_numpy(spark, copies):
     rng = np.random.default_rng(3)
     v = rng.normal(0, 1, (300, 6)) @ rng.normal(0, 1, (6, 6))
     v[:, :copies] = v[:, 3:3 + copies]  # repeated columns leave components without variance
-    bad = [None, [], [1.0, None, 2.0, 3.0, 4.0, 5.0], [float("nan")] * 6, [float("inf")] * 6, [1.0, 2.0]]
-    vectors = whitening.usable_vectors(table(spark, [*v.tolist(), *bad]))
+    bad = [None, [], [1.0, None, 2.0, 3.0, 4.0, 5.0], [float("nan")] * 6, [float("inf")] * 6, [1e30] * 6, [1.0, 2.0]]
+    vectors = usable_vectors(table(spark, [*v.tolist(), *bad]), whitening.LARGEST)
     fit = whitening.fit_whitening(vectors, 5)
     x = np.floor(64 * v) + whitening.SHIFT
     values, axes = np.linalg.eigh(np.cov(x.T, bias=True))
@@ -69,6 +70,6 @@ def test_equals_numpy(spark, copies):
 
 def test_no_variance(spark):
     for vectors in ([], [[1.0, 2.0]], [[1.0, 2.0]] * 4):
-        usable = whitening.usable_vectors(table(spark, vectors))
+        usable = usable_vectors(table(spark, vectors))
         fit = whitening.fit_whitening(usable)
         assert fit.rows == len(vectors) and not len(fit.values) and whitening.identity_error(usable, fit) == 0
