@@ -13,7 +13,8 @@ Tree rules (those of a lenient HTML tree builder):
 * elements still open at the end of the input are closed there, so a
   truncated page keeps the text it has;
 * text is the concatenation of descendant text nodes with entities decoded;
-  a text node made only of white space counts as a single newline (outside
+  a text node made only of white space counts as a single newline if it holds one,
+  else as the selector's ``blank``, by default a single space (outside
   ``pre``/``textarea``); comments, scripts and styles add no text.
 
 Class matching follows the two ways shop pages are queried: ``token`` matches
@@ -58,7 +59,8 @@ class Selector:
     """Elements of one tag (``None``: any) and class, in document order.
 
     ``first`` keeps only the first match; ``text`` collects descendant text;
-    ``keep`` names the attributes to keep (``None``: all of them).
+    ``keep`` names the attributes to keep (``None``: all of them); ``blank`` is what
+    a text node of white space without a newline becomes.
     """
     name: str
     tag: str | None
@@ -68,6 +70,7 @@ class Selector:
     first: bool = False
     text: bool = True
     keep: tuple | None = None
+    blank: str = " "
 
 
 def class_matches(value: str | None, cls: str | None, mode: str) -> bool:
@@ -81,10 +84,11 @@ def class_matches(value: str | None, cls: str | None, mode: str) -> bool:
 
 
 class _Match:
-    __slots__ = ("parts", "attrs", "idx", "last")
+    __slots__ = ("parts", "attrs", "idx", "last", "blank")
 
-    def __init__(self, parts, attrs, idx):
+    def __init__(self, parts, attrs, idx, blank):
         self.parts = parts
+        self.blank = blank
         self.attrs = attrs
         self.idx = idx
         self.last = idx
@@ -126,10 +130,11 @@ class PageScanner(HTMLParser):
         self.pending = []
         if self.no_text or not self.capturing:
             return
-        if not self.keep_space and not text.strip(ASCII_SPACE):
-            text = "\n"
+        blank = not self.keep_space and not text.strip(ASCII_SPACE)
+        if blank and "\n" in text:
+            text, blank = "\n", False
         for m in self.capturing:
-            m.parts.append(text)
+            m.parts.append(m.blank if blank else text)
 
     def handle_comment(self, data):
         self._flush()
@@ -189,7 +194,7 @@ class PageScanner(HTMLParser):
             if not class_matches(cls, s.cls, s.mode):
                 continue
             kept = amap if s.keep is None else {k: amap[k] for k in s.keep if k in amap}
-            m = _Match([] if s.text else None, kept, idx)
+            m = _Match([] if s.text else None, kept, idx, s.blank)
             self.results[i].append(m)
             entry.matches.append(m)
             if s.text:

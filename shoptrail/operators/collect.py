@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions import text as T
 from shoptrail.operators import pages as P
+from shoptrail.session import cut_lineage
 
 # Description labels and the raw detail columns they fill.
 KNOWN_LABELS = {
@@ -148,6 +149,12 @@ def seed_swatches(seeds: DataFrame, parsed: DataFrame) -> DataFrame:
                     "s.is_active"))
 
 
+def followed_listing(runs: DataFrame, parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Listing rows and the swatches of their product pages, computed once for jobs that use them repeatedly."""
+    listing = cut_lineage(collect_listing(runs, parsed))
+    return listing, cut_lineage(seed_swatches(seed_occurrences(listing), parsed))
+
+
 def variant_fanout(listing: DataFrame, parsed: DataFrame) -> DataFrame:
     """Seed-to-variant visits: each listed tile with each swatch on its page."""
     seeds = seed_occurrences(listing)
@@ -169,7 +176,7 @@ def variant_attributes(parsed: DataFrame) -> DataFrame:
     gives its pos-th value, else its last one, and null when absent.
     """
     prods = parsed.where(P.is_product_page())
-    items = P.item_array()
+    items = P.item_array("item_lines")
     base = prods.select("run_ts", "url", items.alias("_items"),
                         P._first("headline")["text"].alias("product_name"),
                         P._first("price_box")["text"].alias("price_text"))
@@ -197,14 +204,15 @@ DETAIL_OUTPUT = ["run_ts", "seed_id", "product_id", "composition", "fit", "produ
                  "color_name", "style_id", "color_id", "scrapy_datetime"]
 
 
-def collect_details(listing: DataFrame, parsed: DataFrame) -> DataFrame:
+def collect_details(listing: DataFrame, parsed: DataFrame, swatches: DataFrame | None = None) -> DataFrame:
     """Raw attribute rows: one per seed occurrence, visited variant and attribute line.
 
     The colour is the seed page's swatch colour of the article number printed
     on the variant page (left join; null when the seed offers no such swatch).
     """
     seeds = seed_occurrences(listing)
-    swatches = seed_swatches(seeds, parsed)
+    if swatches is None:
+        swatches = seed_swatches(seeds, parsed)
     visits = (seeds.join(swatches, ["run_ts", "seed_id"])
               .select("run_ts", "seed_id", T.product_url("product_id").alias("url")))
     attrs = variant_attributes(parsed)
@@ -221,36 +229,36 @@ def collect_details(listing: DataFrame, parsed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- needed pages and rejects
 
-def needed_pages(runs: DataFrame, parsed: DataFrame) -> DataFrame:
+def needed_pages(runs: DataFrame, parsed: DataFrame, listing: DataFrame, swatches: DataFrame) -> DataFrame:
     """Every (run_ts, url) a run needs, with its kind and whether it was reached as a seed."""
     pages = listing_pages(runs, parsed)
     cats = pages.select("run_ts", F.col("category_url").alias("url"), F.lit("category").alias("kind"))
     lists = (pages.where(F.col("listing_url").isNotNull())
              .select("run_ts", F.col("listing_url").alias("url"), F.lit("listing").alias("kind")))
-    listing = collect_listing(runs, parsed)
-    seeds = seed_occurrences(listing)
-    seed_urls = seeds.select("run_ts", F.col("seed_url").alias("url"), F.lit("seed").alias("kind"))
-    swatches = seed_swatches(seeds, parsed).where(F.col("product_id").isNotNull())
-    variants = swatches.select("run_ts", T.product_url("product_id").alias("url"),
+    seed_urls = seed_occurrences(listing).select("run_ts", F.col("seed_url").alias("url"), F.lit("seed").alias("kind"))
+    variants = swatches.where(F.col("product_id").isNotNull()).select("run_ts", T.product_url("product_id").alias("url"),
                                F.lit("variant").alias("kind"))
     return (cats.unionByName(lists).unionByName(seed_urls).unionByName(variants)
             .groupBy("run_ts", "url")
             .agg(F.array_sort(F.collect_set("kind")).alias("kinds")))
 
 
-def page_lookup(runs: DataFrame, pages: DataFrame, parsed: DataFrame) -> DataFrame:
+def page_lookup(runs: DataFrame, pages: DataFrame, parsed: DataFrame, listing: DataFrame, swatches: DataFrame) -> DataFrame:
     """Needed pages with their chosen archived fetch, or found = false."""
-    need = needed_pages(runs, parsed)
+    need = needed_pages(runs, parsed, listing, swatches)
     got = pages.select("run_ts", "url", "page_id", "html")
     return (need.join(got, ["run_ts", "url"], "left")
             .select("run_ts", "url", F.col("page_id").isNotNull().alias("found"),
                     "page_id", "html"))
 
 
-def reject_report(runs: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Pages a run needed but could not use, one row per reason."""
-    need = needed_pages(runs, parsed)
-    items = P.item_array()
+def reject_report(runs: DataFrame, parsed: DataFrame, listing: DataFrame, swatches: DataFrame) -> DataFrame:
+    """Pages a run needed but could not use, one row per reason.
+
+    A category's own page only gives the item total, its one-request listing only the tiles.
+    """
+    need = needed_pages(runs, parsed, listing, swatches)
+    items = P.item_array("item_lines")
     labels = F.transform(items, lambda it: it["label"])
     known = F.array(*[F.lit(x) for x in KNOWN_LABELS])
     art = F.get(F.filter(items, lambda it: it["label"] == F.lit("Art. No.")), 0)["vals"]
@@ -267,13 +275,12 @@ def reject_report(runs: DataFrame, parsed: DataFrame) -> DataFrame:
         F.exists(labels, lambda x: ~F.array_contains(known, x)).alias("unknown_label"),
     )
     j = need.join(page, ["run_ts", "url"], "left")
-    is_cat = F.array_contains("kinds", "category") | F.array_contains("kinds", "listing")
     is_prod = F.array_contains("kinds", "seed") | F.array_contains("kinds", "variant")
     found = F.col("_found").isNotNull()
     checks = [
         ("missing", ~found),
-        ("no_total", found & is_cat & F.col("no_total")),
-        ("no_list", found & is_cat & F.col("no_list")),
+        ("no_total", found & F.array_contains("kinds", "category") & F.col("no_total")),
+        ("no_list", found & F.array_contains("kinds", "listing") & F.col("no_list")),
         ("no_headline", found & is_prod & F.col("no_headline")),
         ("no_price", found & is_prod & F.col("no_price")),
         ("no_swatches", found & F.array_contains("kinds", "seed") & F.col("no_swatches")),

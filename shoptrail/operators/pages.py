@@ -39,6 +39,8 @@ PAGE_SELECTORS = [
     Selector("headline", "h1", "primary product-item-headline", "exact", first=True, keep=()),
     Selector("price_box", "div", "primary-row product-item-price", "exact", first=True, keep=()),
     Selector("items", "div", "pdp-description-list-item", "token", keep=()),
+    # The same blocks as the attribute rows read them: every gap between elements ends a line.
+    Selector("item_lines", "div", "pdp-description-list-item", "token", keep=(), blank="\n"),
 ]
 
 # Both prices that a listed tile may show.

@@ -240,7 +240,7 @@ def attribute_rows(parsed: DataFrame, carry=()) -> DataFrame:
     """
     prods = parsed.where(P.is_product_page())
     carried = [c.alias(n) for n, c in dict(carry).items()]
-    blocks = prods.select("run_ts", "url", *carried, P.item_array().alias("_items"))
+    blocks = prods.select("run_ts", "url", *carried, P.item_array("item_lines").alias("_items"))
     longest = F.aggregate("_items", F.lit(0), lambda acc, it: F.greatest(acc, F.size(it["vals"])))
     with_pos = (blocks.withColumn("_n", longest).where(F.col("_n") > 0)
                 .withColumn("pos", F.explode(F.sequence(F.lit(0), F.col("_n") - 1))))

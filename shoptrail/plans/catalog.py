@@ -38,10 +38,10 @@ def crawl_snapshot(runs: DataFrame, archive: DataFrame):
     """Snapshot rows, rejects and parsed pages of the given runs' archived pages."""
     pages = P.page_dedup(restrict_runs(archive, runs))
     parsed = cut_lineage(P.parse_pages(pages))
-    listing = CL.collect_listing(runs, parsed)
-    details = CL.collect_details(listing, parsed)
+    listing, swatches = CL.followed_listing(runs, parsed)
+    details = CL.collect_details(listing, parsed, swatches)
     snapshot = snapshot_with_run_id(C.clean_products(details))
-    rejects = CL.reject_report(runs, parsed)
+    rejects = CL.reject_report(runs, parsed, listing, swatches)
     return snapshot, rejects, parsed, listing
 
 
@@ -156,7 +156,7 @@ def unified_history(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "unified_history")
     rows = unified_rows(spark, data_dir, f"{work}/rejects")
     cols = ["source"] + [c for c in ["run_id"] + SNAPSHOT_COLUMNS]
-    rows.select(*cols).write.mode("append").partitionBy("run_id").parquet(f"{work}/history")
+    rows.select(*cols).hint("rebalance", "run_id").write.mode("append").partitionBy("run_id").parquet(f"{work}/history")
     out = spark.read.parquet(f"{work}/history")
     return out.select(*[F.col(c) for c in cols])
 
@@ -165,10 +165,13 @@ def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per run: fetches, usable pages, seeds, snapshot rows, rejects, status."""
     runs = tables.crawl_runs(spark, data_dir)
     archive = tables.page_archive(spark, data_dir)
-    snapshot, rejects, _, listing = crawl_snapshot(runs, archive)
-    keys = archive.select("run_ts").union(runs.select("run_ts")).distinct()
+    snapshot, rejects, parsed, listing = crawl_snapshot(runs, archive)
+    keys = cut_lineage(archive.select("run_ts").union(runs.select("run_ts")).distinct())
+    # Runs without any manifest are few; only their pages have not been read yet.
+    unlisted = [r["run_ts"] for r in keys.join(runs, "run_ts", "left_anti").collect()]
+    pages = parsed.select("run_ts").union(P.page_winners(archive.where(F.col("run_ts").isin(unlisted))).select("run_ts"))
     fetches = archive.groupBy("run_ts").agg(F.count(F.lit(1)).alias("fetches"))
-    usable = P.page_winners(archive).groupBy("run_ts").agg(F.count(F.lit(1)).alias("usable_pages"))
+    usable = pages.groupBy("run_ts").agg(F.count(F.lit(1)).alias("usable_pages"))
     seeds = (listing.where(F.col("product_id").isNotNull()).groupBy("run_ts")
              .agg(F.count_distinct("product_id").alias("seeds")))
     snap = (snapshot.withColumn("run_ts", F.to_timestamp_ntz(F.col("run_id").cast("string"),

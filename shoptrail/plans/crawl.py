@@ -56,7 +56,7 @@ def html_select(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def variant_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CL.variant_attributes(parsed_archive(spark, data_dir, P.is_product_page(), only=("headline", "price_box", "items")))
+    return CL.variant_attributes(parsed_archive(spark, data_dir, P.is_product_page(), only=("headline", "price_box", "item_lines")))
 
 
 def label_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,17 +142,18 @@ def variant_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_details(spark: SparkSession, data_dir: str) -> DataFrame:
     runs, parsed = _listing_inputs(spark, data_dir, cut=True)
-    CL.reject_report(runs, parsed).write.parquet(new_work_dir(spark, "collect_details") + "/rejects")
-    return CL.collect_details(CL.collect_listing(runs, parsed), parsed)
+    listing, swatches = CL.followed_listing(runs, parsed)
+    CL.reject_report(runs, parsed, listing, swatches).write.parquet(new_work_dir(spark, "collect_details") + "/rejects")
+    return CL.collect_details(listing, parsed, swatches)
 
 
 def page_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = tables.crawl_runs(spark, data_dir)
     pages = P.page_dedup(tables.page_archive(spark, data_dir))
     parsed = cut_lineage(P.parse_pages(pages))
-    return CL.page_lookup(runs, pages, parsed)
+    return CL.page_lookup(runs, pages, parsed, *CL.followed_listing(runs, parsed))
 
 
 def reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     runs, parsed = _listing_inputs(spark, data_dir, cut=True)
-    return CL.reject_report(runs, parsed)
+    return CL.reject_report(runs, parsed, *CL.followed_listing(runs, parsed))

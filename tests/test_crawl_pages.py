@@ -234,3 +234,56 @@ def test_price_token_audit_equals_a_plain_reading(spark):
             want.append((r.run_ts, r.url, text, token, full, len(found)))
     got = A.price_token_audit(headers).collect()
     assert want and bag(got) == bag(want)
+
+
+# Made-up product page whose parts can be left out one by one.
+PARTS = {
+    "no_headline": '<h1 class="primary product-item-headline">Slim Jeans</h1>',
+    "no_price": '<div class="primary-row product-item-price">$ 24.99</div>',
+    "no_swatches": '<a class="filter-option miniature" data-articlecode="0000042001" data-color="Black"></a>',
+    "no_composition": '<div class="pdp-description-list-item">\n<dt>Composition</dt>\n<dd>Cotton 100%</dd></div>',
+    "no_article_number": '<div class="pdp-description-list-item">\n<dt>Art. No.</dt>\n<dd>0000042001</dd></div>',
+}
+EXTRA_LABEL = '<div class="pdp-description-list-item">\n<dt>fit</dt>\n<dd>Slim</dd></div>'
+
+
+def listing_page(ids, total="36", name="products-listing small"):
+    tiles = "".join(f'<article class="hm-product-item" data-articlecode="{i}"></article>' for i in ids)
+    return f'<h2 class="load-more-heading" data-total="{total}"></h2><ul class="{name}">{tiles}</ul>'
+
+
+def test_each_reason_to_reject_a_page(spark):
+    other, third = BASE + "men/chinos.html", BASE + "men/shorts.html"
+    products = {f"000000{n}001": "".join(p for name, p in PARTS.items() if name != missing)
+                for n, missing in enumerate(PARTS, 1)} | {"0000009001": "".join(PARTS.values()) + EXTRA_LABEL}
+    bodies = {
+        CATEGORY: listing_page([], name="no-list"),  # its list is not needed
+        CATEGORY + "?page-size=36": listing_page([*products, "0000077001"], total="none"),  # nor this page's total
+        other: listing_page([], total="many"),
+        third: listing_page([]),
+        third + "?page-size=36": listing_page([], name="no-list"),
+    } | {BASE + f"productpage.{i}.html": body for i, body in products.items()} | {BASE + "productpage.0000042001.html": "".join(PARTS.values())}
+    rows = [(n, RUN, url, RUN, 200, body, "c0") for n, (url, body) in enumerate(bodies.items())]
+    fetched = spark.createDataFrame(rows, PAGE_ARCHIVE)
+    manifest = spark.createDataFrame([(1, RUN, "c0", [CATEGORY, other, third], RUN, RUN, "complete", 5)], CRAWL_RUNS)
+    wanted = {(other, "no_total"), (third + "?page-size=36", "no_list"), (BASE + "productpage.0000077001.html", "missing"),
+              (BASE + "productpage.0000009001.html", "unknown_label")}
+    wanted |= {(BASE + f"productpage.{i}.html", reason) for i, reason in zip(products, PARTS)}
+    _, rejects, parsed, _ = crawl_snapshot(manifest, fetched)
+    assert {(r.url, r.reason) for r in rejects.collect()} == wanted and rejects.count() == len(wanted)
+
+    found = CL.page_lookup(manifest, P.page_dedup(fetched), parsed, *CL.followed_listing(manifest, parsed)).collect()
+    lost = BASE + "productpage.0000077001.html"
+    assert {r.url: (r.found, r.html) for r in found} == {url: (True, body) for url, body in bodies.items()} | {lost: (False, None)}
+
+
+def test_run_report_counts_the_rejects(spark, sf0001):
+    from shoptrail.plans import catalog
+    report = {r.run_ts: r for r in catalog.run_report(spark, sf0001).collect()}
+    rejects, pages = {}, {}
+    for r in crawl.reject_report(spark, sf0001).collect():
+        rejects[r.run_ts] = rejects.get(r.run_ts, 0) + 1
+    for r in crawl.page_dedup(spark, sf0001).groupBy("run_ts").count().collect():
+        pages[r["run_ts"]] = r["count"]
+    assert {ts: (r.rejects, r.usable_pages) for ts, r in report.items()} == {
+        ts: (rejects.get(ts, 0), pages.get(ts, 0)) for ts in report}

@@ -63,9 +63,11 @@ def test_product_page_text_and_exact_classes():
                                      "Spandex 2%\nPocket lining: Polyester 65%, Cotton 35%\n")
 
 
-def test_whitespace_only_text_is_one_newline():
-    sel = [Selector("d", "div", "x")]
-    assert scan_page('<div class="x"><b>a</b>   <b>b</b></div>', sel)[0][0]["text"] == "a\nb"
+def test_white_space_between_elements():
+    """One newline if it holds one, else a space, or a newline for selectors that read lines."""
+    html = '<div class="x"><b>$ 56.78</b>   <b>$ 79.99</b> \n\t <i>c</i></div>'
+    texts = [found[0]["text"] for found in scan_page(html, [Selector("d", "div", "x"), Selector("l", "div", "x", blank="\n")])]
+    assert texts == ["$ 56.78 $ 79.99\nc", "$ 56.78\n$ 79.99\nc"]
 
 
 def test_entities_comments_scripts_and_void_elements():
