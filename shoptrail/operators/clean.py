@@ -162,4 +162,26 @@ SELECT run_ts, product_id, composition, fit, product_safety, size, more_sustaina
 FROM scrape_details
 GROUP BY run_ts, product_id, composition, fit, product_safety, size, more_sustainable_materials,
          product_name, product_price, color_name, style_id, color_id, scrapy_datetime
-"""
\ No newline at end of file
+"""
+
+def late_corrections(details: DataFrame, hours: int = 12) -> DataFrame:
+    """Snapshot rows that change once rows landing over ``hours`` after their run are in.
+
+    ``removed`` rows were published from the rows in time but are no longer true, ``added``
+    ones are new or take their place.  Both snapshots are sets of rows, so one grouping of
+    their union tells which rows only one of them has.
+    """
+    in_time = F.col("loaded_at") <= F.col("run_ts") + F.expr(f"INTERVAL {hours} HOURS")
+    published = clean_products(details.where(in_time)).withColumn("final", F.lit(0))
+    both = published.unionByName(clean_products(details).withColumn("final", F.lit(1)))
+    rows = [c for c in both.columns if c != "final"]
+    return (both.groupBy(*rows).agg(F.min("final").alias("first"), F.max("final").alias("last")).where(F.col("first") == F.col("last"))
+            .select(F.when(F.col("last") == 1, "added").otherwise("removed").alias("change"), *rows))
+
+
+LATE_CORRECTIONS_SQL = f"""
+WITH final AS ({CLEAN_PRODUCTS_SQL}),
+published AS ({CLEAN_PRODUCTS_SQL.replace("FROM scrape_details", "FROM (SELECT * FROM scrape_details WHERE loaded_at <= run_ts + INTERVAL 12 HOUR)")})
+SELECT 'removed' AS change, * FROM (FROM published EXCEPT FROM final)
+UNION ALL SELECT 'added', * FROM (FROM final EXCEPT FROM published)
+"""

@@ -47,7 +47,8 @@ FROM trial_sales s ASOF LEFT JOIN o ON s.product_id = o.product_id AND s.offered
 """
 
 
-def _usable() -> Column:
+def usable_offer() -> Column:
+    """Offers with a price above 0 and a known number of pieces sold."""
     price = F.col("offer_price")
     return (price > 0) & (price < float("inf")) & (F.col("units_sold") >= 0)
 
@@ -57,7 +58,7 @@ def attribute_sales(sales: DataFrame, latest: DataFrame) -> DataFrame:
 
     An offer counts once under every value its article has in ``latest``.
     """
-    per_product = sales.where(_usable()).groupBy("product_id").agg(
+    per_product = sales.where(usable_offer()).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("offers"), F.sum("units_sold").alias("units"),
         F.sum(F.col("offer_price") * F.col("units_sold")).alias("revenue"))
     pairs = [F.struct(F.lit(name).alias("attribute"), F.col(column).alias("value")) for name, column in _ATTRIBUTES.items()]
@@ -97,7 +98,7 @@ def best_price(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     fifth of the offer times is held out.  The second result is one row with the held-out
     mean squared error and that of predicting each article's mean sales.
     """
-    usable = sales.where(_usable())
+    usable = sales.where(usable_offer())
     times = usable.select("offered_at").where(F.col("offered_at").isNotNull()).distinct()
     n = times.count()
     test = F.lit(False)
@@ -145,3 +146,20 @@ def _demand_curve(cells: DataFrame) -> Column:
     fitted = GeneralizedLinearRegression(family="poisson", link="log", weightCol="weight", offsetCol="offset").fit(rows)
     slope = float(fitted.coefficients[0])
     return F.col("level") * F.exp(F.lit(float(fitted.intercept)) + F.lit(slope) * F.col("relative_price"))
+
+
+def raw_material_needs(sales: DataFrame, fabrics: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pieces sold by raw material, each piece divided among the materials of its article.
+
+    An article's fabric is that of the latest run that has any.  The second result lists
+    the articles sold whose fabric is unknown, with their pieces.
+    """
+    per_run = fabrics.groupBy("product_id", "run_ts").agg(F.collect_list(F.struct("material", "share")).alias("parts"), F.sum("share").alias("whole"))
+    latest = per_run.groupBy("product_id").agg(F.max_by(F.struct("parts", "whole"), "run_ts").alias("fabric")) \
+        .select("product_id", "fabric.*").where(F.col("whole") > 0)
+    sold = sales.where(F.col("units_sold") >= 0).groupBy("product_id").agg(F.sum("units_sold").alias("pieces"))
+    parts = sold.join(latest, "product_id").select("pieces", "whole", F.explode("parts").alias("part"))
+    needs = parts.groupBy("part.material").agg(F.count_if(F.col("part.share") > 0).alias("products"),
+                                               F.sum(F.col("pieces") * F.col("part.share") / F.col("whole")).alias("pieces"))
+    total = F.sum("pieces").over(Window.partitionBy())  # one row per material
+    return needs.withColumn("need_share", F.try_divide("pieces", total)), sold.join(latest, "product_id", "left_anti")

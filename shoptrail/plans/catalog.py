@@ -13,6 +13,8 @@ from shoptrail.functions import text as T
 from shoptrail.operators import audit as A
 from shoptrail.operators import clean as C
 from shoptrail.operators import collect as CL
+from shoptrail.operators import history as H
+from shoptrail.operators import levels as L
 from shoptrail.operators import pages as P
 from shoptrail.schemas import SNAPSHOT_COLUMNS
 from shoptrail.session import cut_lineage, new_work_dir
@@ -161,6 +163,11 @@ def unified_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*[F.col(c) for c in cols])
 
 
+def competitor_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price level over the whole unified history."""
+    return L.competitor_price_index(H.repair_rows(unified_history(spark, data_dir)))
+
+
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per run: fetches, usable pages, seeds, snapshot rows, rejects, status."""
     runs = tables.crawl_runs(spark, data_dir)

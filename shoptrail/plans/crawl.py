@@ -64,6 +64,14 @@ def label_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.label_census(items)
 
 
+def unknown_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What pages say under unknown labels, written as a table sorted by label so that one label is found quickly."""
+    path = new_work_dir(spark, "unknown_attributes") + "/attributes"
+    found = A.unknown_attributes(description_items(spark, data_dir))
+    found.repartitionByRange("label", "product_id").sortWithinPartitions("label", "product_id").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def composition_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     items = P.description_items(parsed_archive(spark, data_dir, P.is_product_page(), only=("items",)))
     return A.composition_parts(items)

@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.operators import assortment as AS
 from shoptrail.operators import clean as C
 from shoptrail.operators import feed as FD
 from shoptrail.operators import history as H
+from shoptrail.operators import levels as L
+from shoptrail.operators import markdowns as M
 from shoptrail.session import new_work_dir
 from shoptrail.sources import tables
 
@@ -79,6 +82,30 @@ def markdown_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.markdown_events(_changes(spark, data_dir))
 
 
+def time_to_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    observations = _observations(spark, data_dir)
+    return M.time_to_markdown(observations, H.markdown_events(H.price_changes(observations)), _latest(spark, data_dir))
+
+
+def markdown_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AS.markdown_attributes(_latest(spark, data_dir), markdown_events(spark, data_dir))
+
+
+def price_regimes(spark: SparkSession, data_dir: str, penalty: float = 0.05) -> DataFrame:
+    return M.price_regimes(price_trend_by_fit(spark, data_dir), penalty)
+
+
+def run_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct products between any two run slots, from one stored sketch per slot."""
+    path = new_work_dir(spark, "run_sketches") + "/sketches"
+    L.add_run_sketches(H.repair_rows(tables.product_history(spark, data_dir)), path)  # repeated rows count once anyway
+    return L.products_between(spark, path)
+
+
+def late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.late_corrections(tables.scrape_details(spark, data_dir))
+
+
 def top_markdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.top_markdowns(_changes(spark, data_dir))
 
