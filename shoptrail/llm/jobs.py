@@ -51,8 +51,7 @@ def document_quality(spark: SparkSession, data_dir: str, accepted_from: float =
     """Quality score of every document, learned from the labels of four folds in five."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(fold(5) == 0, F.lit(False))
-    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "quality")
-    machine = quality.train_quality(docs.join(labels, "doc_id"))
+    machine = quality.train_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
     scores = quality.score_quality(docs, machine)
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= accepted_from).cast("int").alias("predicted"))

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import map_batches, text_bytes, text_slices
@@ -125,15 +125,17 @@ def fit(texts: list[str | None], labels: np.ndarray) -> Machine:
     return machine
 
 
-def train_quality(docs: DataFrame, sample: int = SAMPLE) -> Machine:
-    """Fit on ``docs`` (doc_id, text, quality), at most ``sample`` rows of each quality 0 and 1.
+def train_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Machine:
+    """Fit on ``docs`` (doc_id, text) with ``labels`` (doc_id, quality), at most ``sample`` of each quality 0 and 1.
 
-    The rows are chosen by a hash of their ids; rows without a quality are left out.
+    The documents are chosen by a hash of their ids, from ids alone; only then are their
+    texts looked up.  Other qualities are left out, and so are labels without a document.
     """
-    order = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
-    rows = (docs.where(F.col("quality").isin(0, 1)).select("doc_id", "text", "quality")
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample)
-            .orderBy("quality", "place").select("text", "quality").collect())
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
+    order = ["quality", F.xxhash64("doc_id"), "doc_id"]
+    bad, good = (known.where(F.col("quality") == q).orderBy(*order).limit(sample) for q in (0, 1))
+    rows = (docs.select("doc_id", "text").join(F.broadcast(bad.union(good)), "doc_id").groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
+            .orderBy(*order).collect())
     return fit([r["text"] for r in rows], np.array([r["quality"] for r in rows], float))
 
 

@@ -163,29 +163,41 @@ def read_records(files: DataFrame, payloads: bool = True) -> DataFrame:
     return map_batches(spread, run, RECORD)
 
 
+def _owners(records: DataFrame) -> DataFrame:
+    """Which capture each request and metadata record belongs to: record_id, capture.
+
+    Captures claim the records they are linked with, those claim the ones that name them,
+    and so on until nothing new is claimed.  Records that only name each other stay out.
+    """
+    names = cut_lineage(records.select("record_id", "type", "concurrent_to"))
+    main = F.col("type").isin(*PRIMARY)
+    captures = names.where(main).select(F.col("record_id").alias("capture")).distinct()
+    links = names.where(~main).select("record_id", F.explode("concurrent_to").alias("via"))
+    from_captures = names.where(main).select(F.explode("concurrent_to").alias("record_id"), F.col("record_id").alias("capture"))
+    claimed = (links.join(captures, F.col("via") == F.col("capture")).select("record_id", "capture").union(from_captures).distinct()
+               .join(captures.withColumnRenamed("capture", "record_id"), "record_id", "left_anti"))
+    found = new = cut_lineage(claimed)
+    while not new.isEmpty():
+        further = links.join(new.withColumnRenamed("record_id", "via"), "via").select("record_id", "capture").distinct()
+        new = cut_lineage(further.join(found, ["record_id", "capture"], "left_anti"))
+        found = found.union(new)
+    return found
+
+
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One row per capture: its main record, and the request and metadata records joined to it.
 
-    A record may name its capture through another one (metadata of a request), so links
-    are followed until they end at a main record.  Records that never reach one are left
-    out, and so are repeated record ids.  Columns: the main record's fields, ``request``
-    (struct or null) and ``metadata`` (array of structs, ordered by record id).
+    A record may name its capture through another one (metadata of a request), or the
+    capture may name the record.  Records that no capture reaches are left out, and so are
+    repeated record ids.  Columns: the main record's fields, ``request`` (struct or null)
+    and ``metadata`` (array of structs, ordered by record id).  ``records`` is read three
+    times; save it first where that is dear.
     """
-    main = records.where(F.col("type").isin(*PRIMARY))
-    rest = records.where(~F.col("type").isin(*PRIMARY)).select(
-        "record_id", "type", F.explode("concurrent_to").alias("to"),
-        F.struct("record_id", "target_uri", "http_head", "payload").alias("record"))
-    links = rest.select(F.col("record_id").alias("via"), F.col("to").alias("next")).distinct()
-    while True:
-        further = rest.join(links, F.col("to") == F.col("via"))
-        if further.isEmpty():
-            break
-        ends = rest.join(links.select("via").distinct(), F.col("to") == F.col("via"), "left_anti")
-        rest = cut_lineage(ends.unionByName(further.where(F.col("next") != F.col("record_id"))
-                                            .select("record_id", "type", F.col("next").alias("to"), "record")).distinct())
-    parts = rest.groupBy("to").agg(
-        F.min(F.when(F.col("type") == "request", F.col("record"))).alias("request"),
-        F.array_sort(F.collect_set(F.when(F.col("type") == "metadata", F.col("record")))).alias("metadata"))
-    return (main.drop("concurrent_to").dropDuplicates(["record_id"])
-            .join(parts, F.col("record_id") == F.col("to"), "left").drop("to")
+    main, record = F.col("type").isin(*PRIMARY), F.col("record")
+    rest = records.where(~main).select("record_id", "type", F.struct("record_id", "target_uri", "http_head", "payload").alias("record"))
+    parts = rest.join(_owners(records), "record_id").groupBy("capture").agg(
+        F.min(F.when(F.col("type") == "request", record)).alias("request"),
+        F.array_sort(F.collect_set(F.when(F.col("type") == "metadata", record))).alias("metadata"))
+    return (records.where(main).drop("concurrent_to").dropDuplicates(["record_id"])
+            .join(parts, F.col("record_id") == F.col("capture"), "left").drop("capture")
             .withColumn("metadata", F.coalesce("metadata", F.array())))

@@ -32,7 +32,8 @@ def test_held_out_accuracy(spark):
 
     rows = [(i, made(i % 4 > 0), int(i % 4 > 0)) for i in range(900)]
     schema = "doc_id long, text string, quality int"
-    machine = quality.train_quality(spark.createDataFrame(rows[:600] + [(1000, "x", None), (1001, None, 1)], schema))
+    known = spark.createDataFrame(rows[:600] + [(1000, "x", None), (1001, None, 1)], schema)
+    machine = quality.train_quality(known, known.union(spark.createDataFrame([(3000, "no document", 1)], schema)))
     scores = {r["doc_id"]: r["score"] for r in
               quality.score_quality(spark.createDataFrame(rows[600:] + [(2000, None, None), (2001, "", 0)], schema), machine).collect()}
     assert len(scores) == 302 and all(0 <= s <= 1 for s in scores.values()) and scores[2000] == scores[2001]
@@ -42,4 +43,4 @@ def test_held_out_accuracy(spark):
 def test_labels_of_one_kind_or_none(spark):
     docs = spark.createDataFrame([(1, "a b", 1), (2, None, 1)], "doc_id long, text string, quality int")
     for rows, low, high in ((docs, 0.9, 1), (docs.where("false"), 0.4, 0.6)):
-        assert all(low < r["score"] < high for r in quality.score_quality(docs, quality.train_quality(rows)).collect())
+        assert all(low < r["score"] < high for r in quality.score_quality(docs, quality.train_quality(docs, rows)).collect())

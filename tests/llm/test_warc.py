@@ -33,7 +33,12 @@ def test_records_named_through_others_and_lost_ones(spark):
         [record("a", "response"), record("q", "request", "a"), record("m", "metadata", "q"), record("n", "metadata", "m"),
          record("x", "metadata", "y"), record("y", "metadata", "x"), record("z", "metadata", "gone"), record("b", "resource"),
          record("b", "resource")], warc.RECORD)
+    # A ring with a tail, and a capture that names its request itself.
+    records = records.union(spark.createDataFrame([record("t", "metadata", "x"), record("c", "response", "r"), record("r", "request"),
+                                                   record("s", "metadata", "r")], warc.RECORD))
     rows = {r["record_id"]: r for r in warc.assemble_captures(records).collect()}
+    linked = rows.pop("c")
+    assert linked["request"]["record_id"] == "r" and [m["record_id"] for m in linked["metadata"]] == ["s"]
     assert rows["a"]["request"]["record_id"] == "q" and [m["record_id"] for m in rows["a"]["metadata"]] == ["m", "n"]
     assert sorted(rows) == ["a", "b"] and rows["b"]["request"] is None and rows["b"]["metadata"] == []
 
