@@ -15,7 +15,7 @@ from shoptrail.operators.graph import connected_components
 from shoptrail.plans.crawl import parsed_archive
 from shoptrail.plans.history import _latest, _observations, _repaired
 from shoptrail.session import cut_lineage, new_work_dir
-from shoptrail.sources.versioned import VersionedTable, next_common_version
+from shoptrail.sources.keyed_table import KeyedTable, by_hash
 
 
 # ---------------------------------------------------------------- product table upserts
@@ -23,17 +23,17 @@ from shoptrail.sources.versioned import VersionedTable, next_common_version
 def merge_product_batch(spark: SparkSession, root: str, batch_rows: DataFrame) -> None:
     """Upsert one batch of repaired history rows into the product table at ``root``.
 
-    The state (smallest attribute tuple per product and stamp) and the
-    product table are both versioned; applying batches again or in any order
+    The state (smallest attribute tuple per product and stamp) and the product
+    table are both partitioned by product; applying batches again or in any order
     ends in the same table.
     """
-    state_t = VersionedTable(spark, f"{root}/state", D.DIM_STATE_SCHEMA)
-    dim_t = VersionedTable(spark, f"{root}/products", D.DIM_SCHEMA)
-    version = next_common_version(state_t, dim_t)
-    state = cut_lineage(D.merge_dim_state(state_t.read(), batch_rows))
-    state_t.write(state, version)
-    dim = D.upsert_dim(dim_t.read(), state, batch_rows)
-    dim_t.write(dim, version)
+    state = KeyedTable(spark, f"{root}/state", D.DIM_STATE_SCHEMA, by_hash("product_id"))
+    state.merge(batch_rows, D.merge_dim_state)
+    product_table(spark, root).merge(batch_rows, lambda dim, rows: D.upsert_dim(dim, state.touched_by(rows), rows))
+
+
+def product_table(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, f"{root}/products", D.DIM_SCHEMA, by_hash("product_id"))
 
 
 def _stamp_batches(rows: DataFrame, parts: int):
@@ -53,17 +53,18 @@ def product_dim_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = _stamp_batches(rows, 3)
     for i in [2, 0, 1, 2]:
         merge_product_batch(spark, root, batches[i])
-    return VersionedTable(spark, f"{root}/products", D.DIM_SCHEMA).read()
+    return product_table(spark, root).read()
 
 
 def merge_scd_batch(spark: SparkSession, root: str, batch_rows: DataFrame) -> None:
     """Merge a batch of repaired rows into the slowly changing dimension at ``root``."""
-    state_t = VersionedTable(spark, f"{root}/state", D.SCD_STATE_SCHEMA)
-    dim_t = VersionedTable(spark, f"{root}/versions", D.SCD_SCHEMA)
-    version = next_common_version(state_t, dim_t)
-    state = cut_lineage(D.merge_scd_state(state_t.read(), batch_rows))
-    state_t.write(state, version)
-    dim_t.write(D.merge_scd(dim_t.read(), state, batch_rows), version)
+    state = KeyedTable(spark, f"{root}/state", D.SCD_STATE_SCHEMA, by_hash("product_id"))
+    state.merge(batch_rows, D.merge_scd_state)
+    scd_table(spark, root).merge(batch_rows, lambda dim, rows: D.merge_scd(dim, state.touched_by(rows), rows))
+
+
+def scd_table(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, f"{root}/versions", D.SCD_SCHEMA, by_hash("product_id"))
 
 
 def product_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def product_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     second = rows.where(~(F.col("scrapy_datetime") < middle) | F.col("scrapy_datetime").isNull())
     merge_scd_batch(spark, root, first)
     merge_scd_batch(spark, root, second)
-    return VersionedTable(spark, f"{root}/versions", D.SCD_SCHEMA).read()
+    return scd_table(spark, root).read()
 
 
 # ---------------------------------------------------------------- models

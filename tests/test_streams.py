@@ -5,18 +5,19 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from compare import bag
+from compare import assert_same, bag, duck
 from conftest import data_root
 from shoptrail.operators import dims as D
 from shoptrail.operators import history as H
 from shoptrail.operators import pages as P
 from shoptrail.plans import catalog, streams
-from shoptrail.plans.analysis import merge_product_batch
+from shoptrail.plans.analysis import merge_product_batch, product_table
 from shoptrail.schemas import PAGE_ARCHIVE, PRODUCT_HISTORY, SCRAPE_DETAILS
 from shoptrail.sources import history_table as HT
 from shoptrail.sources import tables
-from shoptrail.sources.versioned import VersionedTable
+from shoptrail.sources.keyed_table import KeyedTable, replace_keys
 
 
 def split_into_files(df, parts, order_col, folder):
@@ -52,7 +53,7 @@ def test_page_dedup_stream_equals_batch_and_survives_replay(spark, sf):
             "page_id", "run_ts", "url", "fetched_at", "http_status",
             F.col("html").isNotNull().alias("has_body"))
         streams.page_dedup_stream(spark, s, root, checkpoint)
-        return streams.kept_pages(VersionedTable(spark, root, streams.DEDUP_STATE).read()).select(*cols)
+        return streams.kept_pages(streams.fetch_table(spark, root).read()).select(*cols)
 
     first = run(fresh("ck"))
     want = bag(P.page_dedup(archive).select(*cols).collect())
@@ -79,7 +80,7 @@ def test_price_alerts_stream_equals_markdown_starts(spark, sf):
     src = split_into_files(history, 4, "product_name", fresh("hist-src"))
     root = fresh("alerts")
     streams.price_alerts(spark, stream_of(spark, src, PRODUCT_HISTORY), root, fresh("ck"))
-    got = VersionedTable(spark, f"{root}/alerts", streams.ALERT_SCHEMA).read()
+    got = streams.alert_table(spark, root).read()
     marks = H.markdown_events(H.price_changes(H.price_observations(H.repair_history(history))))
     assert bag(got.collect()) == bag(marks.select(*streams.ALERT_SCHEMA.names).collect())
 
@@ -93,8 +94,8 @@ def test_product_dim_batches_in_any_order_give_one_table(spark, sf):
         merge_product_batch(spark, a, parts[i])
     for i in [2, 1, 0, 1]:
         merge_product_batch(spark, b, parts[i])
-    ta = VersionedTable(spark, f"{a}/products", D.DIM_SCHEMA).read()
-    tb = VersionedTable(spark, f"{b}/products", D.DIM_SCHEMA).read()
+    ta = product_table(spark, a).read()
+    tb = product_table(spark, b).read()
     want = D.dim_from_state(D.dim_state(rows))
     assert bag(ta.collect()) == bag(tb.collect()) == bag(want.collect())
 
@@ -129,7 +130,7 @@ def test_fetch_health_with_a_new_checkpoint_takes_in_new_fetches(spark):
     for part in (archive.where("page_id % 2 = 0"), archive):
         src = split_into_files(part, 2, "crawler", fresh("health-src"))
         streams.fetch_health(spark, stream_of(spark, src, PAGE_ARCHIVE), root, fresh("ck"))
-    got = VersionedTable(spark, root, streams.HEALTH_SCHEMA).read()
+    got = streams.health_table(spark, root).read()
     assert got.agg(F.sum("fetches")).first()[0] == archive.count()
 
 
@@ -155,3 +156,31 @@ def test_late_pages_stream(spark):
     got = streams.stream_late_pages(spark, small)
     want = streams.late_pages(tables.page_archive(spark, small))
     assert bag(got.collect()) == bag(want.collect())
+
+
+def test_a_merge_writes_only_the_partitions_it_touches(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), StructType.fromDDL("key long, value string"), F.col("key") % 3)
+    table.merge(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d")], "key long, value string"), replace_keys("key"))
+    before = {f: f.stat().st_mtime_ns for f in (tmp_path / "t").rglob("*.parquet")}
+    batch = spark.createDataFrame([(4, "new"), (7, "e")], "key long, value string")
+    for _ in range(2):
+        table.merge(batch, replace_keys("key"))
+        assert {tuple(r) for r in table.read().collect()} == {(1, "a"), (2, "b"), (3, "c"), (4, "new"), (7, "e")} and table.read().count() == 5
+    after = {f: f.stat().st_mtime_ns for f in (tmp_path / "t").rglob("*.parquet")}
+    assert {f.parent.name for f in before.keys() - after.keys()} == {"part=1"}
+    table.merge(batch, lambda old, new: old.where("false"))
+    assert {r["key"] for r in table.read().collect()} == {2, 3}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_overdue_runs_match_reference_in_any_order(spark, scale):
+    data_dir = os.path.join(data_root(), scale)
+    assert_same(streams.stream_overdue_runs(spark, data_dir), duck(data_dir), streams.OVERDUE_RUNS_SQL)
+    if scale == "odd":  # manifests after the pages, in several batches, and all of it twice
+        root = fresh("overdue")
+        pages = tables.page_archive(spark, data_dir)
+        for runs in (tables.crawl_runs(spark, data_dir).where("manifest_id % 2 = 0"), tables.crawl_runs(spark, data_dir)):
+            signs = streams.overdue_signs(runs, pages)
+            src = split_into_files(signs, 3, "rank", fresh("signs"))
+            streams.overdue_runs(spark, stream_of(spark, src, signs.schema), root, fresh("ck"))
+        assert_same(streams.overdue_table(spark, root).read(), duck(data_dir), streams.OVERDUE_RUNS_SQL)
