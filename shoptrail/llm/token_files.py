@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from itertools import accumulate, chain, pairwise
 from string import punctuation
 
 import numpy as np
@@ -29,6 +30,8 @@ from shoptrail.llm.huffman import Code, code_lengths
 from shoptrail.session import new_work_dir
 
 LONGEST_CODE, FRAME_IDS, KNOWN_WORDS = 20, 1_000_000, 900_000
+#: Text whose new words are learned in one call.
+LEARNED_BYTES = 4_000_000
 _PUNCTUATION = punctuation.encode()
 
 
@@ -70,22 +73,25 @@ class WordTokenizer:
         known, ascii_letters, letters, parts = self.known, set(), set(), []
         rest = set() if self.ends is not None else {*words}
         for w in words if self.ends is not None else ():
-            stem = w.rstrip(_PUNCTUATION)
+            stem = w if w.isalpha() else w.rstrip(_PUNCTUATION)
             if stem.isalpha() and self.lower:  # of bytes: ASCII letters only
                 stem = stem.lower()
-                ascii_letters.add(stem)
+                if stem not in known:
+                    ascii_letters.add(stem)
             elif stem.decode().isalpha():
-                letters.add(stem)
+                if stem not in known:
+                    letters.add(stem)
             else:
                 rest.add(w)
                 continue
             if stem != w:
                 parts.append((w, stem, w[len(stem):]))
-        rest.update(tail for _, _, tail in parts)
-        self._learn_letters(self.bare, list(ascii_letters.difference(known)))
-        self._learn_letters(self.encoder, list(letters.difference(known)))
-        for w in rest.difference(known):
-            known[w] = np.array(self._encode(w.decode()), np.uint32).tobytes()
+        rest.update({tail for _, _, tail in parts})
+        self._learn_letters(self.bare, list(ascii_letters))
+        self._learn_letters(self.encoder, list(letters))
+        for w in rest:
+            if w not in known:
+                known[w] = np.array(self._encode(w.decode()), np.uint32).tobytes()
         for w, stem, tail in parts:
             known[w] = known[stem] + known[tail]
 
@@ -109,11 +115,15 @@ class WordTokenizer:
         split = [(t.lower() if self.lower and t.isascii() else t).encode().split() for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = set().union(*split).difference(self.known)
-        if new:
-            self._learn(list(new))
-        known = self.known
-        return [b"".join([known[w] for w in words]) for words in split]
+        ends = list(accumulate(map(len, split), initial=0))
+        words = list(chain.from_iterable(split))
+        ids = list(map(self.known.get, words))
+        missing = [i for i, found in enumerate(ids) if found is None]
+        if missing:
+            self._learn(list({words[i] for i in missing}))
+            for i in missing:
+                ids[i] = self.known[words[i]]
+        return [b"".join(ids[a:b]) for a, b in pairwise(ends)]
 
 
 def open_tokenizer(path: str) -> WordTokenizer:
@@ -124,7 +134,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """(doc_id, ids) of every row of ``docs`` (doc_id, text): zstd-packed 32-bit ids ending with ``end_id``."""
     def run(batches):
         end, pack = np.uint32(end_id).tobytes(), zstandard.ZstdCompressor(1)
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=LEARNED_BYTES):
             ids = open_tokenizer(tokenizer).encode([t or "" for t in part.column("text").to_pylist()])
             packed = [pack.compress(_planes(x + end)) for x in ids]
             yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), pa.array(packed, pa.binary())],
