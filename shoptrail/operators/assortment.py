@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
+import numpy as np
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +13,8 @@ from shoptrail.operators.trials import usable_offer
 from shoptrail.schemas import MATERIALS
 from shoptrail.session import cut_lineage
 
+#: Profiles weighed in memory: some tens of megabytes with their best articles.
+FEW_PROFILES = 20_000
 PROFILE = ["product_name", "fit", "color_name"]
 
 
@@ -23,7 +28,8 @@ def starting_assortment(sales: DataFrame, latest: DataFrame, n: int = 20) -> Dat
     Articles of equal type, fit and colour differ by revenue only, so one row per such
     profile, with its total and its ``n`` best articles, is all that a step has to read.
     What a candidate adds then follows from sums over profiles that share one or two values
-    with it, never from pairs of articles.  Only the chosen articles reach the driver.
+    with it, never from pairs of articles.  Up to ``FEW_PROFILES`` profiles are weighed
+    in memory; beyond that each step is a Spark job, and only its choice reaches the driver.
     """
     attributes = latest.groupBy("product_id").agg(*[F.min(c).alias(c) for c in PROFILE])
     articles = (sales.where(usable_offer()).groupBy("product_id").agg(F.avg(F.col("offer_price") * F.col("units_sold")).alias("revenue"))
@@ -37,9 +43,10 @@ def starting_assortment(sales: DataFrame, latest: DataFrame, n: int = 20) -> Dat
     same = [F.col(c).eqNullSafe(F.col(f"own_{c}")) for c in PROFILE]
     profiles = cut_lineage(best.join(renamed, same[0] & same[1] & same[2]).select(*PROFILE, "best", "revenue"))
 
-    total = profiles.agg(F.sum("revenue")).first()[0] or 0.0
+    total, count = profiles.agg(F.sum("revenue"), F.count(F.lit(1))).first()
+    few = _Profiles(profiles.collect()) if count <= FEW_PROFILES else None
     chosen, captured = [], 0.0
-    while len(chosen) < n and (found := _best_addition(profiles, chosen).first()):
+    while len(chosen) < n and (found := few.take_best() if few else _best_addition(profiles, chosen).first()):
         captured += found["gain"]
         chosen.append((len(chosen) + 1, found["product_id"], *[found[c] for c in PROFILE], found["revenue"], found["gain"],
                        captured / total if total else None))
@@ -47,6 +54,47 @@ def starting_assortment(sales: DataFrame, latest: DataFrame, n: int = 20) -> Dat
                                                        "revenue double, gain double, captured double")
 
 
+class _Profiles:
+    """Few profiles in memory; the next article is found as ``_best_addition`` finds it."""
+
+    def __init__(self, rows: list):
+        self.rows = rows
+        self.codes = np.array([self._codes([r[c] for r in rows]) for c in PROFILE]).reshape(len(PROFILE), -1)
+        self.values = (self.codes >= 0).sum(axis=0)
+        self.open = np.array([r["revenue"] for r in rows], float)
+        self.covered, self.taken = np.zeros(len(rows), int), np.zeros(len(rows), int)
+
+    @staticmethod
+    def _codes(values: list) -> list[int]:
+        """The same number for equal values, -1 for none."""
+        numbers = {v: i for i, v in enumerate(dict.fromkeys(v for v in values if v is not None))}
+        return [numbers.get(v, -1) for v in values]
+
+    def take_best(self) -> dict | None:
+        left = [i for i, r in enumerate(self.rows) if self.taken[i] < len(r["best"])]
+        if not left:
+            return None
+        others = np.where(self.values == 3, np.select([self.covered == 1, self.covered == 2], [-self.open, self.open], 0.0), 0.0)
+        for size in (1, 2):
+            weight = np.where(self.covered == size - 1, self.open, 0.0)
+            for group in combinations(self.codes, size):
+                there = np.all([c >= 0 for c in group], axis=0)
+                _, key = np.unique(np.array(group)[:, there], axis=1, return_inverse=True)
+                key = key.ravel()
+                others[there] += np.bincount(key, weight[there])[key] if len(key) else 0
+        found = []
+        for i in left:
+            best = self.rows[i]["best"][self.taken[i]]
+            rest = others[i] - best["revenue"] * max(self.values[i] - self.covered[i], 0)
+            found.append((-float(best["revenue"] * (1 - self.covered[i] / 4) + rest / 4), best["product_id"], i, best["revenue"]))
+        gain, product, i, revenue = min(found)
+        shared = ((self.codes == self.codes[:, [i]]) & (self.codes >= 0)).sum(axis=0)
+        self.covered = np.maximum(self.covered, shared)
+        self.open[i] -= revenue
+        self.taken[i] += 1
+        return {"product_id": product, "revenue": revenue, "gain": -gain} | {c: self.rows[i][c] for c in PROFILE}
+
+
 def _best_addition(profiles: DataFrame, chosen: list[tuple]) -> DataFrame:
     """The article that adds most to those already chosen, with its gain.
 

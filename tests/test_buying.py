@@ -40,7 +40,9 @@ def made_latest(spark, rows):
                                   for p, name, fit, color, materials in rows], PRODUCT_HISTORY)
 
 
-def test_each_article_chosen_adds_most(spark):
+@pytest.mark.parametrize("in_memory", [AS.FEW_PROFILES, 0])
+def test_each_article_chosen_adds_most(spark, monkeypatch, in_memory):
+    monkeypatch.setattr(AS, "FEW_PROFILES", in_memory)
     rng = random.Random(4)
     articles = {f"{i:010}": (rng.choice("ab"), rng.choice(["x", "y", None]), rng.choice(["p", "q", "r", None])) for i in range(40)}
     revenue = {p: rng.choice([0, 5, 10, rng.randint(1, 99)]) for p in articles}
@@ -53,14 +55,14 @@ def test_each_article_chosen_adds_most(spark):
     def captured(chosen):
         return sum(r * max((alike(p, q) for q in chosen), default=0) for p, r in revenue.items())
 
-    chosen = []
-    for r in AS.starting_assortment(sales, latest, 12).orderBy("rank").collect():
+    chosen, n = [], 30 if in_memory else 6
+    for r in AS.starting_assortment(sales, latest, n).orderBy("rank").collect():
         gains = {p: captured([*chosen, p]) - captured(chosen) for p in articles if p not in chosen}
         assert r["gain"] == pytest.approx(gains[r["product_id"]]) and r["gain"] == pytest.approx(max(gains.values()))
         chosen.append(r["product_id"])
         assert r["captured"] == pytest.approx(captured(chosen) / sum(revenue.values()))
         assert r["revenue"] == revenue[r["product_id"]] and r["rank"] == len(chosen)
-    assert len(chosen) == 12
+    assert len(chosen) == n
     assert AS.starting_assortment(sales.where("product_id < '0000000003'"), latest, 5).count() == 3
     assert AS.starting_assortment(sales.limit(0), latest).count() == 0
 
