@@ -15,7 +15,7 @@ from __future__ import annotations
 import numpy as np
 
 #: Edges a vector has at most, and how much nearer to a kept neighbour a dropped one may be.
-DEGREE, RELAXED = 40, 1.2
+DEGREE, RELAXED = 32, 1.2
 BUILD_BEAM, SEARCH_BEAM = 64, 160
 #: Searches that advance together, and nodes each of them opens at once.
 TOGETHER, OPENED = 256, 4
