@@ -1,30 +1,28 @@
 """An interpolated n-gram model with modified Kneser-Ney discounts, counted on the cluster.
 
-Counting takes one pass over the training texts for each length of n-gram.  The first
+Counting takes one pass over the training texts for each length of run.  The first
 counts words; a word's place among all sorted word hashes becomes its number.  The second
-counts pairs of numbers.  Each further pass counts the places of n-grams in the last
+counts pairs of numbers.  Each further pass counts the places of runs in the last
 table with the word that follows.  All tables are stored as sorted 64-bit arrays in the shared
-work folder, split by the keys' top bits.  Workers memory-map them, so scoring
-needs no shuffle and keeps no model on the heap.
+work folder, split by the keys' top bits, with mostly one or two bytes of counts for each key.
+Workers memory-map them, so scoring needs no shuffle and keeps no model on the heap.
 
 A text is its words (A-Z lower-cased) and one end mark; a begin mark before the
-first word serves as context only.  With counts c and discounts D,
+first word serves as context only.  The longest runs count as often as they occur.
+Any shorter run g counts a(g) times: the number of different words seen before it, or,
+where it starts with the begin mark and nothing can precede it, how often it occurs.
+With discounts D of each length, and the weights that the discounts free,
 
-    P(w | v) = (c(v w) - D(c(v w))) / c(v) + weight(v) * P(w)
-    P(w)     = (k(w) - E(k(w))) / K        + rest / (V + 1)
+    P(w | h) = (a(h w) - D(a(h w))) / sum of a(h x) over all x + weight(h) * P(w | h without its first word)
+    P(w)     = (a(w) - D(a(w))) / sum of a(x) over all x        + rest / (V + 1)
 
-where k(w) is the number of different words seen before w, K the number of
-different pairs, and the weights are what the discounts free.  V + 1 leaves room
-for unknown words, so the probabilities of all words add up to 1.  A longer context
-h = u v is interpolated with the one without its first word in the same way,
-
-    P(w | u v) = (c(u v w) - D(c(u v w))) / c(u v) + weight(u v) * P(w | v)
-
-and where h was never seen, P(w | v) stands alone.
+and where h was never seen, the shorter context stands alone.  V + 1 leaves room
+for unknown words, so the probabilities of all words add up to 1.
 """
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,17 +31,20 @@ from pyspark.sql import DataFrame
 
 from shoptrail.llm import tallies
 from shoptrail.llm.batches import map_batches, map_groups, text_bytes, text_slices, worker_cache
-from shoptrail.llm.files import map_array, save_array
-from shoptrail.llm.words import mix, word_hashes
+from shoptrail.llm.files import Counts, map_array, save_array, save_counts
+from shoptrail.llm.words import mix, unmix, word_hashes
 from shoptrail.session import new_work_dir
 
 #: Marks that no word's hash equals but by chance.
 BEGIN, END = np.uint64(1), np.uint64(2)
+#: The bits of a key that hold its last word's number.
+LOW = np.uint64(0xFFFFFFFF)
 #: Tokens a task gathers before it sends their counts, and pairs a part of the model should hold.
 GATHERED, PART_TOKENS = 3_000_000, 1 << 21
-#: Statistics per word from the pair counts: followers seen once, twice, three times, four times,
-#: more often; and the number of different words seen before it.
-STATS = 6
+#: What the tables hold beside their keys, with the bits that most values need: how often a word or run
+#: occurs; how often it counts; the words that follow a run, by whether they count once, twice or more
+#: often there, and their sum; the same for a word, and how many different words come before it.
+COLUMNS = {"times": (8,), "counts": (8,), "followers": (5, 3, 3, 5), "stats": (8, 4, 4, 8, 8)}
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,13 +65,17 @@ def _part(keys: np.ndarray, bits: int) -> np.ndarray:
 
 
 class SortedParts:
-    """Arrays of sorted keys with values beside them, one file per part and column, memory-mapped."""
+    """Arrays of sorted keys with counts beside them, one file per part and column, memory-mapped when used."""
+
+    def __init__(self, folder: str, bits: int):
+        self.folder, self.bits, self.columns = folder, bits, {}
+        self.keys = [map_array(f"{folder}/{p:05d}.keys", np.uint64) for p in range(1 << bits)]
+        self.starts = np.cumsum([0, *map(len, self.keys)])
 
-    def __init__(self, folder: str, bits: int, columns: dict):
-        self.bits = bits
-        self.parts = [{c: map_array(f"{folder}/{p:05d}.{c}", kind) for c, kind in columns.items()}
-                      for p in range(1 << bits)]
-        self.starts = np.cumsum([0, *(len(p["keys"]) for p in self.parts)])
+    def column(self, name: str, part: int) -> Counts:
+        if (name, part) not in self.columns:
+            self.columns[name, part] = Counts(f"{self.folder}/{part:05d}.{name}", COLUMNS[name])
+        return self.columns[name, part]
 
     def find(self, keys: np.ndarray, parts: np.ndarray | None = None) -> np.ndarray:
         """The place of each key among all keys, -1 where it is missing; ``keys`` must be sorted.
@@ -79,7 +84,7 @@ class SortedParts:
         """
         found = np.full(len(keys), -1, np.int64)
         for p, a, b in self._runs(_part(keys, self.bits) if parts is None else parts):
-            there = self.parts[p]["keys"]
+            there = self.keys[p]
             if len(there):
                 at = np.searchsorted(there, keys[a:b])
                 at[at == len(there)] = 0
@@ -104,12 +109,15 @@ class SortedParts:
     def take(self, column: str, places: np.ndarray) -> np.ndarray:
         """A column's values at places in ascending order."""
         cuts = np.searchsorted(places, self.starts)
-        return np.concatenate([self.parts[p][column][places[a:b] - self.starts[p]]
-                               for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))])
+        found = np.zeros((len(places), len(COLUMNS[column])), np.int64)
+        for p in np.flatnonzero(np.diff(cuts)):
+            a, b = cuts[p], cuts[p + 1]
+            found[a:b] = self.column(column, p)[places[a:b] - self.starts[p]]
+        return found
 
 
 def _next_places(above: SortedParts, below: SortedParts, places: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Where ``below`` has the n-grams at ``places`` of ``above`` followed by ``words``, -1 where it has not."""
+    """Where ``below`` has the runs at ``places`` of ``above`` followed by ``words``, -1 where it has not."""
     parts, keys = above.followed(places, words)
     order = np.lexsort((keys, parts))
     found = np.empty(len(keys), np.int64)
@@ -117,15 +125,13 @@ def _next_places(above: SortedParts, below: SortedParts, places: np.ndarray, wor
     return found
 
 
-def _gram_tables(folder: str, bits: int, order: int, followers: bool) -> list[SortedParts]:
-    """The tables of pairs and longer n-grams up to ``order`` words."""
-    def build():
-        tables = [SortedParts(f"{folder}/{n}-grams", bits, {"keys": np.uint64, "counts": np.uint32}) for n in range(2, order + 1)]
-        for n, table in enumerate(tables[:-1] if followers else [], 2):
-            for p, part in enumerate(table.parts):
-                part["followers"] = map_array(f"{folder}/{n}-grams/{p:05d}.followers", np.uint32).reshape(-1, 3)
-        return tables
-    return worker_cache(("n-grams", folder, order, followers), build)
+def _word_table(folder: str, bits: int) -> SortedParts:
+    return worker_cache(("words", folder), lambda: SortedParts(f"{folder}/words", bits))
+
+
+def _run_tables(folder: str, bits: int, longest: int) -> list[SortedParts]:
+    """The tables of pairs and longer runs up to ``longest`` words."""
+    return [worker_cache(("runs", folder, n), lambda: SortedParts(f"{folder}/{n}-words", bits)) for n in range(2, longest + 1)]
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,39 +152,26 @@ class NgramModel:
     pair_bits: int
     tokens: int
     words: int
-    pair_discounts: tuple
-    word_discounts: tuple
     pairs: int
     freed: float
-    order: int = 2
-    longer_discounts: tuple = ()
-
-    def _arrays(self):
-        def build():
-            words = SortedParts(f"{self.folder}/words", self.word_bits, {"keys": np.uint64, "counts": np.int64})
-            for p, part in enumerate(words.parts):
-                part["stats"] = map_array(f"{self.folder}/stats/{p:05d}.stats", np.uint32).reshape(-1, STATS)
-            return words
-        return worker_cache(("model words", self.folder), build), _gram_tables(self.folder, self.pair_bits, self.order, True)
+    order: int
+    discounts: tuple  # of words, pairs and so on
 
     def score(self, texts: pa.Array):
         """Per text: tokens, known tokens, the add-one unigram score and the model's score (log10)."""
-        words, tables = self._arrays()
-        pairs = tables[0]
+        words, tables = _word_table(self.folder, self.word_bits), _run_tables(self.folder, self.pair_bits, self.order)
         tokens, starts = token_hashes(texts)
         distinct, at = _distinct(tokens)
         place = words.find(distinct)
         known = place >= 0
         count = np.zeros(len(distinct), np.int64)
-        stats = np.zeros((len(distinct), STATS), np.int64)
-        if known.any():
-            count[known] = words.take("counts", place[known])
-            stats[known] = words.take("stats", place[known])
-        context = np.maximum(count, 1)
-        pair_d, word_d = np.array((0.0, *self.pair_discounts)), np.array((0.0, *self.word_discounts))
-        weight = np.where(known & (count > 0), (stats[:, 0] * pair_d[1] + stats[:, 1] * pair_d[2]
-                                                + stats[:, 2:5].sum(1) * pair_d[3]) / context, 1.0)
-        before = stats[:, 5]
+        stats = np.zeros((len(distinct), len(COLUMNS["stats"])), np.int64)
+        count[known] = words.take("times", place[known])[:, 0]
+        stats[known] = words.take("stats", place[known])
+        word_d, pair_d = (np.array((0.0, *d)) for d in self.discounts[:2])
+        context = np.maximum(stats[:, 3], 1)
+        weight = np.where(stats[:, 3] > 0, stats[:, :3] @ pair_d[1:] / context, 1.0)
+        before = stats[:, 4]
         alone = (before - word_d[np.minimum(before, 3)]) / max(self.pairs, 1) + self.freed / (self.words + 1)
 
         last = np.zeros(len(tokens), bool)
@@ -188,16 +181,16 @@ class NgramModel:
         seen = np.zeros(len(left), np.int64)
         both = np.flatnonzero(known[v] & known[w])
         keys, inverse = _distinct(pair_keys(place[v[both]], place[w[both]]))
-        found = pairs.find(keys)
+        found = tables[0].find(keys)
         counts = np.zeros(len(keys), np.int64)
-        if (found >= 0).any():
-            counts[found >= 0] = pairs.take("counts", found[found >= 0])
+        counts[found >= 0] = tables[0].take(_counts_of(2, self.order), found[found >= 0])[:, 0]
         seen[both] = counts[inverse]
         chance = (seen - pair_d[np.minimum(seen, 3)]) / context[v] + weight[v] * alone[w]
-        ends = np.full(len(tokens), -1, np.int64)  # place of the n-gram that ends at each token
+        ends = np.full(len(tokens), -1, np.int64)  # place of the run that ends at each token
         ends[left[both] + 1] = found[inverse]
-        for above, below, discounts in zip(tables, tables[1:], self.longer_discounts):
-            ends = _interpolate(above, below, np.array((0.0, *discounts)), ends, left, place[w], chance)
+        for n, (above, below) in enumerate(zip(tables, tables[1:]), 3):
+            discounts = np.array((0.0, *self.discounts[n - 1]))
+            ends = _interpolate(above, below, _counts_of(n, self.order), discounts, ends, left, place[w], chance)
         base = np.log10((count[w] + 1) / (self.tokens + self.words + 1))
         first = starts - np.arange(len(starts))
         total = [np.add.reduceat(x, first[:-1]) if len(first) > 1 else x[:0]
@@ -205,19 +198,25 @@ class NgramModel:
         return np.diff(first), total[0].astype(np.int64), total[1], total[2]
 
 
-def _interpolate(above, below, discounts, ends, left, words, chance) -> np.ndarray:
+def _counts_of(n: int, order: int) -> str:
+    """The column that says how often runs of ``n`` words count."""
+    return "times" if n == order else "counts"
+
+
+def _interpolate(above, below, column, discounts, ends, left, words, chance) -> np.ndarray:
     """Refine ``chance`` of the words after tokens ``left`` by the longer contexts that end there.
 
-    Returns where ``below`` has the n-gram that ends at each token.
+    Returns where ``below`` has the run that ends at each token.
     """
     context = ends[left]
     old = np.flatnonzero(context >= 0)
     both = np.flatnonzero((context >= 0) & (words >= 0))
     found = _next_places(above, below, context[both], words[both])
     seen = np.zeros(len(left), np.int64)
-    seen[both[found >= 0]] = below.values("counts", found[found >= 0])
-    total = above.values("counts", context[old])
-    weight = above.values("followers", context[old]) @ discounts[1:] / total
+    seen[both[found >= 0]] = below.values(column, found[found >= 0])[:, 0]
+    followers = above.values("followers", context[old])
+    total = followers[:, 3]
+    weight = followers[:, :3] @ discounts[1:] / total
     chance[old] = (seen[old] - discounts[np.minimum(seen[old], 3)]) / total + weight * chance[old]
     longer = np.full(len(ends), -1, np.int64)
     longer[left[both] + 1] = found
@@ -229,18 +228,17 @@ def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix((left.astype(np.uint64) << np.uint64(32)) | right.astype(np.uint64))
 
 
-def _gathered(batches, keys_of):
-    """Sorted distinct keys with counts for about every ``GATHERED`` keys of the texts."""
+def _gathered(batches, arrays_of):
+    """What ``arrays_of`` gives for the texts, joined up to about ``GATHERED`` entries at a time."""
     kept, size = [], 0
     for part in text_slices(batches):
-        keys = keys_of(part.column("text"))
-        kept.append(keys)
-        size += len(keys)
+        kept.append(arrays_of(part.column("text")))
+        size += len(kept[-1][0])
         if size >= GATHERED:
-            yield tallies.summed(np.concatenate(kept))
+            yield [np.concatenate(a) for a in zip(*kept)]
             kept, size = [], 0
     if kept:
-        yield tallies.summed(np.concatenate(kept))
+        yield [np.concatenate(a) for a in zip(*kept)]
 
 
 def _discounts(once, twice, thrice, four) -> tuple:
@@ -254,57 +252,206 @@ def _discounts(once, twice, thrice, four) -> tuple:
     return tuple(float(d) if 0 < d < k else float(min(y, 0.9)) for k, d in enumerate(raw, 1))
 
 
-def _count_longer(texts: DataFrame, folder: str, word_bits: int, bits: int, n: int) -> tuple:
-    """Store the counts of all runs of ``n`` words, three or more, and return their discounts."""
-    def grams_of(column):
-        words = worker_cache(("words", folder), lambda: SortedParts(f"{folder}/words", word_bits, {"keys": np.uint64}))
-        tables = _gram_tables(folder, bits, n - 1, False)
-        hashes, starts = token_hashes(column)
-        distinct, at = _distinct(hashes)
-        numbers = words.find(distinct)[at]
-        into = np.arange(len(hashes)) - np.repeat(starts[:-1], np.diff(starts))
-        ends = np.flatnonzero(into >= 1)
-        keys, inverse = _distinct(pair_keys(numbers[ends - 1], numbers[ends]))
-        places = np.full(len(hashes), -1, np.int64)
-        places[ends] = tables[0].find(keys)[inverse]
-        for size, (above, below) in enumerate(zip(tables, tables[1:]), 3):
-            ends = np.flatnonzero(into >= size - 1)
-            places[ends] = _next_places(above, below, places[ends - 1], numbers[ends])
-        ends = np.flatnonzero(into >= n - 1)
-        return tables[-1].followed(places[ends - 1], numbers[ends])
-
-    def rows(kept):
-        parts, keys = map(np.concatenate, zip(*kept))
-        order = np.lexsort((keys, parts))
-        parts, keys = parts[order], keys[order]
-        first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (parts[1:] != parts[:-1]))[:len(keys)])
-        return tallies.to_rows(keys[first], np.diff(np.append(first, len(keys)))[:, None], parts[first])
-
-    def send(batches):
-        kept, size = [], 0
-        for part in text_slices(batches):
-            kept.append(grams_of(part.column("text")))
-            size += len(kept[-1][0])
-            if size >= GATHERED:
-                yield rows(kept)
-                kept, size = [], 0
-        if size:
-            yield rows(kept)
-
-    def store(table):
-        part = table["part"][0].as_py()
-        keys, sums = tallies.from_rows(table, 1)
-        counts = sums[:, 0]
-        save_array(f"{folder}/{n}-grams/{part:05d}.keys", keys)
-        save_array(f"{folder}/{n}-grams/{part:05d}.counts", counts.astype(np.uint32))
-        contexts = len(_gram_tables(folder, bits, n - 1, False)[-1].parts[part]["keys"])
-        context = (keys >> np.uint64(32)).astype(np.int64)
-        followers = np.bincount(context * 3 + np.minimum(counts, 3) - 1, minlength=3 * contexts)
-        save_array(f"{folder}/{n - 1}-grams/{part:05d}.followers", followers.astype(np.uint32))
-        return pa.table({"seen": [np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()]})
-
-    found = map_groups(map_batches(texts, send, tallies.SCHEMA), "part", store, "seen array<long>").collect()
-    return _discounts(*np.sum([r["seen"] for r in found], 0).tolist()) if found else _discounts(0, 0, 0, 0)
+def _places(tables: list[SortedParts], numbers: list[np.ndarray]) -> np.ndarray:
+    """Where the last of ``tables`` has runs of words, given as one array of word numbers for each position."""
+    keys, inverse = _distinct(pair_keys(*numbers[:2]))
+    places = tables[0].find(keys)[inverse]
+    for above, below, words in zip(tables, tables[1:], numbers[2:]):
+        places = _next_places(above, below, places, words)
+    return places
+
+
+def _numbers(tables: list[SortedParts], part: int) -> list[np.ndarray]:
+    """The word numbers of all runs in a part of the last of ``tables``, one array for each position."""
+    keys = tables[-1].keys[part]
+    if len(tables) == 1:
+        keys = unmix(keys)
+        return [keys >> np.uint64(32), keys & LOW]
+    above = (keys >> np.uint64(32)).astype(np.int64)
+    return [*(a[above] for a in _numbers(tables[:-1], part)), keys & LOW]
+
+
+def _followers(contexts: np.ndarray, counts: np.ndarray, size: int, kinds: int) -> np.ndarray:
+    """For each of ``size`` contexts: the words that count 1, 2 and so on up to ``kinds`` or more after it, and their sum."""
+    found = np.bincount(contexts * kinds + np.minimum(counts, kinds) - 1, minlength=kinds * size).reshape(size, kinds)
+    order = np.argsort(contexts, kind="stable")
+    sums = np.append(0, np.cumsum(counts[order]))
+    return np.column_stack([found, np.diff(sums[np.append(0, np.cumsum(found.sum(1)))])])
+
+
+@contextmanager
+def _shuffles_removed(spark):
+    """Jobs inside the block remove their shuffle files as they end, not when the driver next collects garbage."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
+class _Counting:
+    """The jobs that build a model's tables below ``folder``.
+
+    The driver sees a few numbers for each part of a table, never a word.
+    """
+
+    def __init__(self, texts: DataFrame, folder: str, order: int):
+        self.texts, self.folder, self.order = texts, folder, order
+
+    def count_words(self) -> None:
+        folder, bits = self.folder, max(0, (self.texts.rdd.getNumPartitions() - 1).bit_length())
+
+        def send(batches):
+            for hashes, in _gathered(batches, lambda t: token_hashes(t)[:1]):
+                keys, sums = tallies.summed(hashes)
+                yield tallies.to_rows(keys, sums, _part(keys, bits))
+
+        def store(table):
+            part = table["part"][0].as_py()
+            keys, sums = tallies.from_rows(table)
+            save_array(f"{folder}/words/{part:05d}.keys", keys)
+            save_counts(f"{folder}/words/{part:05d}.times", sums, COLUMNS["times"])
+            real = keys != BEGIN
+            return pa.table({"part": pa.array([part], pa.int32()), "words": [int(real.sum())],
+                             "tokens": [int(sums[real, 0].sum())], "size": [len(keys)]})
+
+        parts = map_groups(map_batches(self.texts, send, tallies.SCHEMA), "part", store,
+                           "part int, words long, tokens long, size long").collect()
+        sizes = np.zeros(1 << bits, np.int64)
+        for r in parts:
+            sizes[r["part"]] = r["size"]
+        if sizes.sum() >= 1 << 32:
+            raise ValueError("word numbers need more than 32 bits; train on fewer distinct words")
+        self.word_bits, self.sizes = bits, sizes
+        self.words, self.tokens = sum(r["words"] for r in parts), sum(r["tokens"] for r in parts)
+        self.bits = max(0, (-(-self.tokens // PART_TOKENS) - 1).bit_length())
+
+    def count_runs(self, n: int) -> None:
+        """Store all runs of ``n`` words, two or more, with how often they occur."""
+        folder, word_bits, bits = self.folder, self.word_bits, self.bits
+
+        def runs_of(column):
+            hashes, starts = token_hashes(column)
+            distinct, at = _distinct(hashes)
+            numbers = _word_table(folder, word_bits).find(distinct)[at].astype(np.uint64)
+            into = np.arange(len(hashes)) - np.repeat(starts[:-1], np.diff(starts))
+            ends = np.flatnonzero(into >= n - 1)
+            if n == 2:
+                return ((numbers[ends - 1] << np.uint64(32)) | numbers[ends],)
+            tables = _run_tables(folder, bits, n - 1)
+            context = _places(tables, [numbers[ends - k] for k in range(n - 1, 0, -1)])
+            return tables[-1].followed(context, numbers[ends])
+
+        def send(batches):
+            for found in _gathered(batches, runs_of):
+                if n == 2:
+                    keys, sums = tallies.summed(found[0])
+                    yield tallies.to_rows(keys, sums, _part(mix(keys), bits))
+                    continue
+                parts, keys = found
+                order = np.lexsort((keys, parts))
+                parts, keys = parts[order], keys[order]
+                first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (parts[1:] != parts[:-1]))[:len(keys)])
+                yield tallies.to_rows(keys[first], np.diff(np.append(first, len(keys)))[:, None], parts[first])
+
+        def store(table):
+            part = table["part"][0].as_py()
+            keys, times = tallies.from_rows(table)
+            if n == 2:
+                keys = mix(keys)
+                order = np.argsort(keys)
+                keys, times = keys[order], times[order]
+            save_array(f"{folder}/{n}-words/{part:05d}.keys", keys)
+            save_counts(f"{folder}/{n}-words/{part:05d}.times", times, COLUMNS["times"])
+            return pa.table({"part": pa.array([part], pa.int32())})
+
+        map_groups(map_batches(self.texts, send, tallies.SCHEMA), "part", store, "part int").collect()
+
+    def _each_part(self, function, schema) -> DataFrame:
+        """The tables that ``function`` gives for the number of each part."""
+        def run(batches):
+            for batch in batches:
+                for part in batch.column(0).to_pylist():
+                    yield from function(part).to_batches()
+
+        return map_batches(self.texts.sparkSession.range(0, 1 << self.bits, 1, 1 << self.bits), run, schema)
+
+    def _sent_counts(self, n: int) -> DataFrame:
+        """How often runs of ``n`` words count: once for each run of one more word that ends in them."""
+        folder, word_bits, bits = self.folder, self.word_bits, self.bits
+
+        def send(part):
+            tables = _run_tables(folder, bits, n + 1)
+            begin = _word_table(folder, word_bits).find(np.array([BEGIN]))[0]
+            first = np.flatnonzero(_numbers(tables[:-1], part)[0] == begin)
+            table = tables[-2]
+            places = [first + table.starts[part], _places(tables[:-1], _numbers(tables, part)[1:])]
+            times = [table.column("times", part)[first] if len(first) else np.zeros((0, 1), np.int64),
+                     np.ones((len(places[1]), 1), np.int64)]
+            keys, sums = tallies.summed(np.concatenate(places).astype(np.uint64), np.concatenate(times))
+            owners = np.searchsorted(table.starts, keys.astype(np.int64), "right") - 1
+            return pa.Table.from_batches([tallies.to_rows(keys, sums, owners)])
+
+        return self._each_part(send, tallies.SCHEMA)
+
+    def _weighed(self, n: int, weigh, schema) -> DataFrame:
+        """Store how often all runs of ``n`` words count; ``weigh`` takes the number of each part and its counts."""
+        folder, bits = self.folder, self.bits
+
+        def own(part):
+            table = _run_tables(folder, bits, n)[-1]
+            return weigh(part, table.column("times", part)[np.arange(len(table.keys[part]))][:, 0])
+
+        def received(table):
+            part, (_, sums) = table["part"][0].as_py(), tallies.from_rows(table)
+            save_counts(f"{folder}/{n}-words/{part:05d}.counts", sums, COLUMNS["counts"])
+            return weigh(part, sums[:, 0])
+
+        return self._each_part(own, schema) if n == self.order else map_groups(self._sent_counts(n), "part", received, schema)
+
+    def weigh_longer(self, n: int) -> tuple:
+        """Store the counts of runs of ``n`` words, three or more, and what follows their contexts; return the discounts."""
+        folder, bits = self.folder, self.bits
+
+        def weigh(part, counts):
+            *_, above, table = _run_tables(folder, bits, n)
+            contexts = (table.keys[part] >> np.uint64(32)).astype(np.int64)
+            save_counts(f"{folder}/{n - 1}-words/{part:05d}.followers",
+                        _followers(contexts, counts, len(above.keys[part]), 3), COLUMNS["followers"])
+            return pa.table({"seen": [np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()]})
+
+        found = self._weighed(n, weigh, "seen array<long>").collect()
+        return _discounts(*np.sum([r["seen"] for r in found], 0).tolist())
+
+    def weigh_pairs(self) -> tuple:
+        """Store the counts of pairs and the statistics of words.
+
+        Returns how many pairs count 1, 2, 3, 4 and more, and how many words have so many different words before them.
+        """
+        folder, bits, sizes = self.folder, self.bits, self.sizes
+        firsts = np.cumsum([0, *sizes])
+
+        def weigh(part, counts):
+            plain = unmix(_run_tables(folder, bits, 2)[0].keys[part])
+            left, at = np.unique(plain >> np.uint64(32), return_inverse=True)
+            right, before = tallies.summed(plain & LOW)
+            sums = np.zeros((len(left) + len(right), 7), np.int64)
+            sums[:len(left), :6], sums[len(left):, 6] = _followers(at, counts, len(left), 5), before[:, 0]
+            keys, sums = tallies.summed(np.append(left, right), sums)
+            return pa.Table.from_batches([tallies.to_rows(keys, sums, np.searchsorted(firsts, keys, "right") - 1)])
+
+        def store(table):
+            part, (keys, sums) = table["part"][0].as_py(), tallies.from_rows(table)
+            stats = np.zeros((sizes[part], 5), np.int64)
+            stats[keys.astype(np.int64) - firsts[part]] = np.column_stack([sums[:, :2], sums[:, 2:5].sum(1), sums[:, 5:]])
+            save_counts(f"{folder}/words/{part:05d}.stats", stats, COLUMNS["stats"])
+            before = np.bincount(np.minimum(sums[:, 6], 5), minlength=6)
+            return pa.table({"pairs": [sums[:, :5].sum(0).tolist()], "words": [before[1:].tolist()]})
+
+        found = map_groups(self._weighed(2, weigh, tallies.SCHEMA), "part", store, "pairs array<long>, words array<long>").collect()
+        return tuple(np.sum([r[c] for r in found], 0) if found else np.zeros(5, np.int64) for c in ("pairs", "words"))
 
 
 def train_model(texts: DataFrame, order: int = 3) -> NgramModel:
@@ -314,87 +461,19 @@ def train_model(texts: DataFrame, order: int = 3) -> NgramModel:
     """
     if order < 2:
         raise ValueError("order must be 2 or more")
-    spark = texts.sparkSession
-    folder = new_work_dir(spark, "ngram-model")
-    texts = texts.select("text")
-    word_bits = max(0, (texts.rdd.getNumPartitions() - 1).bit_length())
-
-    def send_words(batches):
-        for keys, sums in _gathered(batches, lambda t: token_hashes(t)[0]):
-            yield tallies.to_rows(keys, sums, _part(keys, word_bits))
-
-    def store_words(table):
-        part = table["part"][0].as_py()
-        keys, sums = tallies.from_rows(table, 1)
-        save_array(f"{folder}/words/{part:05d}.keys", keys)
-        save_array(f"{folder}/words/{part:05d}.counts", sums[:, 0])
-        real = keys != BEGIN
-        return pa.table({"part": pa.array([part], pa.int32()), "words": [int(real.sum())],
-                         "tokens": [int(sums[real, 0].sum())], "size": [len(keys)]})
-
-    # The driver sees one row per part of the tables, never a word.
-    word_parts = map_groups(map_batches(texts, send_words, tallies.SCHEMA), "part", store_words,
-                            "part int, words long, tokens long, size long").collect()
-    sizes = np.zeros(1 << word_bits, np.int64)
-    for r in word_parts:
-        sizes[r["part"]] = r["size"]
-    if sizes.sum() >= 1 << 32:
-        raise ValueError("word numbers need more than 32 bits; train on fewer distinct words")
-    firsts = np.cumsum([0, *sizes])
-    tokens = sum(r["tokens"] for r in word_parts)
-    pair_bits = max(0, (-(-tokens // PART_TOKENS) - 1).bit_length())
-
-    def pairs_of(column):
-        words = worker_cache(("words", folder), lambda: SortedParts(f"{folder}/words", word_bits, {"keys": np.uint64}))
-        hashes, starts = token_hashes(column)
-        distinct, at = _distinct(hashes)
-        numbers = words.find(distinct)[at]
-        last = np.zeros(len(hashes), bool)
-        last[starts[1:] - 1] = True
-        left = np.flatnonzero(~last)
-        return (numbers[left].astype(np.uint64) << np.uint64(32)) | numbers[left + 1].astype(np.uint64)
-
-    def send_pairs(batches):
-        for keys, sums in _gathered(batches, pairs_of):
-            yield tallies.to_rows(keys, sums, _part(mix(keys), pair_bits))
-
-    def store_pairs(table):
-        part = table["part"][0].as_py()
-        plain, sums = tallies.from_rows(table, 1)
-        counts = sums[:, 0]
-        keys = mix(plain)
-        order = np.argsort(keys)
-        save_array(f"{folder}/2-grams/{part:05d}.keys", keys[order])
-        save_array(f"{folder}/2-grams/{part:05d}.counts", counts[order].astype(np.uint32))
-        followers = np.zeros((len(plain), STATS), np.int64)
-        followers[np.arange(len(plain)), np.minimum(counts, 5) - 1] = 1
-        left, stats = tallies.summed(plain >> np.uint64(32), followers)
-        right, n = tallies.summed(plain & np.uint64(0xFFFFFFFF))
-        seen = np.zeros((len(right), STATS), np.int64)
-        seen[:, 5] = n[:, 0]
-        keys, stats = tallies.summed(np.concatenate([left, right]), np.concatenate([stats, seen]))
-        rows = tallies.to_rows(keys, stats, np.searchsorted(firsts, keys, "right") - 1)
-        return pa.Table.from_batches([rows])
-
-    def store_stats(table):
-        part = table["part"][0].as_py()
-        keys, sums = tallies.from_rows(table, STATS)
-        stats = np.zeros((sizes[part], STATS), np.uint32)
-        stats[keys.astype(np.int64) - firsts[part]] = sums
-        save_array(f"{folder}/stats/{part:05d}.stats", stats)
-        before = np.bincount(np.minimum(sums[:, 5], 5), minlength=6)
-        return pa.table({"pairs": [sums[:, :5].sum(0).tolist()], "words": [before[1:].tolist()]})
-
-    pair_rows = map_groups(map_batches(texts, send_pairs, tallies.SCHEMA), "part", store_pairs, tallies.SCHEMA)
-    totals = map_groups(pair_rows, "part", store_stats, "pairs array<long>, words array<long>").collect()
-    pairs = np.sum([r["pairs"] for r in totals], 0) if totals else np.zeros(5, np.int64)
-    before = np.sum([r["words"] for r in totals], 0) if totals else np.zeros(5, np.int64)
-    word_d = _discounts(*before[:4].tolist())
+    folder = new_work_dir(texts.sparkSession, "ngram-model")
+    job = _Counting(texts.select("text"), folder, order)
+    with _shuffles_removed(texts.sparkSession):
+        job.count_words()
+        for n in range(2, order + 1):
+            job.count_runs(n)
+        longer = [job.weigh_longer(n) for n in range(order, 2, -1)]
+        pairs, words = job.weigh_pairs()
+    word_d = _discounts(*words[:4].tolist())
     n = int(pairs.sum())
-    freed = (before[0] * word_d[0] + before[1] * word_d[1] + before[2:].sum() * word_d[2]) / n if n else 1.0
-    longer = tuple(_count_longer(texts, folder, word_bits, pair_bits, size) for size in range(3, order + 1))
-    return NgramModel(folder, word_bits, pair_bits, tokens, sum(r["words"] for r in word_parts),
-                      _discounts(*pairs[:4].tolist()), word_d, n, float(freed), order, longer)
+    freed = (words[0] * word_d[0] + words[1] * word_d[1] + words[2:].sum() * word_d[2]) / n if n else 1.0
+    return NgramModel(folder, job.word_bits, job.bits, job.tokens, job.words, n, float(freed), order,
+                      (word_d, _discounts(*pairs[:4].tolist()), *longer[::-1]))
 
 
 def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:

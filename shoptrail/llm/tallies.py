@@ -1,8 +1,9 @@
 """Summing counts by 64-bit key over a cluster, in sorted arrays instead of rows.
 
 A task sums what it has seen, splits the sorted keys by part and sends each part
-as a few arrays; the receiving task merges them.  Keys travel as byte planes,
-which compress well because neighbouring sorted keys share their upper bytes.
+as a few arrays; the receiving task merges them.  Keys and sums travel as byte planes,
+which compress well because neighbouring sorted keys share their upper bytes and most
+sums are small.
 """
 
 from __future__ import annotations
@@ -40,19 +41,22 @@ def to_rows(keys: np.ndarray, sums: np.ndarray, parts: np.ndarray) -> pa.RecordB
     return pa.RecordBatch.from_arrays(
         [pa.array(parts[starts].astype(np.int32)), pa.array((ends - starts).astype(np.int64)),
          pa.array([_planes(keys[a:b]) for a, b in zip(starts, ends)], pa.binary()),
-         pa.array([sums[a:b].astype(np.int64).T.tobytes() for a, b in zip(starts, ends)], pa.binary())],
+         pa.array([_planes(sums[a:b].astype(np.int64)) for a, b in zip(starts, ends)], pa.binary())],
         names=["part", "size", "keys", "sums"])
 
 
-def _planes(keys: np.ndarray) -> bytes:
-    return keys.view(np.uint8).reshape(-1, 8).T.tobytes()
+def _planes(values: np.ndarray) -> bytes:
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
 
 
-def from_rows(table: pa.Table, columns: int) -> tuple[np.ndarray, np.ndarray]:
+def _values(planes: pa.Scalar, size: int, kind) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes.as_buffer(), np.uint8).reshape(-1, size).T).view(kind)
+
+
+def from_rows(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The merged keys and sums of one part's rows."""
     keys, sums = [], []
     for size, k, s in zip(table["size"].to_pylist(), table["keys"], table["sums"]):
-        planes = np.frombuffer(k.as_buffer(), np.uint8).reshape(8, size)
-        keys.append(np.ascontiguousarray(planes.T).view(np.uint64).ravel())
-        sums.append(np.frombuffer(s.as_buffer(), np.int64).reshape(columns, size).T)
+        keys.append(_values(k, size, np.uint64).ravel())
+        sums.append(_values(s, size, np.int64))
     return summed(np.concatenate(keys), np.concatenate(sums))

@@ -24,6 +24,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def unmix(x: np.ndarray) -> np.ndarray:
+    """The value that ``mix`` turns into ``x``."""
+    x = x ^ (x >> np.uint64(33))
+    x = x * np.uint64(pow(0xC4CEB9FE1A85EC53, -1, 1 << 64))
+    x = x ^ (x >> np.uint64(33))
+    x = x * np.uint64(pow(0xFF51AFD7ED558CCD, -1, 1 << 64))
+    return x ^ (x >> np.uint64(33))
+
+
 def _separators(punctuation: bool) -> np.ndarray:
     table = np.zeros(256, bool)
     table[list(_SPACES)] = True

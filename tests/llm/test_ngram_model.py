@@ -2,60 +2,41 @@
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from made_documents import made_texts
 from shoptrail.llm import ngram_model
+from shoptrail.llm.files import Counts, save_counts
 
 
 def plain_model(texts, order=2):
+    """Counts and probabilities straight from the formula: below ``order`` words, runs count by what precedes them."""
     def tokens(text):
         lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
         return ["<s>", *re.findall(r"[^\x20\x09-\x0D]+", lower), "</s>"]
 
-    pairs, words = Counter(), Counter()
-    for t in texts:
-        words.update(tokens(t)[1:])
-        pairs.update(zip(tokens(t), tokens(t)[1:]))
-    before, follow, total = Counter(), defaultdict(Counter), Counter()
-    for (v, w), c in pairs.items():
-        before[w] += 1
-        follow[v][min(c, 3)] += 1
-        total[v] += c
-    d = (0, *ngram_model._discounts(*[sum(c == k for c in pairs.values()) for k in (1, 2, 3, 4)]))
-    e = (0, *ngram_model._discounts(*[sum(c == k for c in before.values()) for k in (1, 2, 3, 4)]))
-    freed = sum(e[min(c, 3)] for c in before.values()) / len(pairs)
-
-    def alone(w):
-        return (before[w] - e[min(before[w], 3)]) / len(pairs) + freed / (len(words) + 1)
-
-    def chance(v, w):
-        if not total[v]:
-            return alone(w)
-        c = pairs[v, w]
-        weight = sum(d[k] * n for k, n in follow[v].items()) / total[v]
-        return (c - d[min(c, 3)]) / total[v] + weight * alone(w)
-
-    grams = Counter(tuple(tokens(t)[i:i + n]) for t in texts for n in range(2, order + 1) for i in range(len(tokens(t)) - n + 1))
-    follow_all, sums = defaultdict(Counter), Counter()
-    for g, c in grams.items():
-        follow_all[g[:-1]][min(c, 3)] += 1
-        sums[g[:-1]] += c
-    cuts = {n: (0, *ngram_model._discounts(*[sum(c == k and len(g) == n for g, c in grams.items()) for k in (1, 2, 3, 4)]))
-            for n in range(3, order + 1)}
-
-    def longer(*gram):
-        if len(gram) == 2:
-            return chance(*gram)
-        context, c = gram[:-1], grams[gram]
-        if not sums[context]:
-            return longer(*gram[1:])
-        cut = cuts[len(gram)]
-        return (c - cut[min(c, 3)] + sum(cut[k] * n for k, n in follow_all[context].items()) * longer(*gram[1:])) / sums[context]
-
-    return tokens, words, longer
+    words = Counter(w for t in texts for w in tokens(t)[1:])
+    runs = Counter(tuple(tokens(t)[i:i + n]) for t in texts for n in range(1, order + 1) for i in range(len(tokens(t)) - n + 1))
+    preceded = Counter(run[1:] for run in runs)
+    counts = {run: times if len(run) == order or run[0] == "<s>" else preceded[run] for run, times in runs.items() if run != ("<s>",)}
+    cuts = {n: (0, *ngram_model._discounts(*[sum(c == k and len(run) == n for run, c in counts.items()) for k in (1, 2, 3, 4)]))
+            for n in range(1, order + 1)}
+    total, freed = Counter(), Counter()
+    for run, c in counts.items():
+        total[run[:-1]] += c
+        freed[run[:-1]] += cuts[len(run)][min(c, 3)]
+
+    def chance(*run):
+        context, c = run[:-1], counts.get(run, 0)
+        shorter = chance(*run[1:]) if context else 1 / (len(words) + 1)
+        if context and not total[context]:
+            return shorter
+        return (c - cuts[len(run)][min(c, 3)] + freed[context] * shorter) / total[context]
+
+    return tokens, words, chance
 
 
 @pytest.mark.parametrize("order", [2, 3, 4])
@@ -76,9 +57,20 @@ def test_scores_equal_the_plain_model(spark, made_texts, monkeypatch, order):
 
 
 def test_probabilities_add_up(made_texts):
-    _, words, chance = plain_model(made_texts)
-    for v in ["<s>", "one", "never seen", *list(words)[:5]]:
-        assert sum(chance(v, w) for w in words) + chance(v, "never seen") == pytest.approx(1)
+    tokens, words, chance = plain_model(made_texts, 3)
+    for context in [("<s>",), ("one",), ("never seen", "one"), *zip(tokens(made_texts[0])[:5], tokens(made_texts[0])[1:6])]:
+        assert sum(chance(*context, w) for w in words) + chance(*context, "never seen") == pytest.approx(1)
+
+
+@pytest.mark.parametrize("widths", [(8,), (5, 3, 3, 5), (8, 4, 4, 8, 8)])
+def test_counts_of_any_size_are_kept(tmp_path, widths):
+    rng = np.random.default_rng(3)
+    rows = rng.integers(0, 2 ** rng.integers(1, 50, (500, len(widths))))
+    rows[7] = (1 << np.array(widths)) - 1
+    save_counts(f"{tmp_path}/a", rows, widths)
+    places = rng.integers(0, 500, 900)
+    assert (Counts(f"{tmp_path}/a", widths)[places] == rows[places]).all()
+    assert Counts(f"{tmp_path}/none", widths)[places[:0]].shape == (0, len(widths))
 
 
 def test_without_training_texts_every_token_is_certain_to_be_unknown(spark):
