@@ -118,8 +118,9 @@ class SortedParts:
 
 def _next_places(above: SortedParts, below: SortedParts, places: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Where ``below`` has the runs at ``places`` of ``above`` followed by ``words``, -1 where it has not."""
+    _, at = _distinct(places)
+    order = np.argsort((at.astype(np.uint64) << np.uint64(32)) | words.astype(np.uint64))
     parts, keys = above.followed(places, words)
-    order = np.lexsort((keys, parts))
     found = np.empty(len(keys), np.int64)
     found[order] = below.find(keys[order], parts[order])
     return found
@@ -279,6 +280,20 @@ def _followers(contexts: np.ndarray, counts: np.ndarray, size: int, kinds: int)
     return np.column_stack([found, np.diff(sums[np.append(0, np.cumsum(found.sum(1)))])])
 
 
+def _runs(texts: pa.Array, folder: str, word_bits: int, bits: int, n: int) -> tuple:
+    """All runs of ``n`` words: pairs by their word numbers, longer ones by part and key of their table."""
+    hashes, starts = token_hashes(texts)
+    distinct, at = _distinct(hashes)
+    numbers = _word_table(folder, word_bits).find(distinct)[at].astype(np.uint64)
+    into = np.arange(len(hashes)) - np.repeat(starts[:-1], np.diff(starts))
+    ends = np.flatnonzero(into >= n - 1)
+    if n == 2:
+        return ((numbers[ends - 1] << np.uint64(32)) | numbers[ends],)
+    tables = _run_tables(folder, bits, n - 1)
+    context = _places(tables, [numbers[ends - k] for k in range(n - 1, 0, -1)])
+    return tables[-1].followed(context, numbers[ends])
+
+
 @contextmanager
 def _shuffles_removed(spark):
     """Jobs inside the block remove their shuffle files as they end, not when the driver next collects garbage."""
@@ -332,29 +347,14 @@ class _Counting:
         """Store all runs of ``n`` words, two or more, with how often they occur."""
         folder, word_bits, bits = self.folder, self.word_bits, self.bits
 
-        def runs_of(column):
-            hashes, starts = token_hashes(column)
-            distinct, at = _distinct(hashes)
-            numbers = _word_table(folder, word_bits).find(distinct)[at].astype(np.uint64)
-            into = np.arange(len(hashes)) - np.repeat(starts[:-1], np.diff(starts))
-            ends = np.flatnonzero(into >= n - 1)
-            if n == 2:
-                return ((numbers[ends - 1] << np.uint64(32)) | numbers[ends],)
-            tables = _run_tables(folder, bits, n - 1)
-            context = _places(tables, [numbers[ends - k] for k in range(n - 1, 0, -1)])
-            return tables[-1].followed(context, numbers[ends])
-
         def send(batches):
-            for found in _gathered(batches, runs_of):
+            for found in _gathered(batches, lambda t: _runs(t, folder, word_bits, bits, n)):
                 if n == 2:
                     keys, sums = tallies.summed(found[0])
                     yield tallies.to_rows(keys, sums, _part(mix(keys), bits))
                     continue
                 parts, keys = found
-                order = np.lexsort((keys, parts))
-                parts, keys = parts[order], keys[order]
-                first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (parts[1:] != parts[:-1]))[:len(keys)])
-                yield tallies.to_rows(keys[first], np.diff(np.append(first, len(keys)))[:, None], parts[first])
+                yield tallies.to_rows(*tallies.summed_in_parts(keys, parts))
 
         def store(table):
             part = table["part"][0].as_py()

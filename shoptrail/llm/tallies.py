@@ -28,13 +28,28 @@ def summed(keys: np.ndarray, sums: np.ndarray | None = None) -> tuple[np.ndarray
     return keys[starts], np.add.reduceat(sums[order], starts, axis=0)
 
 
+def summed_in_parts(keys: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted distinct keys of each part, how often each occurs there, and its part."""
+    order = _by_part(parts)
+    keys, parts = keys[order], parts[order]
+    starts = _run_starts(parts) if len(parts) else np.zeros(0, np.int64)
+    found = [summed(k) for k in np.split(keys, starts[1:])]
+    return (np.concatenate([k for k, _ in found]), np.concatenate([c for _, c in found]),
+            np.repeat(parts[starts], [len(k) for k, _ in found][:len(starts)]))
+
+
+def _by_part(parts: np.ndarray) -> np.ndarray:
+    """An order that brings parts together; numbers of few bits are sorted in linear time."""
+    return np.argsort(parts.astype(np.min_scalar_type(int(parts.max(initial=0)))), kind="stable")
+
+
 def _run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
 
 
 def to_rows(keys: np.ndarray, sums: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
     """Rows of ``SCHEMA`` for sorted keys, each key going to its entry in ``parts``."""
-    order = np.argsort(parts, kind="stable")
+    order = _by_part(parts)
     keys, sums, parts = keys[order], sums[order], parts[order]
     starts = _run_starts(parts) if len(parts) else np.zeros(0, np.int64)
     ends = np.append(starts[1:], len(parts))
