@@ -41,6 +41,8 @@ BEGIN, END = np.uint64(1), np.uint64(2)
 LOW = np.uint64(0xFFFFFFFF)
 #: Tokens a task gathers before it sends their counts, and pairs a part of the model should hold.
 GATHERED, PART_TOKENS = 3_000_000, 1 << 21
+#: Bytes of text looked up at once: more share lookups of the same runs, fewer take less memory.
+LOOKED_UP = 3_000_000
 #: What the tables hold beside their keys, with the bits that most values need: how often a word or run
 #: occurs; how often it counts; the words that follow a run, by whether they count once, twice or more
 #: often there, and their sum; the same for a word, and how many different words come before it.
@@ -101,11 +103,6 @@ class SortedParts:
         parts = np.searchsorted(self.starts, places, "right") - 1
         return parts, ((places - self.starts[parts]).astype(np.uint64) << np.uint64(32)) | words.astype(np.uint64)
 
-    def values(self, column: str, places: np.ndarray) -> np.ndarray:
-        """A column's values at places in any order."""
-        distinct, inverse = np.unique(places, return_inverse=True)
-        return self.take(column, distinct)[inverse]
-
     def take(self, column: str, places: np.ndarray) -> np.ndarray:
         """A column's values at places in ascending order."""
         cuts = np.searchsorted(places, self.starts)
@@ -116,14 +113,15 @@ class SortedParts:
         return found
 
 
-def _next_places(above: SortedParts, below: SortedParts, places: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Where ``below`` has the runs at ``places`` of ``above`` followed by ``words``, -1 where it has not."""
-    _, at = _distinct(places)
-    order = np.argsort((at.astype(np.uint64) << np.uint64(32)) | words.astype(np.uint64))
-    parts, keys = above.followed(places, words)
-    found = np.empty(len(keys), np.int64)
-    found[order] = below.find(keys[order], parts[order])
-    return found
+def _longer_runs(above: SortedParts, below: SortedParts, places: np.ndarray, contexts: np.ndarray, words: np.ndarray):
+    """Find runs of one more word: those at ``places[contexts]`` of ``above``, followed by ``words``.
+
+    ``places`` must ascend.  Returns the place in ``below`` of every different run, -1 where it has none, and
+    for each entry of ``words`` which of them is its run.
+    """
+    runs, at = _distinct((contexts.astype(np.uint64) << np.uint64(32)) | words.astype(np.uint64))
+    parts, keys = above.followed(places[(runs >> np.uint64(32)).astype(np.int64)], runs & LOW)
+    return below.find(keys, parts), at
 
 
 def _word_table(folder: str, bits: int) -> SortedParts:
@@ -183,15 +181,15 @@ class NgramModel:
         both = np.flatnonzero(known[v] & known[w])
         keys, inverse = _distinct(pair_keys(place[v[both]], place[w[both]]))
         found = tables[0].find(keys)
-        counts = np.zeros(len(keys), np.int64)
-        counts[found >= 0] = tables[0].take(_counts_of(2, self.order), found[found >= 0])[:, 0]
-        seen[both] = counts[inverse]
+        there = found >= 0
+        seen[both] = _spread(tables[0].take(_counts_of(2, self.order), found[there])[:, 0], there)[inverse]
         chance = (seen - pair_d[np.minimum(seen, 3)]) / context[v] + weight[v] * alone[w]
-        ends = np.full(len(tokens), -1, np.int64)  # place of the run that ends at each token
-        ends[left[both] + 1] = found[inverse]
+        runs = np.full(len(tokens), -1, np.int64)  # which of the places found has the run that ends at each token
+        runs[left[both] + 1] = _spread(np.arange(there.sum()), there, -1)[inverse]
+        places = found[there]
         for n, (above, below) in enumerate(zip(tables, tables[1:]), 3):
             discounts = np.array((0.0, *self.discounts[n - 1]))
-            ends = _interpolate(above, below, _counts_of(n, self.order), discounts, ends, left, place[w], chance)
+            places, runs = _interpolate(above, below, _counts_of(n, self.order), discounts, places, runs, left, place[w], chance)
         base = np.log10((count[w] + 1) / (self.tokens + self.words + 1))
         first = starts - np.arange(len(starts))
         total = [np.add.reduceat(x, first[:-1]) if len(first) > 1 else x[:0]
@@ -204,24 +202,33 @@ def _counts_of(n: int, order: int) -> str:
     return "times" if n == order else "counts"
 
 
-def _interpolate(above, below, column, discounts, ends, left, words, chance) -> np.ndarray:
+def _spread(values: np.ndarray, there: np.ndarray, missing: int = 0) -> np.ndarray:
+    """``values`` in turn where ``there`` is true, ``missing`` elsewhere."""
+    spread = np.full(len(there), missing, np.int64)
+    spread[there] = values
+    return spread
+
+
+def _interpolate(above, below, column, discounts, places, runs, left, words, chance):
     """Refine ``chance`` of the words after tokens ``left`` by the longer contexts that end there.
 
-    Returns where ``below`` has the run that ends at each token.
+    ``places[runs]`` says where ``above`` has the run that ends at each token.  Returns the same for ``below``.
     """
-    context = ends[left]
+    context = runs[left]
     old = np.flatnonzero(context >= 0)
     both = np.flatnonzero((context >= 0) & (words >= 0))
-    found = _next_places(above, below, context[both], words[both])
+    found, at = _longer_runs(above, below, places, context[both], words[both])
+    there = found >= 0
     seen = np.zeros(len(left), np.int64)
-    seen[both[found >= 0]] = below.values(column, found[found >= 0])[:, 0]
-    followers = above.values("followers", context[old])
-    total = followers[:, 3]
+    seen[both] = _spread(below.take(column, found[there])[:, 0], there)[at]
+    followers = above.take("followers", places)
+    total = np.maximum(followers[:, 3], 1)  # 0 only for the end of a text, which is no context
     weight = followers[:, :3] @ discounts[1:] / total
-    chance[old] = (seen[old] - discounts[np.minimum(seen[old], 3)]) / total + weight * chance[old]
-    longer = np.full(len(ends), -1, np.int64)
-    longer[left[both] + 1] = found
-    return longer
+    context = context[old]
+    chance[old] = (seen[old] - discounts[np.minimum(seen[old], 3)]) / total[context] + weight[context] * chance[old]
+    longer = np.full(len(runs), -1, np.int64)
+    longer[left[both] + 1] = _spread(np.arange(there.sum()), there, -1)[at]
+    return found[there], longer
 
 
 def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -232,7 +239,7 @@ def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _gathered(batches, arrays_of):
     """What ``arrays_of`` gives for the texts, joined up to about ``GATHERED`` entries at a time."""
     kept, size = [], 0
-    for part in text_slices(batches):
+    for part in text_slices(batches, limit=LOOKED_UP):
         kept.append(arrays_of(part.column("text")))
         size += len(kept[-1][0])
         if size >= GATHERED:
@@ -258,7 +265,8 @@ def _places(tables: list[SortedParts], numbers: list[np.ndarray]) -> np.ndarray:
     keys, inverse = _distinct(pair_keys(*numbers[:2]))
     places = tables[0].find(keys)[inverse]
     for above, below, words in zip(tables, tables[1:], numbers[2:]):
-        places = _next_places(above, below, places, words)
+        found, at = _longer_runs(above, below, *_distinct(places), words)
+        places = found[at]
     return places
 
 
@@ -325,7 +333,7 @@ class _Counting:
 
         def store(table):
             part = table["part"][0].as_py()
-            keys, sums = tallies.from_rows(table)
+            keys, sums = tallies.from_rows(table, 1)
             save_array(f"{folder}/words/{part:05d}.keys", keys)
             save_counts(f"{folder}/words/{part:05d}.times", sums, COLUMNS["times"])
             real = keys != BEGIN
@@ -358,7 +366,7 @@ class _Counting:
 
         def store(table):
             part = table["part"][0].as_py()
-            keys, times = tallies.from_rows(table)
+            keys, times = tallies.from_rows(table, 1)
             if n == 2:
                 keys = mix(keys)
                 order = np.argsort(keys)
@@ -405,7 +413,7 @@ class _Counting:
             return weigh(part, table.column("times", part)[np.arange(len(table.keys[part]))][:, 0])
 
         def received(table):
-            part, (_, sums) = table["part"][0].as_py(), tallies.from_rows(table)
+            part, (_, sums) = table["part"][0].as_py(), tallies.from_rows(table, 1)
             save_counts(f"{folder}/{n}-words/{part:05d}.counts", sums, COLUMNS["counts"])
             return weigh(part, sums[:, 0])
 
@@ -443,7 +451,7 @@ class _Counting:
             return pa.Table.from_batches([tallies.to_rows(keys, sums, np.searchsorted(firsts, keys, "right") - 1)])
 
         def store(table):
-            part, (keys, sums) = table["part"][0].as_py(), tallies.from_rows(table)
+            part, (keys, sums) = table["part"][0].as_py(), tallies.from_rows(table, 7)
             stats = np.zeros((sizes[part], 5), np.int64)
             stats[keys.astype(np.int64) - firsts[part]] = np.column_stack([sums[:, :2], sums[:, 2:5].sum(1), sums[:, 5:]])
             save_counts(f"{folder}/words/{part:05d}.stats", stats, COLUMNS["stats"])
@@ -484,7 +492,7 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     or empty text is scored by its end mark alone.
     """
     def run(batches):
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=LOOKED_UP):
             tokens, known, base, score = model.score(part.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(tokens), pa.array(known), pa.array(np.full(len(tokens), model.tokens)),

@@ -56,10 +56,14 @@ def to_rows(keys: np.ndarray, sums: np.ndarray, parts: np.ndarray) -> pa.RecordB
     return pa.RecordBatch.from_arrays(
         [pa.array(parts[starts].astype(np.int32)), pa.array((ends - starts).astype(np.int64)),
          pa.array([_planes(keys[a:b]) for a, b in zip(starts, ends)], pa.binary()),
-         pa.array([_planes(sums[a:b].astype(np.int64)) for a, b in zip(starts, ends)], pa.binary())],
+         pa.array([_planes(_narrow(sums[a:b])) for a, b in zip(starts, ends)], pa.binary())],
         names=["part", "size", "keys", "sums"])
 
 
+def _narrow(sums: np.ndarray) -> np.ndarray:
+    return sums.astype(np.min_scalar_type(int(sums.max())))
+
+
 def _planes(values: np.ndarray) -> bytes:
     return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
 
@@ -68,10 +72,10 @@ def _values(planes: pa.Scalar, size: int, kind) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes.as_buffer(), np.uint8).reshape(-1, size).T).view(kind)
 
 
-def from_rows(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def from_rows(table: pa.Table, columns: int) -> tuple[np.ndarray, np.ndarray]:
     """The merged keys and sums of one part's rows."""
     keys, sums = [], []
     for size, k, s in zip(table["size"].to_pylist(), table["keys"], table["sums"]):
         keys.append(_values(k, size, np.uint64).ravel())
-        sums.append(_values(s, size, np.int64))
+        sums.append(_values(s, size, f"u{len(s.as_buffer()) // (size * columns)}").astype(np.int64))
     return summed(np.concatenate(keys), np.concatenate(sums))
