@@ -190,10 +190,10 @@ class NgramModel:
         for n, (above, below) in enumerate(zip(tables, tables[1:]), 3):
             discounts = np.array((0.0, *self.discounts[n - 1]))
             places, runs = _interpolate(above, below, _counts_of(n, self.order), discounts, places, runs, left, place[w], chance)
-        base = np.log10((count[w] + 1) / (self.tokens + self.words + 1))
+        base = np.log10((count + 1) / (self.tokens + self.words + 1))[w]
         first = starts - np.arange(len(starts))
         total = [np.add.reduceat(x, first[:-1]) if len(first) > 1 else x[:0]
-                 for x in (count[w] > 0, base, np.log10(chance))]
+                 for x in ((count > 0)[w], base, np.log10(chance))]
         return np.diff(first), total[0].astype(np.int64), total[1], total[2]
 
 
@@ -260,14 +260,16 @@ def _discounts(once, twice, thrice, four) -> tuple:
     return tuple(float(d) if 0 < d < k else float(min(y, 0.9)) for k, d in enumerate(raw, 1))
 
 
-def _places(tables: list[SortedParts], numbers: list[np.ndarray]) -> np.ndarray:
-    """Where the last of ``tables`` has runs of words, given as one array of word numbers for each position."""
-    keys, inverse = _distinct(pair_keys(*numbers[:2]))
-    places = tables[0].find(keys)[inverse]
+def _places(tables: list[SortedParts], numbers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Where the last of ``tables`` has counted runs of words, given as one array of word numbers for each position.
+
+    Returns the ascending places of all different runs, and for each run which of them is its own.
+    """
+    keys, at = _distinct(pair_keys(*numbers[:2]))
+    places = tables[0].find(keys)
     for above, below, words in zip(tables, tables[1:], numbers[2:]):
-        found, at = _longer_runs(above, below, *_distinct(places), words)
-        places = found[at]
-    return places
+        places, at = _longer_runs(above, below, places, at, words)
+    return places, at
 
 
 def _numbers(tables: list[SortedParts], part: int) -> list[np.ndarray]:
@@ -298,8 +300,9 @@ def _runs(texts: pa.Array, folder: str, word_bits: int, bits: int, n: int) -> tu
     if n == 2:
         return ((numbers[ends - 1] << np.uint64(32)) | numbers[ends],)
     tables = _run_tables(folder, bits, n - 1)
-    context = _places(tables, [numbers[ends - k] for k in range(n - 1, 0, -1)])
-    return tables[-1].followed(context, numbers[ends])
+    places, at = _places(tables, [numbers[ends - k] for k in range(n - 1, 0, -1)])
+    parts, keys = tables[-1].followed(places, np.zeros(len(places), np.uint64))
+    return parts.astype(np.int32)[at], keys[at] | numbers[ends]
 
 
 @contextmanager
@@ -395,10 +398,10 @@ class _Counting:
             begin = _word_table(folder, word_bits).find(np.array([BEGIN]))[0]
             first = np.flatnonzero(_numbers(tables[:-1], part)[0] == begin)
             table = tables[-2]
-            places = [first + table.starts[part], _places(tables[:-1], _numbers(tables, part)[1:])]
-            times = [table.column("times", part)[first] if len(first) else np.zeros((0, 1), np.int64),
-                     np.ones((len(places[1]), 1), np.int64)]
-            keys, sums = tallies.summed(np.concatenate(places).astype(np.uint64), np.concatenate(times))
+            times = table.column("times", part)[first] if len(first) else np.zeros((0, 1), np.int64)
+            places, at = _places(tables[:-1], _numbers(tables, part)[1:])
+            keys, sums = tallies.summed(np.append(first + table.starts[part], places).astype(np.uint64),
+                                        np.append(times[:, 0], np.bincount(at, minlength=len(places)))[:, None])
             owners = np.searchsorted(table.starts, keys.astype(np.int64), "right") - 1
             return pa.Table.from_batches([tallies.to_rows(keys, sums, owners)])
 
