@@ -124,6 +124,18 @@ def test_incremental_ingest_equals_catalog_of_finished_runs(spark):
     assert bag(got.collect()) == bag(want.collect())
 
 
+def test_manifests_in_several_files_redo_no_run(spark, monkeypatch):
+    small, folder = os.path.join(data_root(), "sf0.001"), fresh("manifests")
+    tables.page_archive(spark, small).write.parquet(f"{folder}/page_archive.parquet")
+    for _ in range(3):  # each file has manifests of the same runs
+        tables.crawl_runs(spark, small).coalesce(1).write.mode("append").parquet(f"{folder}/crawl_runs.parquet")
+    calls = []
+    monkeypatch.setattr(streams, "crawl_snapshot", lambda *a: calls.append(a) or catalog.crawl_snapshot(*a))
+    got = streams.incremental_ingest(spark, folder)
+    assert len(calls) == 1
+    assert bag(got.collect()) == bag(streams.incremental_ingest(spark, small).collect())
+
+
 def test_fetch_health_with_a_new_checkpoint_takes_in_new_fetches(spark):
     archive = tables.page_archive(spark, os.path.join(data_root(), "sf0.001"))
     root = fresh("health")
