@@ -1,6 +1,9 @@
 """The page scanner on hand-written markup."""
 
-from shoptrail.functions.html import Scope, Selector, scan_page
+import pyarrow as pa
+import pytest
+
+from shoptrail.functions.html import PAGES_AT_ONCE, PageScanner, Scope, Selector, asked_classes, scan_batches, scan_page
 from shoptrail.operators.pages import PAGE_SELECTORS
 
 # Made-up shop pages for the test.
@@ -112,3 +115,35 @@ def test_unknown_declarations_count_as_comments():
     page = '<p><![foo]><![if x]>a</p><h1 class="primary product-item-headline">Slim<![endif]> Jeans</h1>'
     found = dict(zip([s.name for s in PAGE_SELECTORS], scan_page(page, PAGE_SELECTORS)))
     assert [m["text"] for m in found["headline"]] == ["Slim Jeans"]
+
+
+def test_many_pages_are_handed_on_a_few_at_a_time():
+    n = 2 * PAGES_AT_ONCE + 5
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(n)), "html": [PRODUCT, None, LISTING] * (n // 3) + [PRODUCT] * (n % 3)})
+    out = list(scan_batches([batch], PAGE_SELECTORS, "html", ["page_id"]))
+    assert max(b.num_rows for b in out) <= PAGES_AT_ONCE
+    rows = pa.Table.from_batches(out).to_pylist()
+    assert [r["page_id"] for r in rows] == list(range(n))
+    assert rows[0]["headline"][0]["text"] == "\n  Slim Jeans" and rows[1]["headline"] is None
+
+
+@pytest.mark.parametrize("page", [
+    LISTING, PRODUCT, "<!DOCTYPE html><title>A &amp; B</title><script>1 > 0</script>" + PRODUCT + "<br/></p><!-- end -->tail",
+    PRODUCT.replace('data-color="Black"', "data-color='R&amp;D' hidden")])
+def test_plain_pages_need_no_parser_and_read_the_same(page):
+    plain, parser = PageScanner(PAGE_SELECTORS), PageScanner(PAGE_SELECTORS)
+    assert plain.read_plain(page, asked_classes(PAGE_SELECTORS))
+    parser.feed(page)
+
+    def matches(scanner):
+        return [[(m.parts, m.attrs, m.idx, m.last) for m in found] for found in scanner.finish()]
+
+    assert matches(plain) == matches(parser)
+
+
+def test_reading_ends_with_the_last_element_asked_for():
+    price = [s for s in PAGE_SELECTORS if s.name == "price_box"]
+    scanner = PageScanner(price)
+    assert scanner.read_plain(PRODUCT, asked_classes(price))
+    assert scanner.count == 3  # headline, price box and its span
+    assert "".join(scanner.finish()[0][0].parts) == "$ 24.99"
