@@ -115,6 +115,16 @@ def test_feed_stream_redoes_runs_with_late_rows(spark, sf):
     assert bag(got.collect()) == bag(want.collect())
 
 
+def test_feed_in_several_files_cleans_runs_once(spark, monkeypatch):
+    details, folder = tables.scrape_details(spark, os.path.join(data_root(), "sf0.001")), fresh("feed")
+    details.repartition(3).write.parquet(f"{folder}/scrape_details.parquet")
+    calls, clean = [], streams.C.clean_products
+    monkeypatch.setattr(streams.C, "clean_products", lambda *a: calls.append(a) or clean(*a))
+    got = streams.stream_details_ingest(spark, folder)
+    assert len(calls) == 1
+    assert bag(got.collect()) == bag(catalog.details_snapshot(details).collect())
+
+
 def test_incremental_ingest_equals_catalog_of_finished_runs(spark):
     small = os.path.join(data_root(), "sf0.001")
     got = streams.incremental_ingest(spark, small)
