@@ -109,7 +109,7 @@ def markdown_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def swatch_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Article families linked through colour swatches, checked against styles."""
-    parsed = parsed_archive(spark, data_dir, P.is_product_page())
+    parsed = parsed_archive(spark, data_dir, P.is_product_page(), cut=True, only=("swatches_active", "swatches"))
     sw = P.color_swatches(parsed)
     edges = sw.select(T.url_article("url").alias("src"), F.col("product_id").alias("dst"))
     nodes = parsed.select(T.url_article("url").alias("node"))
