@@ -26,6 +26,8 @@ from shoptrail.operators import pages as P
 from shoptrail.operators.graph import connected_components
 from shoptrail.session import cut_lineage
 
+#: The page elements that ``visible_content`` reads.
+VISIBLE = ("headline", "price_box", "swatches_active", "swatches", "items")
 NUM_HASHES = 64
 BANDS = 16
 

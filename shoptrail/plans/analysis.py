@@ -122,8 +122,8 @@ def swatch_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.near_duplicate_pages(parsed_archive(spark, data_dir, P.is_product_page(), cut=True))
+    return S.near_duplicate_pages(parsed_archive(spark, data_dir, P.is_product_page(), cut=True, only=S.VISIBLE))
 
 
 def page_content_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.page_content_changes(parsed_archive(spark, data_dir, P.is_product_page()))
+    return S.page_content_changes(parsed_archive(spark, data_dir, P.is_product_page(), only=S.VISIBLE))

@@ -287,3 +287,14 @@ def test_run_report_counts_the_rejects(spark, sf0001):
         pages[r["run_ts"]] = r["count"]
     assert {ts: (r.rejects, r.usable_pages) for ts, r in report.items()} == {
         ts: (rejects.get(ts, 0), pages.get(ts, 0)) for ts in report}
+
+
+@pytest.mark.parametrize("job, elements", [
+    ("swatch_components", {"swatches_active", "swatches"}),
+    ("near_duplicate_pages", {"headline", "price_box", "swatches_active", "swatches", "items"})])
+def test_page_jobs_read_only_the_elements_they_use(spark, monkeypatch, sf0001, job, elements):
+    from shoptrail.plans import analysis
+    read, select = [], P.select_elements
+    monkeypatch.setattr(P, "select_elements", lambda pages, selectors: read.append({s.name for s in selectors}) or select(pages, selectors))
+    assert getattr(analysis, job)(spark, sf0001).count() > 0
+    assert read == [elements]
