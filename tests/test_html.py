@@ -147,3 +147,17 @@ def test_reading_ends_with_the_last_element_asked_for():
     assert scanner.read_plain(PRODUCT, asked_classes(price))
     assert scanner.count == 3  # headline, price box and its span
     assert "".join(scanner.finish()[0][0].parts) == "$ 24.99"
+
+
+def test_nothing_is_read_after_the_last_element_that_can_match():
+    items = [s for s in PAGE_SELECTORS if s.name == "items"]
+    block = '<div class="pdp-description-list-item"><dt>Fit</dt><dd>Slim</dd></div>'
+    page = f"<main>{block}</main><ul>" + "<li><a href='/x'>more</a></li>" * 50 + "</ul>&copy; Shop"
+    scanner = PageScanner(items)
+    assert scanner.read_plain(page, asked_classes(items))
+    assert scanner.count == 4  # main, the block and its two lines
+    assert len(scanner.finish()[0]) == 1
+    # A class written with a character reference, and a block left open, are still read to their end.
+    coded = page + block.replace("pdp-", "pdp&#45;")
+    assert [m["text"] for m in scan_page(coded, items)[0]] == ["FitSlim"] * 2
+    assert scan_page(page.replace("</div>", "").replace("</main>", ""), items)[0][0]["text"].endswith("more&copy; Shop".replace("&copy;", "\xa9"))
